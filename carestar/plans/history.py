@@ -16,7 +16,7 @@ from carestar.functions.cleanse import batch_day
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import fact_append
 from carestar.operators.keys import lookup_build, lookup_extend
-from carestar.operators.scd2 import scd2_replay, ts_literal, with_hash
+from carestar.operators.scd2 import scd2_apply, scd2_replay, ts_literal, with_hash
 from carestar.plans import gold
 from carestar.plans import silver as S
 from carestar.sources.feeds import read_feed
@@ -175,3 +175,17 @@ def fact_appointments_insert_only(spark: SparkSession, source_dir: str,
     first = run(raw.filter(F.col("_batch_id") < run1_before_batch), run1_as_of, 1)
     second = run(raw, run2_as_of, 2)
     return fact_append(first, second, "appointment_id")
+
+
+def apply_landed_patients(spark: SparkSession, source_dir: str, landed: DataFrame,
+                          run_date="2026-07-03", first_run_as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Apply landed patient records as one later load to the first-run patient dimension.
+
+    ``landed`` holds parsed patient records with ``_source_file`` and ``line_no``;
+    silver rules run at ``run_date``, then one record per key is kept (greatest
+    file, then greatest line) and applied at ``run_date`` 00:00:00.
+    """
+    dim = gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient
+    rows = S.cleanse_patients(landed, run_date)
+    latest = latest_per_key(rows, ["patient_id"], order=("_source_file", "line_no"))
+    return scd2_apply(dim, latest, gold.PATIENT, config.to_date(run_date))
