@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from carestar.operators.quality import flag_validity, quarantine
+from carestar.plans.sqltext import cols as _cols
+from carestar.plans.sqltext import raw_cols as _raw
 from carestar.sources.feeds import read_feed
 
 
@@ -46,3 +48,23 @@ def quarantine_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quarantine_practitioners(spark: SparkSession, source_dir: str) -> DataFrame:
     return quarantine(bronze_practitioners(spark, source_dir))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+BRONZE_APPOINTMENTS_SQL = f"SELECT {_cols(_raw('appointment_feed'))} FROM appointment_feed"
+BRONZE_BRANCHES_SQL = f"SELECT {_cols(_raw('branch_feed'))} FROM branch_feed"
+BRONZE_ASSESSMENTS_SQL = f"SELECT {_cols(_raw('assessment_feed'))} FROM assessment_feed"
+BRONZE_TREATMENTS_SQL = f"SELECT {_cols(_raw('treatment_feed'))} FROM treatment_feed"
+BRONZE_PATIENTS_SQL = (
+    f"SELECT {_cols(_raw('patient_feed'))}, CASE WHEN patient_id IS NULL THEN 'invalid' "
+    f"ELSE 'valid' END AS id_validation FROM patient_feed"
+)
+BRONZE_PRACTITIONERS_SQL = (
+    f"SELECT {_cols(_raw('practitioner_feed'))}, CASE WHEN doctor_id IS NULL THEN 'invalid' "
+    f"ELSE 'valid' END AS id_validation FROM practitioner_feed"
+)
+QUARANTINE_PATIENTS_SQL = f"SELECT * FROM ({BRONZE_PATIENTS_SQL}) b WHERE id_validation = 'invalid'"
+QUARANTINE_PRACTITIONERS_SQL = (
+    f"SELECT * FROM ({BRONZE_PRACTITIONERS_SQL}) b WHERE id_validation = 'invalid'"
+)

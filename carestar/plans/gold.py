@@ -19,12 +19,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar import config
+from carestar import config, schemas
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.joins import key_link, lookup_join, point_in_time_join
 from carestar.operators.keys import dense_keys, lookup_build
 from carestar.operators.scd2 import Scd2Spec, scd2_initial
 from carestar.plans import silver as S
+from carestar.plans import sqltext
 from carestar.sources.feeds import read_feed
 
 PATIENT = Scd2Spec(
@@ -317,3 +318,130 @@ def fact_backfill_range(spark: SparkSession, source_dir: str, start="2025-01-01"
         "appointment_id", "patient_fk", "practitioner_fk", "branch_fk", "appointment_date",
         "appointment_type_fk", "appointment_status", "payment_status_fk", "payment_amount",
     )
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_SILVER_PATIENT_COLS = ["patient_id", *PATIENT.attributes, "_batch_id", "_source_file"]
+_SILVER_PRACTITIONER_COLS = ["doctor_id", *PRACTITIONER.attributes, "_batch_id", "_source_file"]
+_SILVER_BRANCH_COLS = [
+    "branch_id", "branch_name", "branch_type", "address", "city", "state", "zip_code", "phone",
+    "email", "manager_name", "opening_date", "total_beds", "emergency_services",
+    "mental_health_unit", "operating_hours", "working_hours", "accreditation", "region",
+    "latitude", "longitude", "status", "_batch_id", "_source_file",
+]
+_SILVER_APPOINTMENT_COLS = [
+    "appointment_id", "patient_id", "doctor_id", "branch_id", "appointment_date",
+    "appointment_time", "appointment_type", "appointment_status", "check_in_time",
+    "check_out_time", "wait_time_minutes", "consultation_duration_minutes", "reason_for_visit",
+    "notes", "follow_up_required", "next_appointment_date", "payment_status", "payment_amount",
+    "_batch_id", "_source_file",
+]
+_SILVER_ASSESSMENT_COLS = schemas.raw_columns("assessment_feed")
+_SILVER_TREATMENT_COLS = S.TREATMENT_LEAD + [
+    "medication_name", "dosage_mg", "frequency", "cost_usd", "insurance_covered",
+    "patient_payment", "side_effects_reported", "effectiveness_rating", "notes", "_batch_id",
+    "_source_file",
+]
+
+LATEST_SILVER_PATIENTS_SQL = sqltext.latest(S.SILVER_PATIENTS_SQL, "patient_id", _SILVER_PATIENT_COLS)
+LATEST_SILVER_PRACTITIONERS_SQL = sqltext.latest(
+    S.SILVER_PRACTITIONERS_SQL, "doctor_id", _SILVER_PRACTITIONER_COLS)
+LATEST_SILVER_BRANCHES_SQL = sqltext.latest(S.SILVER_BRANCHES_SQL, "branch_id", _SILVER_BRANCH_COLS)
+LATEST_SILVER_APPOINTMENTS_SQL = sqltext.latest(
+    S.SILVER_APPOINTMENTS_SQL, "appointment_id", _SILVER_APPOINTMENT_COLS, "f")
+LATEST_SILVER_ASSESSMENTS_SQL = sqltext.latest(
+    S.SILVER_ASSESSMENTS_SQL, "assessment_id", _SILVER_ASSESSMENT_COLS, "f")
+LATEST_SILVER_TREATMENTS_SQL = sqltext.latest(
+    S.SILVER_TREATMENTS_SQL, "treatment_id", _SILVER_TREATMENT_COLS, "f")
+
+DIM_PATIENT_SQL = sqltext.scd2_first_run(LATEST_SILVER_PATIENTS_SQL, PATIENT)
+DIM_PRACTITIONER_SQL = sqltext.scd2_first_run(LATEST_SILVER_PRACTITIONERS_SQL, PRACTITIONER)
+DIM_BRANCH_SQL = sqltext.scd2_first_run(LATEST_SILVER_BRANCHES_SQL, BRANCH)
+DIM_LOCATION_SQL = sqltext.scd2_first_run(LATEST_SILVER_BRANCHES_SQL, LOCATION)
+
+DIM_APPOINTMENT_TYPE_SQL = sqltext.lookup(S.SILVER_APPOINTMENTS_SQL, "appointment_type", "appointment_type_sk")
+DIM_PAYMENT_SQL = sqltext.lookup(S.SILVER_APPOINTMENTS_SQL, "payment_status", "payment_status_sk")
+DIM_ASSESSMENT_TYPE_SQL = sqltext.lookup(S.SILVER_ASSESSMENTS_SQL, "assessment_type", "assessment_type_sk")
+DIM_MEDICATION_SQL = sqltext.lookup(
+    S.SILVER_ASSESSMENTS_SQL, "medication_prescribed", "medication_prescribed_sk")
+DIM_MEDICATION_NAME_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "medication_name", "medication_name_sk")
+DIM_THERAPY_TYPE_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "therapy_type", "therapy_type_sk")
+DIM_TREATMENT_STATUS_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "treatment_status", "treatment_status_sk")
+DIM_TREATMENT_TYPE_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "treatment_type", "treatment_type_sk")
+DIM_DIAGNOSIS_SQL = f"""
+SELECT row_number() OVER (ORDER BY diagnosis_code NULLS LAST, severity_level NULLS LAST)
+    AS diagnosis_code_sk, diagnosis_code, severity_level
+FROM (SELECT DISTINCT diagnosis_code, severity_level FROM ({S.SILVER_ASSESSMENTS_SQL}) s
+      WHERE diagnosis_code IS NOT NULL) d
+"""
+
+
+def _pit_sql(alias: str, dim_sql: str, key: str, at: str) -> str:
+    t = f"CAST(f.{at} AS TIMESTAMP)"
+    return (
+        f"LEFT JOIN ({dim_sql}) {alias} ON {alias}.{key} = f.{key} AND {alias}.effective_from <= {t} "
+        f"AND ({alias}.effective_to IS NULL OR {t} < {alias}.effective_to)"
+    )
+
+
+def _temporal_sql(at: str) -> str:
+    return "\n".join([
+        _pit_sql("dp", DIM_PATIENT_SQL, "patient_id", at),
+        _pit_sql("dd", DIM_PRACTITIONER_SQL, "doctor_id", at),
+        _pit_sql("db", DIM_BRANCH_SQL, "branch_id", at),
+    ])
+
+
+FACT_APPOINTMENTS_SQL = f"""
+SELECT f.appointment_id, dp.patient_sk AS patient_fk, dd.practitioner_sk AS practitioner_fk,
+  db.branch_sk AS branch_fk, f.appointment_date, lt.appointment_type_sk AS appointment_type_fk,
+  f.appointment_status, f.check_in_time, f.check_out_time, f.wait_time_minutes,
+  f.consultation_duration_minutes, f.reason_for_visit, f.notes, f.follow_up_required,
+  f.next_appointment_date, lp.payment_status_sk AS payment_status_fk, f.payment_amount
+FROM {LATEST_SILVER_APPOINTMENTS_SQL}
+{_temporal_sql('appointment_date')}
+LEFT JOIN ({DIM_APPOINTMENT_TYPE_SQL}) lt ON lt.appointment_type = f.appointment_type
+LEFT JOIN ({DIM_PAYMENT_SQL}) lp ON lp.payment_status = f.payment_status
+"""
+
+FACT_ASSESSMENTS_SQL = f"""
+SELECT row_number() OVER (ORDER BY f.assessment_id) AS assessment_sk, f.assessment_id,
+  dp.patient_sk AS patient_fk, dd.practitioner_sk AS practitioner_fk, db.branch_sk AS branch_fk,
+  f.depression_score, f.anxiety_score, f.stress_level, f.sleep_quality, f.appetite_changes,
+  f.social_withdrawal, f.concentration_issues, f.suicidal_thoughts, f.medication_prescribed,
+  f.therapy_sessions_recommended, ld.diagnosis_code_sk AS diagnosis_code_fk, f.notes,
+  f.follow_up_date, la.assessment_type_sk AS assessment_type_fk
+FROM {LATEST_SILVER_ASSESSMENTS_SQL}
+{_temporal_sql('assessment_date')}
+LEFT JOIN ({DIM_DIAGNOSIS_SQL}) ld ON ld.diagnosis_code = f.diagnosis_code
+  AND ld.severity_level IS NOT DISTINCT FROM f.severity_level
+LEFT JOIN ({DIM_ASSESSMENT_TYPE_SQL}) la ON la.assessment_type = f.assessment_type
+"""
+
+FACT_TREATMENTS_SQL = f"""
+SELECT f.treatment_id, dp.patient_sk AS patient_fk, fa.assessment_sk AS assessment_fk,
+  dd.practitioner_sk AS practitioner_fk, db.branch_sk AS branch_fk, f.treatment_start_date,
+  f.treatment_end_date, f.duration_weeks, ls.treatment_status_sk AS treatment_status_fk,
+  lt.treatment_type_sk AS treatment_type_fk, lh.therapy_type_sk AS therapy_type_fk,
+  lm.medication_name_sk AS medication_name_fk, f.dosage_mg, f.frequency, f.cost_usd,
+  f.insurance_covered, f.patient_payment, f.side_effects_reported, f.effectiveness_rating, f.notes
+FROM {LATEST_SILVER_TREATMENTS_SQL}
+{_temporal_sql('treatment_start_date')}
+LEFT JOIN (SELECT assessment_id, assessment_sk FROM ({FACT_ASSESSMENTS_SQL}) x) fa
+  ON fa.assessment_id = f.assessment_id
+LEFT JOIN ({DIM_TREATMENT_STATUS_SQL}) ls ON ls.treatment_status = f.treatment_status
+LEFT JOIN ({DIM_TREATMENT_TYPE_SQL}) lt ON lt.treatment_type = f.treatment_type
+LEFT JOIN ({DIM_THERAPY_TYPE_SQL}) lh ON lh.therapy_type = f.therapy_type
+LEFT JOIN ({DIM_MEDICATION_NAME_SQL}) lm ON lm.medication_name = f.medication_name
+"""
+
+FACT_BACKFILL_RANGE_SQL = f"""
+SELECT appointment_id, patient_fk, practitioner_fk, branch_fk, appointment_date,
+  appointment_type_fk, appointment_status, payment_status_fk, payment_amount
+FROM ({FACT_APPOINTMENTS_SQL}) x
+WHERE appointment_date >= DATE '2025-01-01' AND appointment_date < DATE '2025-02-01'
+"""
+
+LATEST_PATIENTS_SQL = "SELECT * FROM " + sqltext.latest(
+    "SELECT * FROM patient_feed", "patient_id", schemas.raw_columns("patient_feed"))
