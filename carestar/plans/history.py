@@ -19,6 +19,7 @@ from carestar.operators.keys import lookup_build, lookup_extend
 from carestar.operators.scd2 import scd2_apply, scd2_replay, ts_literal, with_hash
 from carestar.plans import gold
 from carestar.plans import silver as S
+from carestar.plans import sqltext
 from carestar.sources.feeds import read_feed
 
 
@@ -189,3 +190,73 @@ def apply_landed_patients(spark: SparkSession, source_dir: str, landed: DataFram
     rows = S.cleanse_patients(landed, run_date)
     latest = latest_per_key(rows, ["patient_id"], order=("_source_file", "line_no"))
     return scd2_apply(dim, latest, gold.PATIENT, config.to_date(run_date))
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_LOAD_DAY_SQL = "CAST(strptime(CAST(_batch_id // 1000 AS VARCHAR), '%Y%m%d') AS DATE)"
+
+
+def replay_sql(silver_sql: str, spec, silver_cols: list[str]) -> str:
+    """Version history of a type-2 dimension replayed from every load (SQL)."""
+    tie = ", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in silver_cols)
+    h = sqltext.row_hash(spec.tracked, spec.null_token)
+    k = spec.key
+    return f"""
+WITH per_load AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {k}, _batch_id
+                 ORDER BY _source_file DESC, {tie}) AS _rn FROM ({silver_sql}) s) x WHERE _rn = 1),
+hashed AS (SELECT *, {h} AS hash_value, CAST({_LOAD_DAY_SQL} AS TIMESTAMP) AS _run FROM per_load),
+marked AS (SELECT *, lag(hash_value) OVER (PARTITION BY {k} ORDER BY _batch_id) AS _prev FROM hashed),
+starts AS (SELECT * FROM marked WHERE _prev IS NULL OR _prev <> hash_value)
+SELECT row_number() OVER (ORDER BY _batch_id, {k}) AS {spec.sk}, {k}, {sqltext.cols(spec.attributes)},
+  CASE WHEN _prev IS NULL THEN TIMESTAMP '2024-01-01 00:00:00' ELSE _run END AS effective_from,
+  coalesce(lead(_run) OVER (PARTITION BY {k} ORDER BY _batch_id), TIMESTAMP '9999-12-31 00:00:00')
+    AS effective_to,
+  lead(_run) OVER (PARTITION BY {k} ORDER BY _batch_id) IS NULL AS is_current,
+  hash_value
+FROM starts
+"""
+
+
+PATIENT_HISTORY_REPLAY_SQL = replay_sql(
+    S.silver_patients_sql(_LOAD_DAY_SQL), gold.PATIENT,
+    ["patient_id", *gold.PATIENT.attributes, "_batch_id", "_source_file"])
+BRANCH_HISTORY_REPLAY_SQL = replay_sql(
+    S.silver_branches_sql(_LOAD_DAY_SQL), gold.BRANCH,
+    ["branch_id", "branch_name", "branch_type", "address", "city", "state", "zip_code", "phone",
+     "email", "manager_name", "opening_date", "total_beds", "emergency_services",
+     "mental_health_unit", "operating_hours", "working_hours", "accreditation", "region",
+     "latitude", "longitude", "status", "_batch_id", "_source_file"])
+
+PATIENT_SNAPSHOT_AS_OF_SQL = f"""
+SELECT patient_id, patient_sk, insurance_provider, city, hash_value FROM ({PATIENT_HISTORY_REPLAY_SQL}) v
+WHERE effective_from <= TIMESTAMP '2025-07-01 00:00:00'
+  AND (effective_to IS NULL OR TIMESTAMP '2025-07-01 00:00:00' < effective_to)
+"""
+
+INSURER_SWITCHES_SQL = f"""
+WITH v AS (SELECT *, lag(insurance_provider) OVER (PARTITION BY patient_id ORDER BY effective_from, patient_sk)
+                  AS _prev,
+                  row_number() OVER (PARTITION BY patient_id ORDER BY effective_from, patient_sk) AS _n
+           FROM ({PATIENT_HISTORY_REPLAY_SQL}) r)
+SELECT patient_id,
+  count(*) FILTER (WHERE _n > 1 AND _prev IS DISTINCT FROM insurance_provider) AS switches,
+  max(CASE WHEN _n = 1 THEN insurance_provider END) AS first_insurer,
+  max(CASE WHEN is_current THEN insurance_provider END) AS current_insurer
+FROM v GROUP BY patient_id
+HAVING count(*) FILTER (WHERE _n > 1 AND _prev IS DISTINCT FROM insurance_provider) > 0
+"""
+
+THERAPY_TYPE_LOOKUP_EXTEND_SQL = f"""
+WITH s AS ({S.SILVER_TREATMENTS_SQL}),
+run1 AS (SELECT row_number() OVER (ORDER BY therapy_type) AS therapy_type_sk, therapy_type
+         FROM (SELECT DISTINCT therapy_type FROM s WHERE therapy_type IS NOT NULL
+               AND _batch_id < 20240401000) d),
+top AS (SELECT coalesce(max(therapy_type_sk), 0) AS m FROM run1),
+unseen AS (SELECT DISTINCT therapy_type FROM s WHERE therapy_type IS NOT NULL
+           AND therapy_type NOT IN (SELECT therapy_type FROM run1))
+SELECT therapy_type_sk, therapy_type FROM run1
+UNION ALL
+SELECT (SELECT m FROM top) + row_number() OVER (ORDER BY therapy_type), therapy_type FROM unseen
+"""

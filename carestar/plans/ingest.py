@@ -176,3 +176,53 @@ def upsert_patients(spark: SparkSession, source_dir: str, landing_root: str) ->
     target = latest_per_key(read_table(spark, source_dir, "patient_feed"), ["patient_id"]).select(*data)
     delta = landed_patients(spark, landing_root).select(*data)
     return upsert(target, delta, "patient_id")
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_FEED_FILES_SQL = (
+    "SELECT regexp_extract(path, '^landing/([^/]+)/data/', 1) AS feed, path, size_bytes, modified_at "
+    "FROM landed_files WHERE regexp_full_match(path, 'landing/([^/]+)/data/(.*/)?[^/]+\\.csv')"
+)
+
+DISCOVER_FEED_FILES_SQL = _FEED_FILES_SQL
+
+PENDING_FEED_FILES_SQL = f"""
+SELECT f.feed, f.path,
+  EXISTS (SELECT 1 FROM load_ledger l WHERE l.path = f.path AND l.status = 'failed') AS failed_before
+FROM ({_FEED_FILES_SQL}) f
+WHERE NOT EXISTS (SELECT 1 FROM load_ledger l WHERE l.path = f.path AND l.status = 'success')
+"""
+
+LEDGER_SUMMARY_SQL = """
+SELECT feed, status, count(*) AS attempts, count(DISTINCT path) AS files,
+  CAST(sum(row_count) AS BIGINT) AS rows, max(loaded_time) AS last_loaded
+FROM (SELECT DISTINCT * FROM load_ledger) d GROUP BY 1, 2
+"""
+
+FEED_LOAD_LAG_SQL = f"""
+WITH files AS ({_FEED_FILES_SQL}),
+feeds AS (SELECT feed FROM files UNION SELECT feed FROM load_ledger),
+last AS (SELECT feed, max(loaded_time) FILTER (WHERE status = 'success') AS last_success
+         FROM load_ledger GROUP BY 1),
+pend AS (SELECT feed, count(*) AS pending_files FROM ({PENDING_FEED_FILES_SQL}) p GROUP BY 1),
+never AS (SELECT feed, count(*) AS never_loaded_failed FROM (
+            SELECT feed, path FROM load_ledger GROUP BY 1, 2
+            HAVING count(*) FILTER (WHERE status = 'success') = 0) x GROUP BY 1)
+SELECT feeds.feed, last.last_success,
+  CAST(floor(date_diff('second', last.last_success, TIMESTAMP '2026-07-03 06:00:00') / 3600) AS BIGINT)
+    AS hours_behind,
+  coalesce(pend.pending_files, 0) AS pending_files,
+  coalesce(never.never_loaded_failed, 0) AS never_loaded_failed
+FROM feeds LEFT JOIN last USING (feed) LEFT JOIN pend USING (feed) LEFT JOIN never USING (feed)
+"""
+
+LANDING_MANIFEST_REFRESH_SQL = f"""
+SELECT feed, file_name, 'processed' AS status, last_modified,
+  TIMESTAMP '2026-07-03 06:00:00' AS processed_time
+FROM (SELECT feed, regexp_extract(path, '([^/]+)$', 1) AS file_name, modified_at AS last_modified,
+        row_number() OVER (PARTITION BY feed, regexp_extract(path, '([^/]+)$', 1)
+                           ORDER BY modified_at DESC) AS r
+      FROM ({_FEED_FILES_SQL}) f) x
+WHERE r = 1
+"""

@@ -17,7 +17,8 @@ from carestar.operators.dedup import earliest_per_key
 from carestar.operators.joins import point_in_time_join
 from carestar.plans import gold
 from carestar.plans import silver as S
-from carestar.plans.history import patient_history_replay
+from carestar.plans import sqltext
+from carestar.plans.history import PATIENT_HISTORY_REPLAY_SQL, patient_history_replay
 from carestar.runtime import broadcast_if_small
 from carestar.sources.feeds import read_feed
 
@@ -449,3 +450,181 @@ def cleansing_change_counts(spark: SparkSession, source_dir: str,
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.filter(F.col("rows_changed") > 0)
+
+
+# -- reference SQL ------------------------------------------------------------
+
+_APPTS = gold.LATEST_SILVER_APPOINTMENTS_SQL
+_ASSESS = gold.LATEST_SILVER_ASSESSMENTS_SQL
+_TREATS = gold.LATEST_SILVER_TREATMENTS_SQL
+_MONTH = "CAST(date_trunc('month', {c}) AS DATE)"
+
+MONTHLY_VISITS_BY_BRANCH_SQL = f"""
+SELECT branch_id, {_MONTH.format(c='appointment_date')} AS month,
+  count(*) FILTER (WHERE appointment_status = 'Completed') AS completed,
+  count(*) FILTER (WHERE appointment_status = 'Cancelled') AS cancelled,
+  count(*) FILTER (WHERE appointment_status = 'No-Show') AS no_show,
+  count(*) FILTER (WHERE appointment_status = 'Scheduled') AS scheduled,
+  count(*) AS total
+FROM {_APPTS} WHERE appointment_date IS NOT NULL GROUP BY 1, 2
+"""
+
+PRACTITIONER_MONTHLY_LOAD_SQL = f"""
+SELECT doctor_id, {_MONTH.format(c='appointment_date')} AS month, count(*) AS visits,
+  CAST(coalesce(sum(consultation_duration_minutes), 0) AS BIGINT) AS minutes,
+  count(DISTINCT patient_id) AS patients
+FROM {_APPTS}
+WHERE doctor_id IS NOT NULL AND appointment_date IS NOT NULL AND appointment_status = 'Completed'
+GROUP BY 1, 2
+"""
+
+WAIT_TIME_BY_BRANCH_SQL = f"""
+SELECT branch_id, count(*) AS visits, CAST(avg(wait_time_minutes) AS DOUBLE) AS avg_wait,
+  max(wait_time_minutes) AS max_wait
+FROM {_APPTS}
+WHERE appointment_status = 'Completed' AND wait_time_minutes IS NOT NULL AND wait_time_minutes >= 0
+GROUP BY 1
+"""
+
+NO_SHOW_RATE_BY_TYPE_WEEKDAY_SQL = f"""
+SELECT appointment_type, CAST(isodow(appointment_date) AS INTEGER) AS weekday, count(*) AS appointments,
+  count(*) FILTER (WHERE appointment_status = 'No-Show') AS no_shows,
+  count(*) FILTER (WHERE appointment_status = 'No-Show') / count(*) AS no_show_rate
+FROM {_APPTS}
+WHERE appointment_date IS NOT NULL AND appointment_status IN ('Completed', 'No-Show', 'Cancelled')
+GROUP BY 1, 2
+"""
+
+TREATMENT_COST_BY_THERAPY_SQL = f"""
+SELECT therapy_type, count(*) AS plans,
+  CAST(coalesce(sum(cost_usd), 0) AS DECIMAL(22,2)) AS total_cost,
+  CAST(coalesce(sum(patient_payment), 0) AS DECIMAL(22,2)) AS total_patient_payment,
+  avg(effectiveness_rating) AS avg_effectiveness
+FROM {_TREATS} GROUP BY 1
+"""
+
+DIAGNOSIS_SEVERITY_MONTHLY_SQL = f"""
+SELECT {_MONTH.format(c='assessment_date')} AS month, diagnosis_code, severity_level,
+  count(*) AS assessments, avg(depression_score) AS avg_depression
+FROM {_ASSESS} WHERE assessment_date IS NOT NULL AND diagnosis_code IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+ASSESSMENT_SCORE_CHANGE_SQL = f"""
+WITH a AS (SELECT * FROM {_ASSESS} WHERE patient_id IS NOT NULL AND assessment_date IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY assessment_date, assessment_id) AS rf,
+             row_number() OVER (PARTITION BY patient_id ORDER BY assessment_date DESC, assessment_id DESC) AS rl,
+             count(*) OVER (PARTITION BY patient_id) AS n FROM a)
+SELECT f.patient_id, f.n AS n_assessments, f.depression_score AS first_depression,
+  l.depression_score AS last_depression, l.depression_score - f.depression_score AS depression_change,
+  f.anxiety_score AS first_anxiety, l.anxiety_score AS last_anxiety,
+  l.anxiety_score - f.anxiety_score AS anxiety_change
+FROM r f JOIN r l ON f.patient_id = l.patient_id AND f.rf = 1 AND l.rl = 1
+WHERE f.n >= 2
+"""
+
+FOLLOW_UP_ADHERENCE_SQL = f"""
+WITH a AS (SELECT * FROM {_APPTS}),
+c AS (SELECT * FROM a WHERE appointment_status = 'Completed'),
+due AS (SELECT * FROM c WHERE follow_up_required = 'Yes' AND patient_id IS NOT NULL
+        AND next_appointment_date IS NOT NULL),
+k AS (SELECT d.branch_id, EXISTS (SELECT 1 FROM c v WHERE v.patient_id = d.patient_id
+        AND v.appointment_id <> d.appointment_id
+        AND v.appointment_date BETWEEN d.next_appointment_date - 7 AND d.next_appointment_date + 7) AS kept
+      FROM due d)
+SELECT branch_id, count(*) AS due, count(*) FILTER (WHERE kept) AS kept,
+  count(*) FILTER (WHERE kept) / count(*) AS rate
+FROM k GROUP BY 1
+"""
+
+TOP_PRACTITIONERS_PER_BRANCH_SQL = f"""
+SELECT primary_branch_id, rank, doctor_id, rating FROM (
+  SELECT primary_branch_id, doctor_id, rating,
+    CAST(row_number() OVER (PARTITION BY primary_branch_id ORDER BY rating DESC, doctor_id) AS INTEGER) AS rank
+  FROM ({gold.DIM_PRACTITIONER_SQL}) d
+  WHERE is_current AND employment_status = 'Active' AND rating IS NOT NULL
+    AND primary_branch_id IS NOT NULL) r
+WHERE rank <= 3
+"""
+
+PATIENT_360_SQL = f"""
+WITH p AS (SELECT patient_id, insurance_provider FROM ({gold.DIM_PATIENT_SQL}) d WHERE is_current),
+v AS (SELECT patient_id,
+        count(*) FILTER (WHERE appointment_status = 'Completed') AS completed_visits,
+        max(appointment_date) FILTER (WHERE appointment_status = 'Completed') AS last_visit,
+        count(*) FILTER (WHERE appointment_status = 'No-Show') AS no_shows
+      FROM {_APPTS} WHERE patient_id IS NOT NULL GROUP BY 1),
+s AS (SELECT patient_id, count(*) AS assessments FROM {_ASSESS} WHERE patient_id IS NOT NULL GROUP BY 1),
+ld AS (SELECT patient_id, depression_score AS latest_depression FROM (
+        SELECT patient_id, depression_score, row_number() OVER (PARTITION BY patient_id
+          ORDER BY assessment_date DESC, assessment_id DESC) AS r
+        FROM {_ASSESS} WHERE patient_id IS NOT NULL AND assessment_date IS NOT NULL) x WHERE r = 1),
+t AS (SELECT patient_id, count(*) FILTER (WHERE treatment_status = 'Active') AS active_treatments
+      FROM {_TREATS} WHERE patient_id IS NOT NULL GROUP BY 1)
+SELECT p.patient_id, p.insurance_provider, coalesce(v.completed_visits, 0) AS completed_visits,
+  v.last_visit, coalesce(v.no_shows, 0) AS no_shows, coalesce(s.assessments, 0) AS assessments,
+  ld.latest_depression, coalesce(t.active_treatments, 0) AS active_treatments
+FROM p LEFT JOIN v USING (patient_id) LEFT JOIN s USING (patient_id) LEFT JOIN ld USING (patient_id)
+LEFT JOIN t USING (patient_id)
+"""
+
+REVENUE_BY_INSURER_AT_VISIT_SQL = f"""
+WITH f AS (SELECT * FROM {_APPTS} WHERE appointment_status = 'Completed' AND appointment_date IS NOT NULL),
+v AS ({PATIENT_HISTORY_REPLAY_SQL})
+SELECT v.insurance_provider, count(*) AS visits,
+  CAST(coalesce(sum(f.payment_amount), 0) AS DECIMAL(22,2)) AS revenue
+FROM f LEFT JOIN v ON v.patient_id = f.patient_id
+  AND v.effective_from <= CAST(f.appointment_date AS TIMESTAMP)
+  AND (v.effective_to IS NULL OR CAST(f.appointment_date AS TIMESTAMP) < v.effective_to)
+GROUP BY 1
+"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = f"""
+WITH firsts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY appointment_id ORDER BY _batch_id ASC,
+      _source_file DESC, {", ".join(f"CAST({c} AS VARCHAR) DESC NULLS LAST" for c in schemas.raw_columns("appointment_feed"))}) AS _rn
+    FROM appointment_feed WHERE appointment_id IS NOT NULL) x WHERE _rn = 1 AND appointment_date IS NOT NULL),
+lags AS (SELECT {_MONTH.format(c='appointment_date')} AS month,
+  date_diff('day', appointment_date, CAST(strptime(CAST(_batch_id // 1000 AS VARCHAR), '%Y%m%d') AS DATE)) AS lag_days
+  FROM firsts)
+SELECT month, count(*) AS appointments, count(*) FILTER (WHERE lag_days > 30) AS late,
+  CAST(max(lag_days) AS INTEGER) AS max_lag_days
+FROM lags GROUP BY 1
+"""
+
+
+def _key_profile_sql(table: str, key: str) -> str:
+    data = [c for c in schemas.raw_columns(table) if c not in ("_batch_id", "_source_file")]
+    return f"""
+SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows,
+  (SELECT count(*) FROM {table} WHERE {key} IS NULL) AS null_keys,
+  (SELECT count(DISTINCT {key}) FROM {table}) AS distinct_keys,
+  (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}) d) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT {key} FROM (SELECT DISTINCT {sqltext.cols(data)} FROM {table}
+     WHERE {key} IS NOT NULL) x GROUP BY {key} HAVING count(*) >= 2) y) AS versioned_keys
+"""
+
+
+DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
+    _key_profile_sql(t, k) for t, k in schemas.FEED_KEYS.items()
+)
+
+LAYER_RECONCILIATION_SQL = f"""
+WITH c AS (
+  SELECT 'patients' AS feed, (SELECT count(*) FROM patient_feed) AS raw_rows,
+    (SELECT count(*) FROM ({S.SILVER_PATIENTS_SQL}) s) AS silver_rows,
+    (SELECT count(*) FROM patient_feed WHERE patient_id IS NULL) AS quarantine_rows,
+    (SELECT count(*) FROM ({S.REJECTED_PATIENTS_SQL}) r) AS rejected_rows
+  UNION ALL SELECT 'practitioners', (SELECT count(*) FROM practitioner_feed),
+    (SELECT count(*) FROM practitioner_feed WHERE doctor_id IS NOT NULL),
+    (SELECT count(*) FROM practitioner_feed WHERE doctor_id IS NULL), 0
+  UNION ALL SELECT 'branches', (SELECT count(*) FROM branch_feed), (SELECT count(*) FROM branch_feed), 0, 0
+  UNION ALL SELECT 'appointments', (SELECT count(*) FROM appointment_feed),
+    (SELECT count(*) FROM appointment_feed), 0, 0
+  UNION ALL SELECT 'assessments', (SELECT count(*) FROM assessment_feed),
+    (SELECT count(*) FROM assessment_feed), 0, 0
+  UNION ALL SELECT 'treatments', (SELECT count(*) FROM treatment_feed),
+    (SELECT count(*) FROM treatment_feed), 0, 0)
+SELECT feed, raw_rows, silver_rows, quarantine_rows, rejected_rows,
+  raw_rows = silver_rows + quarantine_rows + rejected_rows AS balanced
+FROM c
+"""

@@ -311,10 +311,11 @@ SELECT treatment_id, patient_id, assessment_id, doctor_id, branch_id, treatment_
 FROM treatment_feed
 """
 
-_AGE_SQL = f"(year({_ASOF}) - year(date_of_birth))"
-
-SILVER_PATIENTS_SQL = f"""
-SELECT patient_id, full_name, date_of_birth, CAST({_AGE_SQL} AS INTEGER) AS age, gender,
+def silver_patients_sql(as_of_sql: str) -> str:
+    """Reference SQL of silver patients with the run date given as an SQL expression."""
+    age = f"(year({as_of_sql}) - year(date_of_birth))"
+    return f"""
+SELECT patient_id, full_name, date_of_birth, CAST({age} AS INTEGER) AS age, gender,
   CASE WHEN lower(marital_status) IN ('single', 's') THEN 'Single'
        WHEN lower(marital_status) IN ('married', 'm') THEN 'Married'
        WHEN lower(marital_status) IN ('divorced', 'd') THEN 'Divorced' END AS marital_status,
@@ -332,10 +333,19 @@ SELECT patient_id, full_name, date_of_birth, CAST({_AGE_SQL} AS INTEGER) AS age,
     AS smoking_status,
   alcohol_consumption, last_updated, _batch_id, _source_file
 FROM patient_feed
-WHERE patient_id IS NOT NULL AND date_of_birth IS NOT NULL AND date_of_birth <= {_ASOF}
-  AND {_AGE_SQL} <= 100
+WHERE patient_id IS NOT NULL AND date_of_birth IS NOT NULL AND date_of_birth <= {as_of_sql}
+  AND {age} <= 100
 """
 
+
+def silver_branches_sql(as_of_sql: str) -> str:
+    """Reference SQL of silver branches with the run date given as an SQL expression."""
+    return SILVER_BRANCHES_SQL.replace(_ASOF, as_of_sql)
+
+
+SILVER_PATIENTS_SQL = silver_patients_sql(_ASOF)
+_AGE_SQL = f"(year({_ASOF}) - year(date_of_birth))"
+
 REJECTED_PATIENTS_SQL = f"""
 SELECT * FROM (
   SELECT *, CASE WHEN date_of_birth IS NULL THEN 'missing_birth_date'
