@@ -205,7 +205,8 @@ def replay_sql(silver_sql: str, spec, silver_cols: list[str]) -> str:
     return f"""
 WITH per_load AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY {k}, _batch_id
-                 ORDER BY _source_file DESC, {tie}) AS _rn FROM ({silver_sql}) s) x WHERE _rn = 1),
+                 ORDER BY _source_file DESC, {tie}) AS _rn FROM ({silver_sql}) s
+                 WHERE {k} IS NOT NULL) x WHERE _rn = 1),
 hashed AS (SELECT *, {h} AS hash_value, CAST({_LOAD_DAY_SQL} AS TIMESTAMP) AS _run FROM per_load),
 marked AS (SELECT *, lag(hash_value) OVER (PARTITION BY {k} ORDER BY _batch_id) AS _prev FROM hashed),
 starts AS (SELECT * FROM marked WHERE _prev IS NULL OR _prev <> hash_value)

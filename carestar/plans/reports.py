@@ -31,7 +31,8 @@ def _count_if(cond):
     return F.count(F.when(cond, F.lit(1)))
 
 
-STATUS = F.col("appointment_status")
+def _status():
+    return F.col("appointment_status")
 
 
 def monthly_visits_by_branch(spark: SparkSession, source_dir: str,
@@ -41,10 +42,10 @@ def monthly_visits_by_branch(spark: SparkSession, source_dir: str,
         rows.filter(F.col("appointment_date").isNotNull())
         .groupBy("branch_id", _month("appointment_date"))
         .agg(
-            _count_if(STATUS == "Completed").alias("completed"),
-            _count_if(STATUS == "Cancelled").alias("cancelled"),
-            _count_if(STATUS == "No-Show").alias("no_show"),
-            _count_if(STATUS == "Scheduled").alias("scheduled"),
+            _count_if(_status() == "Completed").alias("completed"),
+            _count_if(_status() == "Cancelled").alias("cancelled"),
+            _count_if(_status() == "No-Show").alias("no_show"),
+            _count_if(_status() == "Scheduled").alias("scheduled"),
             F.count(F.lit(1)).alias("total"),
         )
     )
@@ -55,7 +56,7 @@ def practitioner_monthly_load(spark: SparkSession, source_dir: str,
     rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
     done = rows.filter(
         F.col("doctor_id").isNotNull() & F.col("appointment_date").isNotNull()
-        & (STATUS == "Completed")
+        & (_status() == "Completed")
     )
     return done.groupBy("doctor_id", _month("appointment_date")).agg(
         F.count(F.lit(1)).alias("visits"),
@@ -67,7 +68,7 @@ def practitioner_monthly_load(spark: SparkSession, source_dir: str,
 def _completed_waits(spark, source_dir, as_of):
     rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
     wait = F.col("wait_time_minutes")
-    return rows.filter((STATUS == "Completed") & wait.isNotNull() & (wait >= 0))
+    return rows.filter((_status() == "Completed") & wait.isNotNull() & (wait >= 0))
 
 
 def wait_time_by_branch(spark: SparkSession, source_dir: str,
@@ -109,10 +110,10 @@ PAST_OUTCOMES = ["Completed", "No-Show", "Cancelled"]
 def no_show_rate_by_type_weekday(spark: SparkSession, source_dir: str,
                                  as_of=config.DEFAULT_AS_OF) -> DataFrame:
     rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
-    past = rows.filter(F.col("appointment_date").isNotNull() & STATUS.isin(*PAST_OUTCOMES))
+    past = rows.filter(F.col("appointment_date").isNotNull() & _status().isin(*PAST_OUTCOMES))
     return (
         past.groupBy("appointment_type", (F.weekday("appointment_date") + 1).alias("weekday"))
-        .agg(F.count(F.lit(1)).alias("appointments"), _count_if(STATUS == "No-Show").alias("no_shows"))
+        .agg(F.count(F.lit(1)).alias("appointments"), _count_if(_status() == "No-Show").alias("no_shows"))
         .withColumn("no_show_rate", F.col("no_shows") / F.col("appointments"))
     )
 
@@ -177,7 +178,7 @@ _BIN_DAYS = 2 * FOLLOW_UP_WINDOW + 1
 def follow_up_kept(rows: DataFrame, window_days: int = FOLLOW_UP_WINDOW) -> DataFrame:
     """Due follow-ups with a ``kept`` flag."""
     width = 2 * window_days + 1
-    completed = rows.filter(STATUS == "Completed")
+    completed = rows.filter(_status() == "Completed")
     due = completed.filter(
         (F.col("follow_up_required") == "Yes") & F.col("patient_id").isNotNull()
         & F.col("next_appointment_date").isNotNull()
@@ -235,9 +236,9 @@ def patient_360(spark: SparkSession, source_dir: str, as_of=config.DEFAULT_AS_OF
     g = gold.GoldBuild(spark, source_dir, as_of)
     patients = g.dim_patient.filter("is_current").select("patient_id", "insurance_provider")
     visits = g.latest_appointments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
-        _count_if(STATUS == "Completed").alias("completed_visits"),
-        F.max(F.when(STATUS == "Completed", F.col("appointment_date"))).alias("last_visit"),
-        _count_if(STATUS == "No-Show").alias("no_shows"),
+        _count_if(_status() == "Completed").alias("completed_visits"),
+        F.max(F.when(_status() == "Completed", F.col("appointment_date"))).alias("last_visit"),
+        _count_if(_status() == "No-Show").alias("no_shows"),
     )
     dated = F.col("assessment_date").isNotNull()
     assess = g.latest_assessments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
@@ -271,7 +272,7 @@ def revenue_by_insurer_at_visit(spark: SparkSession, source_dir: str,
     point-in-time join on the visit date.
     """
     visits = gold.GoldBuild(spark, source_dir, as_of).latest_appointments.filter(
-        (STATUS == "Completed") & F.col("appointment_date").isNotNull()
+        (_status() == "Completed") & F.col("appointment_date").isNotNull()
     ).select("patient_id", "appointment_date", "payment_amount")
     versions = patient_history_replay(spark, source_dir).select(
         "patient_id", "effective_from", "effective_to", "insurance_provider",
