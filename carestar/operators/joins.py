@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestar.runtime import broadcast_if_small
+from carestar.runtime import fits_broadcast
 
 
 def point_in_time_join(
@@ -36,7 +36,7 @@ def point_in_time_join(
         F.col("effective_to").alias("_pit_to"),
         F.col(sk).alias(out),
     )
-    side = broadcast_if_small(side)
+    side = F.broadcast(side) if fits_broadcast(dim) else side
     at_ts = F.col(at).cast("timestamp_ntz")
     cond = (
         (F.col(fact_key) == F.col("_pit_key"))
@@ -56,7 +56,7 @@ def lookup_join(
 ) -> DataFrame:
     """Attach the surrogate key of the exactly equal member (NULL-safe where asked)."""
     side = dim.select(*[F.col(c).alias(f"_lk_{c}") for c in on], F.col(sk).alias(out))
-    side = broadcast_if_small(side)
+    side = F.broadcast(side) if fits_broadcast(dim) else side
     cond = None
     for c in on:
         e = F.col(c).eqNullSafe(F.col(f"_lk_{c}")) if c in null_safe else F.col(c) == F.col(f"_lk_{c}")

@@ -73,6 +73,26 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else config.BROADCAST_MAX_ROWS
 
 
+# Row counts already taken, keyed by DataFrame identity (the DataFrame is kept
+# alive with its count so the key cannot be reused).
+_COUNTED: dict[int, tuple[DataFrame, int]] = {}
+
+
+def row_count(df: DataFrame) -> int:
+    """Row count of ``df``, counted once per DataFrame object."""
+    hit = _COUNTED.get(id(df))
+    if hit is None or hit[0] is not df:
+        hit = (df, df.count())
+        _COUNTED[id(df)] = hit
+    return hit[1]
+
+
+def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most the broadcast row bound (an explicit count)."""
+    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
+    return row_count(df) <= limit
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its counted size is within bounds.
 
@@ -80,6 +100,4 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     bound falls back to a shuffled join instead of exhausting executor memory.
     ``df`` should be cheap to recompute (materialized or small lineage).
     """
-    limit = broadcast_max_rows(df.sparkSession) if max_rows is None else max_rows
-    n = df.count()
-    return F.broadcast(df) if n <= limit else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
