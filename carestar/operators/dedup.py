@@ -20,6 +20,31 @@ from pyspark.sql import functions as F
 LOAD_ORDER = ("_batch_id", "_source_file")
 
 
+def _ranked_struct(df: DataFrame, leading: list) -> tuple[F.Column, list[str]]:
+    """Struct ordering by ``leading``, then every column as text in column order.
+
+    String columns are compared as they are (binary order equals text order), so
+    they are carried once; other columns are compared by their text and carried
+    typed at the end. Returns the struct and the accessor of each column.
+    """
+    fields, typed, access = list(leading), [], []
+    for i, (name, dtype) in enumerate(df.dtypes):
+        if dtype == "string":
+            fields.append(F.col(name).alias(f"_c{i}"))
+            access.append(f"_c{i}")
+        else:
+            fields.append(F.col(name).cast("string").alias(f"_t{i}"))
+            typed.append(F.col(name).alias(f"_v{i}"))
+            access.append(f"_v{i}")
+    return F.struct(*fields, *typed), access
+
+
+def _pick(df: DataFrame, keys: list[str], leading: list) -> DataFrame:
+    best, access = _ranked_struct(df, leading)
+    out = df.groupBy(*keys).agg(F.max(best).alias("_best"))
+    return out.select(*[F.col(f"_best.{a}").alias(c) for a, c in zip(access, df.columns)])
+
+
 def latest_per_key(
     df: DataFrame,
     keys: list[str],
@@ -27,16 +52,11 @@ def latest_per_key(
     drop_null_keys: bool = True,
 ) -> DataFrame:
     """One row per ``keys``: the greatest by ``order``, then by all columns as text."""
-    columns = df.columns
     if drop_null_keys:
         for k in keys:
             df = df.filter(F.col(k).isNotNull())
-    ordering = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order) if c in columns]
-    as_text = [F.col(c).cast("string").alias(f"_t{i}") for i, c in enumerate(columns)]
-    best = F.max(
-        F.struct(*ordering, *as_text, F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    ).alias("_best")
-    return df.groupBy(*keys).agg(best).select("_best._row.*")
+    leading = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order) if c in df.columns]
+    return _pick(df, keys, leading)
 
 
 def earliest_per_key(
@@ -47,14 +67,9 @@ def earliest_per_key(
 ) -> DataFrame:
     """One row per key from its smallest ``first`` value; ties broken as in
     :func:`latest_per_key` (greatest ``then_greatest``, then greatest row as text)."""
-    columns = df.columns
     for k in keys:
         df = df.filter(F.col(k).isNotNull())
-    ordering = [(-F.col(first)).alias("_first")] + [
+    leading = [(-F.col(first)).alias("_first")] + [
         F.col(c).alias(f"_o{i}") for i, c in enumerate(then_greatest)
     ]
-    as_text = [F.col(c).cast("string").alias(f"_t{i}") for i, c in enumerate(columns)]
-    best = F.max(
-        F.struct(*ordering, *as_text, F.struct(*[F.col(c) for c in columns]).alias("_row"))
-    ).alias("_best")
-    return df.groupBy(*keys).agg(best).select("_best._row.*")
+    return _pick(df, keys, leading)
