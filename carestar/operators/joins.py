@@ -2,9 +2,9 @@
 
 Both joins are left joins, so every fact row survives; a missing or unknown
 label gives a NULL foreign key. The dimension side is broadcast only after its
-row count is checked against a bound (``runtime.broadcast_if_small``); a larger
-dimension is joined with a shuffle on the natural key, where adaptive execution
-splits skewed key partitions of the fact side.
+row count is checked against a bound (``runtime.fits_broadcast``). A larger
+dimension in a point-in-time join is joined with a shuffle on the natural key,
+and fact keys holding more than 1% of the rows are salted over several tasks.
 """
 
 from __future__ import annotations
@@ -36,14 +36,47 @@ def point_in_time_join(
         F.col("effective_to").alias("_pit_to"),
         F.col(sk).alias(out),
     )
-    side = F.broadcast(side) if fits_broadcast(dim) else side
     at_ts = F.col(at).cast("timestamp_ntz")
+    in_interval = (at_ts >= F.col("_pit_from")) & (F.col("_pit_to").isNull() | (at_ts < F.col("_pit_to")))
+    if fits_broadcast(dim):
+        cond = (F.col(fact_key) == F.col("_pit_key")) & in_interval
+        return fact.join(F.broadcast(side), cond, "left").drop("_pit_key", "_pit_from", "_pit_to")
+    return _salted_interval_join(fact, side, fact_key, in_interval)
+
+
+# A fact key holding more than this share of the fact rows is spread over
+# SALT_BUCKETS join partitions; its dimension versions are copied to each.
+HOT_KEY_SHARE = 0.01
+SALT_BUCKETS = 32
+
+
+def _salted_interval_join(fact: DataFrame, side: DataFrame, fact_key: str, in_interval) -> DataFrame:
+    """Shuffled left interval join that splits hot fact keys over several tasks.
+
+    Hot keys are found with a partially aggregated count; there are at most
+    1 / HOT_KEY_SHARE of them, so that list is safe to broadcast.
+    """
+    counts = fact.groupBy(F.col(fact_key).alias("_hot_key")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = F.broadcast(
+        counts.filter(F.col("_hot_key").isNotNull() & (F.col("_n") > F.lit(total * HOT_KEY_SHARE)))
+        .select("_hot_key")
+    )
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(SALT_BUCKETS))
+    salted_fact = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left").select(
+        *fact.columns, F.when(F.col("_hot_key").isNotNull(), spread).otherwise(F.lit(0)).alias("_salt")
+    )
+    copies = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
+    salted_side = side.join(hot, F.col("_pit_key") == F.col("_hot_key"), "left").select(
+        *side.columns,
+        F.explode(F.when(F.col("_hot_key").isNotNull(), copies).otherwise(F.array(F.lit(0)))).alias("_side_salt"),
+    )
     cond = (
-        (F.col(fact_key) == F.col("_pit_key"))
-        & (at_ts >= F.col("_pit_from"))
-        & (F.col("_pit_to").isNull() | (at_ts < F.col("_pit_to")))
+        (F.col(fact_key) == F.col("_pit_key")) & (F.col("_salt") == F.col("_side_salt")) & in_interval
+    )
+    return salted_fact.join(salted_side, cond, "left").drop(
+        "_pit_key", "_pit_from", "_pit_to", "_salt", "_side_salt"
     )
-    return fact.join(side, cond, "left").drop("_pit_key", "_pit_from", "_pit_to")
 
 
 def lookup_join(

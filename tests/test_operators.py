@@ -138,3 +138,24 @@ def test_connected_components_against_brute_force(spark):
     expected = {n: min(members) for members in groups.values() for n in members}
     assert got == expected
     assert len(list(itertools.islice(got, 1))) == 1
+
+
+def test_point_in_time_shuffle_path_salts_hot_keys(spark):
+    dim = spark.createDataFrame(
+        [(1, "H", dt.datetime(2024, 1, 1), dt.datetime(2025, 1, 1)),
+         (2, "H", dt.datetime(2025, 1, 1), None),
+         (3, "C", dt.datetime(2024, 1, 1), None)],
+        "sk bigint, k string, effective_from timestamp_ntz, effective_to timestamp_ntz")
+    rows = [(f"h{i}", "H", dt.date(2024, 6, 1) if i % 2 else dt.date(2025, 6, 1)) for i in range(400)]
+    rows += [("c1", "C", dt.date(2024, 6, 1)), ("z1", "Z", dt.date(2024, 6, 1)), ("n1", None, dt.date(2024, 6, 1))]
+    facts = spark.createDataFrame(rows, "id string, k string, d date")
+    small = sorted(map(tuple, point_in_time_join(facts, dim, "k", "d", "sk", "fk").collect()))
+    spark.conf.set("carestar.broadcast.maxRows", "0")
+    try:
+        shuffled = point_in_time_join(facts, dim, "k", "d", "sk", "fk")
+        plan = shuffled._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, shuffled.collect()))
+    finally:
+        spark.conf.unset("carestar.broadcast.maxRows")
+    assert got == small and len(got) == 403
+    assert "explode" in plan.lower() or "generate" in plan.lower()
