@@ -19,7 +19,8 @@ BLOCK_BYTES = 12 << 20
 def with_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, int]:
     """``docs`` (doc_id, text, ...) with a column ``block``, and the number of blocks."""
     total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    count = max(1, -(-total // block_bytes))
+    # Small inputs get smaller blocks, so that several tasks share them.
+    count = max(1, -(-total // block_bytes), min(total >> 20, 64))
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")), count
 
 

@@ -21,10 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carestar.llm import words
+from carestar.llm import blocks, words
 
-# Text of a block, about.
-BLOCK_BYTES = 12 << 20
 # The failure arc of a context seen c times weighs SCALE * c ** POWER; the arcs weigh c together.
 # New words follow common contexts more often, but less than in proportion. Fitted on held-out texts.
 SCALE, POWER = 3.0, 0.9
@@ -61,10 +59,6 @@ def _trained(tokens: Tokens, held_out: np.ndarray) -> np.ndarray:
     return np.repeat(~held_out, np.diff(tokens.first))
 
 
-def _edges(shards: int, bits: int) -> np.ndarray:
-    return np.array([(s << bits) // shards for s in range(1, shards)], dtype=np.uint64)
-
-
 def _pack(keys: np.ndarray, width: int) -> bytes:
     return np.ascontiguousarray(keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]).tobytes()
 
@@ -84,7 +78,7 @@ def _ask(block: int, tokens: Tokens, held_out: np.ndarray, shards: int) -> pa.Ta
     for name, width in _ORDERS:
         keys, place = np.unique(getattr(tokens, name), return_inverse=True)
         counts = np.bincount(place, weights=trained, minlength=len(keys)).astype("<u4")
-        cuts = np.searchsorted(keys, _edges(shards, 8 * width))
+        cuts = blocks.cuts(keys, shards, 8 * width)
         out[name] = [_pack(k, width) for k in np.split(keys, cuts)]
         out[f"{name}_n"] = [c.tobytes() for c in np.split(counts, cuts)]
     return pa.table(out, schema=pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((n, pa.binary()) for n in ("single", "single_n", "pair", "pair_n"))]))
@@ -155,10 +149,8 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     training, every word is unknown.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    total = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    count = max(1, -(-total // BLOCK_BYTES))
     # Both uses of the blocks share one shuffle of the texts.
-    blocks = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int"))
+    dealt, count = blocks.with_blocks(docs)
 
     def ask(group: pa.Table) -> pa.Table:
         return _ask(group["block"][0].as_py(), tokenise(group["text"].combine_chunks()), group["held_out"].to_numpy(), count)
@@ -169,10 +161,10 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(group, group["held_out"].to_numpy(), tokenise(group["text"].combine_chunks()), answers)
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "shard int, block int, single binary, single_n binary, pair binary, pair_n binary")
+    asked = dealt.groupBy("block").applyInArrow(ask, "shard int, block int, single binary, single_n binary, pair binary, pair_n binary")
     answers = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, single_n binary, pair_n binary, totals array<long>")
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
+    return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 
 
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
