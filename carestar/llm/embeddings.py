@@ -72,7 +72,7 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     with nothing. ``component_id`` is the smallest vec_id that links lead to. All rows are
     returned; ``vec_id`` is expected to be unique. Other columns are ignored.
     """
-    usable = vectors.where(F.col("label").isNotNull() & _usable("embedding")).select("vec_id", "label", F.size("embedding").alias("dim"), F.col("embedding").cast("array<double>").alias("embedding"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & _usable("embedding")).select("vec_id", "label", F.size("embedding").alias("dim"), F.col("embedding").cast("array<double>").alias("embedding"))
     tiles = usable.groupBy(F.col("label").alias("l"), F.col("dim").alias("d")).agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     placed = usable.join(tiles, (F.col("label") == F.col("l")) & (F.col("dim") == F.col("d"))).withColumn("tile", F.pmod(F.xxhash64("vec_id"), "tiles").cast("int"))
     pair = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))

@@ -100,7 +100,7 @@ def drop_boilerplate(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     drops = hits.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("line").alias("drops"))
     kept = docs.select(*[docs[c] for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")])
     # A repeated doc_id may stand for different texts.
-    joined = kept.join(drops, (kept["doc_id"] == drops["of_doc"]) & (F.xxhash64(kept["text"]) == drops["of_text"]), "left")
+    joined = kept.join(drops, kept["doc_id"].eqNullSafe(drops["of_doc"]) & (F.xxhash64(kept["text"]) == drops["of_text"]), "left")
     return _without(joined.select(*[kept[c] for c in kept.columns], drops["drops"].alias(DROPS)), kept.columns)
 
 

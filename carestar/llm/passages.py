@@ -109,9 +109,9 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
 
     ``start`` and ``stop`` count words, split at spaces, tabs and line ends; a passage has ``min_words``
     words or more and is returned for each document that holds it. Touching passages are
-    merged. Null, empty and short texts have none. Repeated rows with one doc_id count as one document.
+    merged. Null, empty and short texts have none. Repeated rows with one doc_id count as one document, rows without one are left out.
     """
-    dealt, count = blocks.with_blocks(docs.select("doc_id", "text"))
+    dealt, count = blocks.with_blocks(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
     repeated = blocks.repeated_keys(dealt, count, lambda g: np.concatenate([np.zeros(0, np.uint64), *(k for _, _, k in _suffixes(g["text"], min_words))]))
 
     def pick(group: pa.Table, answers: pa.Table) -> pa.Table:

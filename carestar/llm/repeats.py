@@ -13,6 +13,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,7 @@ def _candidates(group: pa.Table, answers: pa.Table, window: int, run: int) -> It
 
 def _windows(group: pa.Table, found: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, doc_id and first word within the text of all candidates."""
-    ids, out = group["doc_id"].to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    ids, out = pc.fill_null(group["doc_id"], np.iinfo(np.int64).max).to_numpy(), [(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64))]
     for b, start, keys in found:
         text = np.searchsorted(b.first, start, side="right") - 1
         out.append((keys, ids[b.row + text], start - b.first[text]))
@@ -76,7 +77,8 @@ def remove_repeats(docs: DataFrame, window: int = 20, run: int = 8) -> DataFrame
     A word goes if any ``window`` consecutive words around it also start earlier: in a document with a
     smaller doc_id, or further up in the same one. All is judged on the input. ``kept`` has the
     other words joined by single spaces. Null and empty texts have no words; of repeated rows
-    with one doc_id, equal places count as the same one, so neither removes the other. ``run`` is the
+    with one doc_id, equal places count as the same one, so neither removes the other. Rows without a
+    doc_id come last and count as one document. ``run`` is the
     length of the minimisers and changes only the speed.
     """
     dealt, count = blocks.with_blocks(docs.select("doc_id", "text"))

@@ -135,7 +135,10 @@ def close_links(codes: DataFrame, max_bits: int = 3) -> DataFrame:
         F.struct(F.lit(k).alias("block"), F.shiftrightunsigned(F.shiftleft("code", int(BITS - hi)), int(BITS - hi + lo)).alias("bits"))
         for k, (lo, hi) in enumerate(zip(edges, edges[1:]))
     ])
-    dealt = codes.select("code").distinct().select("code", F.explode(key).alias("key")).repartition("key")
+    dealt = codes.select("code").distinct().select("code", F.explode(key).alias("key"))
+
+    # The work grows with what a task holds, so tasks are not put together again.
+    dealt = dealt.repartition(int(codes.sparkSession.conf.get("spark.sql.shuffle.partitions")), "key")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         got = [(b["code"].to_numpy(), b["block"].to_numpy()) for b in batches if len(b)]
