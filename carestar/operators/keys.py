@@ -26,34 +26,22 @@ def _order_column(c) -> Column:
     return F.col(c).asc_nulls_last()
 
 
-# Inputs counted at or below this many rows are numbered by one sorted
-# window in a single task; larger inputs take the distributed path.
-SMALL_INPUT_ROWS = 200_000
-
-
 def dense_keys(
     df: DataFrame,
     order_by: list,
     sk_name: str,
     offset=0,
     first: bool = True,
-    expect_small: bool = False,
 ) -> DataFrame:
     """Add ``sk_name`` = position in ``order_by`` order (ascending, NULL last) + ``offset``.
 
     ``order_by`` should be a total order (unique per row) so that the numbering
     is reproducible. ``offset`` may be an int or a Column. With ``first`` the key
-    column is placed first. ``expect_small`` counts the input first and, when
-    the count is within ``SMALL_INPUT_ROWS``, numbers it with a single sorted
-    window (a deterministic plan, no checkpoint); otherwise, and by default, the
-    distributed range numbering is used.
+    column is placed first.
     """
     columns = df.columns
     keep = [sk_name] + [c for c in columns if c != sk_name] if first else columns + [sk_name]
     base = offset if isinstance(offset, Column) else F.lit(int(offset))
-    if expect_small and df.count() <= SMALL_INPUT_ROWS:
-        w = Window.orderBy(*[_order_column(c) for c in order_by])
-        return df.withColumn(sk_name, (base + F.row_number().over(w)).cast("bigint")).select(*keep)
     ordered = df.sort(*[_order_column(c) for c in order_by])
     tagged = materialize(
         ordered.select(
@@ -91,7 +79,7 @@ def distinct_members(df: DataFrame, columns: list[str], drop_null: str | None =
 def lookup_build(df: DataFrame, columns: list[str], sk_name: str) -> DataFrame:
     """Number the distinct non-NULL members in ascending binary order, 1..n."""
     members = distinct_members(df, columns, drop_null=columns[0])
-    return dense_keys(members, columns, sk_name, expect_small=True)
+    return dense_keys(members, columns, sk_name)
 
 
 def null_safe_anti(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
@@ -104,12 +92,16 @@ def null_safe_anti(left: DataFrame, right: DataFrame, columns: list[str]) -> Dat
     return left.join(r, cond, "left_anti")
 
 
+def lookup_new_members(dim: DataFrame, df: DataFrame, columns: list[str], sk_name: str) -> DataFrame:
+    """Members of ``df`` unseen in ``dim``, numbered from ``max(sk) + 1``."""
+    members = distinct_members(df, columns, drop_null=columns[0])
+    unseen = null_safe_anti(members, dim, columns)
+    return dense_keys(unseen, columns, sk_name, offset=max_key(dim, sk_name)).select(sk_name, *columns)
+
+
 def lookup_extend(dim: DataFrame, df: DataFrame, columns: list[str], sk_name: str) -> DataFrame:
     """Append members of ``df`` unseen in ``dim``, numbered from ``max(sk) + 1``.
 
     Existing rows are returned unchanged; the result is the whole new table.
     """
-    members = distinct_members(df, columns, drop_null=columns[0])
-    unseen = null_safe_anti(members, dim, columns)
-    numbered = dense_keys(unseen, columns, sk_name, offset=max_key(dim, sk_name), expect_small=True)
-    return dim.select(sk_name, *columns).unionByName(numbered.select(sk_name, *columns))
+    return dim.select(sk_name, *columns).unionByName(lookup_new_members(dim, df, columns, sk_name))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carestar import config, schemas
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.joins import key_link, lookup_join, point_in_time_join
-from carestar.operators.keys import dense_keys, lookup_build
+from carestar.operators.keys import dense_keys, lookup_build, max_key
 from carestar.operators.scd2 import Scd2Spec, scd2_initial
 from carestar.plans import silver as S
 from carestar.plans import sqltext
@@ -54,13 +54,13 @@ PRACTITIONER = Scd2Spec(
     sk="practitioner_sk",
     attributes=(
         "full_name", "specialization", "qualification", "license_number",
-        "years_of_experience", "primary_branch_id", "phone", "email", "hire_date",
+        "years_of_experience", "primary_branch_id", "secondary_branch_id", "phone", "email", "hire_date",
         "employment_status", "consultation_fee", "rating", "languages_spoken",
         "working_hours", "emergency_availability",
     ),
     tracked=(
-        "qualification", "years_of_experience", "primary_branch_id", "employment_status",
-        "consultation_fee", "rating", "working_hours", "emergency_availability",
+        "qualification", "years_of_experience", "primary_branch_id", "secondary_branch_id",
+        "employment_status", "consultation_fee", "rating", "working_hours", "emergency_availability",
     ),
     null_token="null",
 )
@@ -229,32 +229,51 @@ class GoldBuild:
     def latest_treatments(self) -> DataFrame:
         return latest_per_key(self.silver_treatments, ["treatment_id"])
 
+    def fact_rows(self, name: str, rows: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+        """Rows of a fact for silver ``rows`` that are one per id; keys go on from those ``loaded``."""
+        if name == "fact_appointments":
+            return appointment_fact_rows(rows, self)
+        if name == "fact_assessments":
+            offset = 0 if loaded is None else max_key(loaded, "assessment_sk")
+            # Only the ids are sorted and stored to number them.
+            keys = dense_keys(rows.select(F.col("assessment_id").alias("_id")), ["_id"], "assessment_sk", offset=offset)
+            out = rows.join(keys, rows["assessment_id"] == keys["_id"]).drop("_id")
+            out = temporal_keys(out, self, "assessment_date")
+            out = lookup_join(out, self.lookup("dim_diagnosis"), ["diagnosis_code", "severity_level"],
+                              "diagnosis_code_sk", "diagnosis_code_fk", null_safe=["severity_level"])
+            out = lookup_join(out, self.lookup("dim_assessment_type"), ["assessment_type"],
+                              "assessment_type_sk", "assessment_type_fk")
+            return out.select(*FACT_ASSESSMENT_COLUMNS)
+        out = temporal_keys(rows, self, "treatment_start_date")
+        out = key_link(out, self.assessment_keys, "assessment_id", "assessment_sk", "assessment_fk")
+        for dim, label in [
+            ("dim_treatment_status", "treatment_status"),
+            ("dim_treatment_type", "treatment_type"),
+            ("dim_therapy_type", "therapy_type"),
+            ("dim_medication_name", "medication_name"),
+        ]:
+            out = lookup_join(out, self.lookup(dim), [label], f"{label}_sk", f"{label}_fk")
+        return out.select(*FACT_TREATMENT_COLUMNS)
+
+    @property
+    def assessment_keys(self) -> DataFrame:
+        """Keys of the assessment fact: from the stored fact if there is one, else numbered anew."""
+        if "fact_assessments" in self.__dict__:
+            return self.fact_assessments.select("assessment_id", "assessment_sk")
+        ids = self.silver_assessments.select("assessment_id").where("assessment_id IS NOT NULL").distinct()
+        return dense_keys(ids, ["assessment_id"], "assessment_sk")
+
     @cached_property
     def fact_appointments(self) -> DataFrame:
-        return appointment_fact_rows(self.latest_appointments, self)
+        return self.fact_rows("fact_appointments", self.latest_appointments)
 
     @cached_property
     def fact_assessments(self) -> DataFrame:
-        out = dense_keys(self.latest_assessments, ["assessment_id"], "assessment_sk")
-        out = temporal_keys(out, self, "assessment_date")
-        out = lookup_join(out, self.lookup("dim_diagnosis"), ["diagnosis_code", "severity_level"],
-                          "diagnosis_code_sk", "diagnosis_code_fk", null_safe=["severity_level"])
-        out = lookup_join(out, self.lookup("dim_assessment_type"), ["assessment_type"],
-                          "assessment_type_sk", "assessment_type_fk")
-        return out.select(*FACT_ASSESSMENT_COLUMNS)
+        return self.fact_rows("fact_assessments", self.latest_assessments)
 
     @cached_property
     def fact_treatments(self) -> DataFrame:
-        out = temporal_keys(self.latest_treatments, self, "treatment_start_date")
-        out = key_link(out, self.fact_assessments, "assessment_id", "assessment_sk", "assessment_fk")
-        for name, label in [
-            ("dim_treatment_status", "treatment_status"),
-            ("dim_treatment_type", "treatment_type"),
-            ("dim_therapy_type", "therapy_type"),
-            ("dim_medication_name", "medication_name"),
-        ]:
-            out = lookup_join(out, self.lookup(name), [label], f"{label}_sk", f"{label}_fk")
-        return out.select(*FACT_TREATMENT_COLUMNS)
+        return self.fact_rows("fact_treatments", self.latest_treatments)
 
 
 # -- jobs ------------------------------------------------------------------

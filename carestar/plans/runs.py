@@ -7,8 +7,8 @@ run and then only grows: type-2 dimensions version changed keys, lookups append
 unseen members and facts append unseen ids, so a rerun with the same inputs
 changes nothing.
 
-A table that is rewritten from its own previous state is checkpointed first, so
-the new state no longer reads the files it replaces.
+Every write makes new files beside the old ones, so a run that breaks off loses nothing
+and the next one goes on from the complete tables.
 """
 
 from __future__ import annotations
@@ -20,12 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from carestar import config
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import new_rows_only
-from carestar.operators.joins import key_link, lookup_join
-from carestar.operators.keys import dense_keys, lookup_extend, max_key
+from carestar.operators.keys import lookup_new_members
 from carestar.operators.scd2 import scd2_apply
 from carestar.plans import bronze, gold
 from carestar.plans import silver as S
-from carestar.runtime import materialize, scratch_path
+from carestar.runtime import scratch_path
 
 BRONZE = {
     "bronze_appointments": bronze.bronze_appointments,
@@ -59,12 +58,21 @@ SCD2_SOURCE = {
     "dim_branch": "branches",
     "dim_location": "branches",
 }
-FACTS = ["fact_appointments", "fact_assessments", "fact_treatments"]
-GOLD_ORDER = list(SCD2) + list(gold.LOOKUPS) + FACTS
+FACTS = {
+    "fact_appointments": "appointment_id",
+    "fact_assessments": "assessment_id",
+    "fact_treatments": "treatment_id",
+}
 
 
 class Warehouse:
-    """Tables of one warehouse root."""
+    """Tables of one warehouse root.
+
+    A table is a folder of numbered parts. ``replace`` writes a part that stands for the whole
+    table, ``append`` one that adds rows. A part counts once its write is complete, so a
+    broken run leaves every table as it was, and no run deletes or rewrites what is there.
+    Parts from before the last whole one are no longer read and can be removed at any time.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -73,21 +81,40 @@ class Warehouse:
     def path(self, namespace: str, name: str) -> str:
         return f"{self.root}/{namespace}/{name}"
 
-    def exists(self, namespace: str, name: str) -> bool:
+    def _parts(self, namespace: str, name: str) -> list[tuple[str, bool]]:
+        """Names of the table's parts in order, and whether each is complete."""
         jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path(namespace, name))
-        return p.getFileSystem(conf).exists(p)
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(namespace, name))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        found = (status.getPath() for status in fs.listStatus(folder))
+        return sorted((p.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))) for p in found)
+
+    def _current(self, namespace: str, name: str) -> list[str]:
+        parts = [p for p, complete in self._parts(namespace, name) if complete]
+        whole = max((k for k, p in enumerate(parts) if p.endswith("-whole")), default=len(parts))
+        return [f"{self.path(namespace, name)}/{p}" for p in parts[whole:]]
+
+    def _write(self, df: DataFrame, namespace: str, name: str, kind: str) -> int:
+        parts = self._parts(namespace, name)
+        number = int(parts[-1][0].split("-")[0]) + 1 if parts else 1
+        df.write.parquet(f"{self.path(namespace, name)}/{number:08d}-{kind}")
+        return self.read(namespace, name).count()
+
+    def exists(self, namespace: str, name: str) -> bool:
+        return bool(self._current(namespace, name))
 
     def read(self, namespace: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(namespace, name))
+        return self.spark.read.parquet(*self._current(namespace, name))
 
     def replace(self, df: DataFrame, namespace: str, name: str) -> int:
-        """Overwrite a table and return its row count (read from the written files)."""
-        if self.exists(namespace, name):
-            df = materialize(df)
-        df.write.mode("overwrite").parquet(self.path(namespace, name))
-        return self.read(namespace, name).count()
+        """Put ``df`` in place of a table, which it may read; return the row count."""
+        return self._write(df, namespace, name, "whole")
+
+    def append(self, df: DataFrame, namespace: str, name: str) -> int:
+        """Add the rows of ``df`` to an existing table; return its new row count."""
+        return self._write(df, namespace, name, "added")
 
 
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -125,60 +152,37 @@ class _SilverFromWarehouse(gold.GoldBuild):
             self.__dict__[f"silver_{feed}"] = wh.read("silver", f"silver_{feed}")
 
 
-def _first_gold(g: gold.GoldBuild, wh: Warehouse) -> list[tuple[str, int]]:
-    counts = []
-    for name in SCD2:
-        counts.append((name, wh.replace(getattr(g, name), "gold", name)))
-        g.__dict__[name] = wh.read("gold", name)
-    for name in gold.LOOKUPS:
-        counts.append((name, wh.replace(g.lookup(name), "gold", name)))
-        g._lookups[name] = wh.read("gold", name)
-    for name in FACTS:
-        counts.append((name, wh.replace(getattr(g, name), "gold", name)))
-        g.__dict__[name] = wh.read("gold", name)
-    return counts
+def _apply_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int]]:
+    """Apply the current silver state to the gold tables.
 
-
-def _incremental_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int]]:
-    """Apply the current silver state to existing gold tables."""
+    Tables that exist get new versions, members and fact rows only; one that is missing, because
+    it is the first run or an earlier one broke off, is built alone. A table is complete
+    before the next one, which may refer to it, is begun.
+    """
     counts = []
     for name, spec in SCD2.items():
-        latest = latest_per_key(g.silver(SCD2_SOURCE[name]), [spec.key])
-        new_state = scd2_apply(wh.read("gold", name), latest, spec, run_ts, g.epoch)
-        counts.append((name, wh.replace(new_state, "gold", name)))
+        if wh.exists("gold", name):
+            latest = latest_per_key(g.silver(SCD2_SOURCE[name]), [spec.key])
+            state = scd2_apply(wh.read("gold", name), latest, spec, run_ts, g.epoch)
+        else:
+            state = getattr(g, name)
+        counts.append((name, wh.replace(state, "gold", name)))
         g.__dict__[name] = wh.read("gold", name)
     for name, (source, columns, sk) in gold.LOOKUPS.items():
-        extended = lookup_extend(wh.read("gold", name), g.silver(source), columns, sk)
-        counts.append((name, wh.replace(extended, "gold", name)))
+        if wh.exists("gold", name):
+            unseen = lookup_new_members(wh.read("gold", name), g.silver(source), columns, sk)
+            counts.append((name, wh.append(unseen, "gold", name)))
+        else:
+            counts.append((name, wh.replace(g.lookup(name), "gold", name)))
         g._lookups[name] = wh.read("gold", name)
-
-    # Facts: only ids not yet loaded are built and appended.
-    old = wh.read("gold", "fact_appointments")
-    rows = new_rows_only(g.latest_appointments, old, "appointment_id")
-    added = gold.appointment_fact_rows(rows, g)
-    counts.append(("fact_appointments", wh.replace(old.unionByName(added), "gold", "fact_appointments")))
-
-    old_a = wh.read("gold", "fact_assessments")
-    rows = new_rows_only(g.latest_assessments, old_a, "assessment_id")
-    rows = dense_keys(rows, ["assessment_id"], "assessment_sk", offset=max_key(old_a, "assessment_sk"))
-    added = gold.temporal_keys(rows, g, "assessment_date")
-    added = lookup_join(added, g.lookup("dim_diagnosis"), ["diagnosis_code", "severity_level"],
-                        "diagnosis_code_sk", "diagnosis_code_fk", null_safe=["severity_level"])
-    added = lookup_join(added, g.lookup("dim_assessment_type"), ["assessment_type"],
-                        "assessment_type_sk", "assessment_type_fk")
-    counts.append(("fact_assessments", wh.replace(
-        old_a.unionByName(added.select(*gold.FACT_ASSESSMENT_COLUMNS)), "gold", "fact_assessments")))
-    all_assessments = wh.read("gold", "fact_assessments")
-
-    old_t = wh.read("gold", "fact_treatments")
-    rows = new_rows_only(g.latest_treatments, old_t, "treatment_id")
-    added = gold.temporal_keys(rows, g, "treatment_start_date")
-    added = key_link(added, all_assessments, "assessment_id", "assessment_sk", "assessment_fk")
-    for lk, label in [("dim_treatment_status", "treatment_status"), ("dim_treatment_type", "treatment_type"),
-                      ("dim_therapy_type", "therapy_type"), ("dim_medication_name", "medication_name")]:
-        added = lookup_join(added, g.lookup(lk), [label], f"{label}_sk", f"{label}_fk")
-    counts.append(("fact_treatments", wh.replace(
-        old_t.unionByName(added.select(*gold.FACT_TREATMENT_COLUMNS)), "gold", "fact_treatments")))
+    for name, key in FACTS.items():
+        if not wh.exists("gold", name):
+            counts.append((name, wh.replace(getattr(g, name), "gold", name)))
+        else:
+            loaded = wh.read("gold", name)
+            rows = new_rows_only(getattr(g, name.replace("fact_", "latest_")), loaded, key)
+            counts.append((name, wh.append(g.fact_rows(name, rows, loaded), "gold", name)))
+        g.__dict__[name] = wh.read("gold", name)
     return counts
 
 
@@ -193,11 +197,7 @@ def medallion_run(spark: SparkSession, source_dir: str, warehouse_root: str | No
     counts = refresh_bronze_silver(spark, source_dir, wh, as_of)
     counts = [c for c in counts if c[0] != "rejected_patients"]
     g = _SilverFromWarehouse(spark, source_dir, wh, as_of)
-    if all(wh.exists("gold", name) for name in GOLD_ORDER):
-        run_ts = _dt.datetime.combine(config.to_date(as_of), _dt.time())
-        counts += _incremental_gold(g, wh, run_ts)
-    else:
-        counts += _first_gold(g, wh)
+    counts += _apply_gold(g, wh, _dt.datetime.combine(config.to_date(as_of), _dt.time()))
     return _counts(spark, counts)
 
 
@@ -210,8 +210,8 @@ def gold_incremental_run(spark: SparkSession, source_dir: str, warehouse_root: s
     columns as the raw table). Returns per gold table the rows before and after.
     """
     wh = Warehouse(spark, warehouse_root)
-    first = _first_gold(gold.GoldBuild(spark, source_dir, first_run_as_of), wh)
-    before = dict(first)
+    first_ts = _dt.datetime.combine(config.to_date(first_run_as_of), _dt.time())
+    before = dict(_apply_gold(gold.GoldBuild(spark, source_dir, first_run_as_of), wh, first_ts))
 
     class _WithBatch(gold.GoldBuild):
         def raw(self, table: str) -> DataFrame:
@@ -221,6 +221,6 @@ def gold_incremental_run(spark: SparkSession, source_dir: str, warehouse_root: s
 
     g = _WithBatch(spark, source_dir, run_date)
     run_ts = _dt.datetime.combine(config.to_date(run_date), _dt.time())
-    after = _incremental_gold(g, wh, run_ts)
+    after = _apply_gold(g, wh, run_ts)
     rows = [(name, before[name], n) for name, n in after]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint")

@@ -43,21 +43,15 @@ PATIENT_COLUMNS = [
     ("smoking_status", S), ("alcohol_consumption", S), ("last_updated", D),
 ]
 
-# Raw practitioner table columns. Landed practitioner files also carry a
-# secondary branch after the primary one; see PRACTITIONER_FILE_COLUMNS.
 PRACTITIONER_COLUMNS = [
     ("doctor_id", S), ("full_name", S), ("specialization", S), ("qualification", S),
     ("license_number", S), ("years_of_experience", I), ("primary_branch_id", S),
-    ("phone", S), ("email", S), ("hire_date", D), ("employment_status", S),
+    ("secondary_branch_id", S), ("phone", S), ("email", S), ("hire_date", D), ("employment_status", S),
     ("consultation_fee", MONEY), ("rating", "decimal(2,1)"),
     ("total_patients_treated", I), ("languages_spoken", S), ("working_hours", S),
     ("emergency_availability", S),
 ]
 
-PRACTITIONER_FILE_COLUMNS = (
-    PRACTITIONER_COLUMNS[:7] + [("secondary_branch_id", S)] + PRACTITIONER_COLUMNS[7:]
-)
-
 BRANCH_COLUMNS = [
     ("branch_id", S), ("branch_name", S), ("branch_type", S), ("address", S),
     ("city", S), ("state", S), ("zip_code", S), ("phone", S), ("email", S),
@@ -109,7 +103,7 @@ TABLE_COLUMNS = {
 # Positional layout of the landed CSV files of each feed.
 FILE_COLUMNS = {
     "patients": PATIENT_COLUMNS,
-    "practitioners": PRACTITIONER_FILE_COLUMNS,
+    "practitioners": PRACTITIONER_COLUMNS,
     "branches": BRANCH_COLUMNS,
     "appointments": APPOINTMENT_COLUMNS,
     "assessments": ASSESSMENT_COLUMNS,

@@ -34,7 +34,7 @@ def test_dense_keys_distributed_matches_small_path(spark):
     keys = [f"K{random.Random(i).randint(0, 10**9):010d}-{i}" for i in range(3000)]
     df = spark.createDataFrame([(k,) for k in keys], "k string").repartition(13)
     big = {r.k: r.sk for r in dense_keys(df, ["k"], "sk").collect()}
-    small = {r.k: r.sk for r in dense_keys(df, ["k"], "sk", expect_small=True).collect()}
+    small = {r.k: r.sk for r in dense_keys(df.coalesce(1), ["k"], "sk").collect()}
     expected = {k: i + 1 for i, k in enumerate(sorted(keys))}
     assert big == expected and small == expected
     offset = {r.k: r.sk for r in dense_keys(df, ["k"], "sk", offset=100).collect()}
