@@ -38,6 +38,18 @@ def branch_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
     return scd2_replay(rows, gold.BRANCH)
 
 
+def location_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Address and contact versions of every branch over all loads."""
+    rows = S.cleanse_branches(read_feed(spark, source_dir, "branch_feed"), batch_day("_batch_id"))
+    return scd2_replay(rows, gold.LOCATION)
+
+
+def practitioner_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All versions of every practitioner over all loads."""
+    rows = S.cleanse_practitioners(read_feed(spark, source_dir, "practitioner_feed"), batch_day("_batch_id"))
+    return scd2_replay(rows, gold.PRACTITIONER)
+
+
 def versions_valid_at(versions: DataFrame, at) -> DataFrame:
     """The version of each key valid at instant ``at`` (NULL end counts as open)."""
     t = ts_literal(at)
@@ -223,12 +235,13 @@ FROM starts
 PATIENT_HISTORY_REPLAY_SQL = replay_sql(
     S.silver_patients_sql(_LOAD_DAY_SQL), gold.PATIENT,
     ["patient_id", *gold.PATIENT.attributes, "_batch_id", "_source_file"])
-BRANCH_HISTORY_REPLAY_SQL = replay_sql(
-    S.silver_branches_sql(_LOAD_DAY_SQL), gold.BRANCH,
+_BRANCH_COLUMNS = (
     ["branch_id", "branch_name", "branch_type", "address", "city", "state", "zip_code", "phone",
      "email", "manager_name", "opening_date", "total_beds", "emergency_services",
      "mental_health_unit", "operating_hours", "working_hours", "accreditation", "region",
      "latitude", "longitude", "status", "_batch_id", "_source_file"])
+BRANCH_HISTORY_REPLAY_SQL = replay_sql(S.silver_branches_sql(_LOAD_DAY_SQL), gold.BRANCH, _BRANCH_COLUMNS)
+LOCATION_HISTORY_REPLAY_SQL = replay_sql(S.silver_branches_sql(_LOAD_DAY_SQL), gold.LOCATION, _BRANCH_COLUMNS)
 
 PATIENT_SNAPSHOT_AS_OF_SQL = f"""
 SELECT patient_id, patient_sk, insurance_provider, city, hash_value FROM ({PATIENT_HISTORY_REPLAY_SQL}) v

@@ -357,7 +357,7 @@ WHERE reason IS NOT NULL
 
 SILVER_PRACTITIONERS_SQL = f"""
 SELECT doctor_id, coalesce(trim(full_name), 'Unknown') AS full_name, specialization, qualification,
-  license_number, years_of_experience, primary_branch_id,
+  license_number, years_of_experience, primary_branch_id, secondary_branch_id,
   CASE WHEN length(replace(phone, '-', '')) = 10 THEN phone END AS phone, email,
   CASE WHEN hire_date <= {_ASOF} THEN hire_date END AS hire_date,
   CASE WHEN lower(employment_status) IN ('active', 'a') THEN 'Active'

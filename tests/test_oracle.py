@@ -31,6 +31,7 @@ CASES = {
     "fact_treatments": (gold.fact_treatments, gold.FACT_TREATMENTS_SQL),
     "latest_patients": (gold.latest_patients, gold.LATEST_PATIENTS_SQL),
     "patient_history_replay": (history.patient_history_replay, history.PATIENT_HISTORY_REPLAY_SQL),
+    "location_history_replay": (history.location_history_replay, history.LOCATION_HISTORY_REPLAY_SQL),
     "branch_history_replay": (history.branch_history_replay, history.BRANCH_HISTORY_REPLAY_SQL),
     "insurer_switches": (history.insurer_switches, history.INSURER_SWITCHES_SQL),
     "therapy_type_lookup_extend": (history.therapy_type_lookup_extend, history.THERAPY_TYPE_LOOKUP_EXTEND_SQL),

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import gold, runs
+from carestar.plans import gold, history, runs
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +26,8 @@ def feeds(spark, tmp_path_factory):
         },
         2: {
             "patient_feed": [{"patient_id": "P1", "full_name": "Ann", "date_of_birth": dt.date(1980, 1, 1), "city": "B"}],
-            "practitioner_feed": [], "branch_feed": [],
+            "practitioner_feed": [{"doctor_id": "D1", "primary_branch_id": "BR1", "secondary_branch_id": "BR3", "years_of_experience": 7}],
+            "branch_feed": [],
             "appointment_feed": [{"appointment_id": "A1", "patient_id": "P1", "appointment_date": day, "appointment_type": "Changed"},
                                  {"appointment_id": "A2", "patient_id": "P1", "appointment_date": day, "appointment_type": "Intake"}],
             "assessment_feed": [{"assessment_id": "S0", "patient_id": "P1", "assessment_date": day}],
@@ -47,6 +48,11 @@ def feeds(spark, tmp_path_factory):
     return folders
 
 
+def test_practitioner_history_opens_a_version_for_a_new_secondary_branch(spark, feeds):
+    found = sorted((r.practitioner_sk, r.secondary_branch_id, r.effective_from, r.is_current) for r in history.practitioner_history_replay(spark, feeds[1]).collect())
+    assert found == [(1, "BR2", dt.datetime(2024, 1, 1), False), (2, "BR3", dt.datetime(2025, 3, 3), True)]
+
+
 def state(wh):
     return {name: sorted(map(str, wh.read("gold", name).collect())) for name in [*runs.SCD2, *gold.LOOKUPS, *runs.FACTS]}
 
