@@ -20,16 +20,16 @@ from pyspark.sql import functions as F
 LOAD_ORDER = ("_batch_id", "_source_file")
 
 
-def _ranked_struct(df: DataFrame, leading: list) -> tuple[F.Column, list[str]]:
-    """Struct ordering by ``leading``, then every column as text in column order.
+def _ranked_struct(df: DataFrame, leading: list, columns: list[str]) -> tuple[F.Column, list[str]]:
+    """Struct ordering by ``leading``, then by ``columns`` as text, in their order.
 
     String columns are compared as they are (binary order equals text order), so
     they are carried once; other columns are compared by their text and carried
     typed at the end. Returns the struct and the accessor of each column.
     """
-    fields, typed, access = list(leading), [], []
-    for i, (name, dtype) in enumerate(df.dtypes):
-        if dtype == "string":
+    fields, typed, access, types = list(leading), [], [], dict(df.dtypes)
+    for i, name in enumerate(columns):
+        if types[name] == "string":
             fields.append(F.col(name).alias(f"_c{i}"))
             access.append(f"_c{i}")
         else:
@@ -39,10 +39,10 @@ def _ranked_struct(df: DataFrame, leading: list) -> tuple[F.Column, list[str]]:
     return F.struct(*fields, *typed), access
 
 
-def _pick(df: DataFrame, keys: list[str], leading: list) -> DataFrame:
-    best, access = _ranked_struct(df, leading)
+def _pick(df: DataFrame, keys: list[str], leading: list, columns: list[str]) -> DataFrame:
+    best, access = _ranked_struct(df, leading, columns)
     out = df.groupBy(*keys).agg(F.max(best).alias("_best"))
-    return out.select(*[F.col(f"_best.{a}").alias(c) for a, c in zip(access, df.columns)])
+    return out.select(*[F.col(f"_best.{a}").alias(c) for a, c in zip(access, columns)])
 
 
 def latest_per_key(
@@ -50,13 +50,21 @@ def latest_per_key(
     keys: list[str],
     order: tuple[str, ...] | list[str] = LOAD_ORDER,
     drop_null_keys: bool = True,
+    columns: tuple[str, ...] | list[str] | None = None,
 ) -> DataFrame:
-    """One row per ``keys``: the greatest by ``order``, then by all columns as text."""
+    """One row per ``keys``: the greatest by ``order``, then by all columns as text.
+
+    With ``columns``, the row has only those. Rows that are equal up to the last of them, in
+    column order, differ in none of them, so the columns behind it are not read.
+    """
     if drop_null_keys:
         for k in keys:
             df = df.filter(F.col(k).isNotNull())
     leading = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order) if c in df.columns]
-    return _pick(df, keys, leading)
+    if columns is None:
+        return _pick(df, keys, leading, df.columns)
+    last = max(df.columns.index(c) for c in columns)
+    return _pick(df, keys, leading, df.columns[: last + 1]).select(*columns)
 
 
 def earliest_per_key(
@@ -72,4 +80,4 @@ def earliest_per_key(
     leading = [(-F.col(first)).alias("_first")] + [
         F.col(c).alias(f"_o{i}") for i, c in enumerate(then_greatest)
     ]
-    return _pick(df, keys, leading)
+    return _pick(df, keys, leading, df.columns)

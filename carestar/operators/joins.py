@@ -4,7 +4,8 @@ Both joins are left joins, so every fact row survives; a missing or unknown
 label gives a NULL foreign key. The dimension side is broadcast only after its
 row count is checked against a bound (``runtime.fits_broadcast``). A larger
 dimension in a point-in-time join is joined with a shuffle on the natural key,
-and fact keys holding more than 1% of the rows are salted over several tasks.
+and fact rows without a key or with one that holds more than 1% of the rows are
+salted over several tasks.
 """
 
 from __future__ import annotations
@@ -51,7 +52,7 @@ SALT_BUCKETS = 32
 
 
 def _salted_interval_join(fact: DataFrame, side: DataFrame, fact_key: str, in_interval) -> DataFrame:
-    """Shuffled left interval join that splits hot fact keys over several tasks.
+    """Shuffled left interval join that splits hot and NULL fact keys over several tasks.
 
     Hot keys are found with a partially aggregated count; there are at most
     1 / HOT_KEY_SHARE of them, so that list is safe to broadcast.
@@ -64,7 +65,8 @@ def _salted_interval_join(fact: DataFrame, side: DataFrame, fact_key: str, in_in
     )
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(SALT_BUCKETS))
     salted_fact = fact.join(hot, F.col(fact_key) == F.col("_hot_key"), "left").select(
-        *fact.columns, F.when(F.col("_hot_key").isNotNull(), spread).otherwise(F.lit(0)).alias("_salt")
+        *fact.columns,
+        F.when(F.col("_hot_key").isNotNull() | F.col(fact_key).isNull(), spread).otherwise(F.lit(0)).alias("_salt"),
     )
     copies = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
     salted_side = side.join(hot, F.col("_pit_key") == F.col("_hot_key"), "left").select(

@@ -82,6 +82,30 @@ def lookup_build(df: DataFrame, columns: list[str], sk_name: str) -> DataFrame:
     return dense_keys(members, columns, sk_name)
 
 
+def lookups_build(df: DataFrame, lookups: dict[str, tuple[list[str], str]]) -> dict[str, DataFrame]:
+    """Several lookups of one table, numbered as in :func:`lookup_build`, from a single scan.
+
+    ``lookups`` maps a name to its text columns and its key column. The members of all are
+    numbered together; what is brought to the driver is the first number of each lookup.
+    """
+    width = range(max(len(columns) for columns, _ in lookups.values()))
+    members = df.select(F.explode(F.array(*[
+        F.struct(F.lit(name).alias("_lookup"), *[
+            (F.col(columns[i]) if i < len(columns) else F.lit(None).cast("string")).alias(f"_m{i}") for i in width
+        ])
+        for name, (columns, _) in lookups.items()
+    ])).alias("_m")).select("_m.*").where("_m0 IS NOT NULL").distinct()
+    numbered = dense_keys(members, members.columns, "_n")
+    first = dict(numbered.groupBy("_lookup").agg(F.min("_n")).collect())
+    return {
+        name: numbered.where(F.col("_lookup") == name).select(
+            (F.col("_n") - F.lit(first.get(name, 1) - 1)).cast("bigint").alias(sk),
+            *[F.col(f"_m{i}").alias(c) for i, c in enumerate(columns)],
+        )
+        for name, (columns, sk) in lookups.items()
+    }
+
+
 def null_safe_anti(left: DataFrame, right: DataFrame, columns: list[str]) -> DataFrame:
     """Rows of ``left`` with no NULL-safe equal row in ``right`` on ``columns``."""
     r = right.select(*[F.col(c).alias(f"_r_{c}") for c in columns])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from carestar import config, schemas
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.joins import key_link, lookup_join, point_in_time_join
-from carestar.operators.keys import dense_keys, lookup_build, max_key
+from carestar.operators.keys import dense_keys, lookups_build, max_key
 from carestar.operators.scd2 import Scd2Spec, scd2_initial
 from carestar.plans import silver as S
 from carestar.plans import sqltext
@@ -103,6 +103,9 @@ LOOKUPS = {
     "dim_treatment_type": ("treatments", ["treatment_type"], "treatment_type_sk"),
 }
 
+# Event feed -> key of an event.
+EVENT_KEYS = {"appointments": "appointment_id", "assessments": "assessment_id", "treatments": "treatment_id"}
+
 FACT_APPOINTMENT_COLUMNS = [
     "appointment_id", "patient_fk", "practitioner_fk", "branch_fk", "appointment_date",
     "appointment_type_fk", "appointment_status", "check_in_time", "check_out_time",
@@ -141,6 +144,7 @@ def temporal_keys(fact: DataFrame, dims: "GoldBuild", at: str) -> DataFrame:
 
 def appointment_fact_rows(silver_rows: DataFrame, dims: "GoldBuild") -> DataFrame:
     """Fact rows for a set of silver appointments that are already one per id."""
+    dims.build_lookups(["dim_appointment_type", "dim_payment"])
     out = temporal_keys(silver_rows, dims, "appointment_date")
     out = lookup_join(out, dims.lookup("dim_appointment_type"), ["appointment_type"],
                       "appointment_type_sk", "appointment_type_fk")
@@ -210,13 +214,21 @@ class GoldBuild:
 
     # lookup dimensions
     def lookup(self, name: str) -> DataFrame:
-        if name not in self._lookups:
-            table, columns, sk = LOOKUPS[name]
-            dim = lookup_build(self.silver(table), columns, sk)
-            self._lookups[name] = dim.select(sk, *columns)
+        self.build_lookups([name])
         return self._lookups[name]
 
+    def build_lookups(self, names) -> None:
+        """Build those of ``names`` that are missing, with one scan of each silver table."""
+        missing = {name: LOOKUPS[name] for name in names if name not in self._lookups}
+        for table in {source: None for source, _, _ in missing.values()}:
+            wanted = {name: (columns, sk) for name, (source, columns, sk) in missing.items() if source == table}
+            self._lookups.update(lookups_build(self.silver(table), wanted))
+
     # facts
+    def latest(self, feed: str, *columns: str) -> DataFrame:
+        """``columns`` of the latest silver row per event of ``feed``."""
+        return latest_per_key(self.silver(feed), [EVENT_KEYS[feed]], columns=columns)
+
     @cached_property
     def latest_appointments(self) -> DataFrame:
         return latest_per_key(self.silver_appointments, ["appointment_id"])
@@ -238,6 +250,7 @@ class GoldBuild:
             # Only the ids are sorted and stored to number them.
             keys = dense_keys(rows.select(F.col("assessment_id").alias("_id")), ["_id"], "assessment_sk", offset=offset)
             out = rows.join(keys, rows["assessment_id"] == keys["_id"]).drop("_id")
+            self.build_lookups(["dim_diagnosis", "dim_assessment_type"])
             out = temporal_keys(out, self, "assessment_date")
             out = lookup_join(out, self.lookup("dim_diagnosis"), ["diagnosis_code", "severity_level"],
                               "diagnosis_code_sk", "diagnosis_code_fk", null_safe=["severity_level"])
@@ -246,12 +259,14 @@ class GoldBuild:
             return out.select(*FACT_ASSESSMENT_COLUMNS)
         out = temporal_keys(rows, self, "treatment_start_date")
         out = key_link(out, self.assessment_keys, "assessment_id", "assessment_sk", "assessment_fk")
-        for dim, label in [
-            ("dim_treatment_status", "treatment_status"),
-            ("dim_treatment_type", "treatment_type"),
-            ("dim_therapy_type", "therapy_type"),
-            ("dim_medication_name", "medication_name"),
-        ]:
+        labels = {
+            "dim_treatment_status": "treatment_status",
+            "dim_treatment_type": "treatment_type",
+            "dim_therapy_type": "therapy_type",
+            "dim_medication_name": "medication_name",
+        }
+        self.build_lookups(labels)
+        for dim, label in labels.items():
             out = lookup_join(out, self.lookup(dim), [label], f"{label}_sk", f"{label}_fk")
         return out.select(*FACT_TREATMENT_COLUMNS)
 

@@ -17,7 +17,7 @@ from carestar.operators.dedup import latest_per_key
 from carestar.operators.scd2 import ts_literal
 from carestar.sources import csv_lines, landing
 from carestar.runtime import materialize
-from carestar.sources.feeds import read_table
+from carestar.sources.feeds import read_feed, read_table
 
 LEDGER_COLUMNS = ["feed", "batch_id", "path", "loaded_time", "status", "row_count"]
 
@@ -51,6 +51,35 @@ def landing_manifest_refresh(spark: SparkSession, source_dir: str,
     return landing.refresh_manifest(files, manifest, as_of)
 
 
+# Before this day the loader entered 0 as the row count of every file.
+LEDGER_COUNTS_FROM = "2024-04-01 00:00:00"
+
+
+def raw_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every feed file in the raw tables against the ledger, and files appended twice.
+
+    A file counts as appended twice if each of its distinct rows occurs at least twice. Rows are
+    compared by a digest of all their columns, so only digests are shuffled.
+    """
+    copies = None
+    for table in schemas.FEED_KEYS:
+        rows = read_feed(spark, source_dir, table)
+        part = rows.select(F.col("_source_file").alias("path"), F.sha2(F.to_json(F.struct(*rows.columns)), 256).alias("_row"))
+        copies = part if copies is None else copies.unionByName(part)
+    files = copies.groupBy("path", "_row").agg(F.count(F.lit(1)).alias("_n")).groupBy("path").agg(
+        F.sum("_n").alias("_rows"), (F.min("_n") >= 2).alias("_twice"))
+    loaded = F.when(F.col("status") == "success", F.struct("loaded_time", "row_count"))
+    ledger = read_table(spark, source_dir, "load_ledger").groupBy("path").agg(F.max(loaded).alias("_last"))
+    uncounted = F.col("_last.loaded_time") < ts_literal(LEDGER_COUNTS_FROM)
+    zero = F.lit(0).cast("bigint")
+    return files.join(ledger, "path", "full").select(
+        "path",
+        F.coalesce("_rows", zero).alias("raw_rows"),
+        F.when(F.col("_last").isNull(), zero).when(~uncounted, F.col("_last.row_count")).alias("ledger_rows"),
+        F.coalesce("_twice", F.lit(False)).alias("appended_twice"),
+    ).select("path", "raw_rows", "ledger_rows", (F.col("raw_rows") == F.col("ledger_rows")).alias("agrees"), "appended_twice")
+
+
 # -- parsing landed files --------------------------------------------------
 
 
@@ -226,3 +255,22 @@ FROM (SELECT feed, regexp_extract(path, '([^/]+)$', 1) AS file_name, modified_at
       FROM ({_FEED_FILES_SQL}) f) x
 WHERE r = 1
 """
+
+
+def _copies_sql(table: str) -> str:
+    columns = ", ".join(schemas.raw_columns(table))
+    return f"SELECT _source_file AS path, count(*) AS n FROM {table} GROUP BY {columns}"
+
+
+RAW_LOAD_AUDIT_SQL = f"""
+WITH copies AS ({" UNION ALL ".join(_copies_sql(t) for t in schemas.FEED_KEYS)}),
+files AS (SELECT path, CAST(sum(n) AS BIGINT) AS raw_rows, min(n) >= 2 AS twice FROM copies GROUP BY 1),
+last AS (SELECT path, loaded_time, row_count FROM load_ledger WHERE status = 'success'
+         QUALIFY row_number() OVER (PARTITION BY path ORDER BY loaded_time DESC, row_count DESC) = 1),
+paths AS (SELECT path FROM load_ledger UNION SELECT path FROM files),
+c AS (SELECT p.path, coalesce(f.raw_rows, 0) AS raw_rows,
+        CASE WHEN l.path IS NULL THEN 0 WHEN l.loaded_time >= TIMESTAMP '2024-04-01 00:00:00' THEN l.row_count END AS ledger_rows,
+        coalesce(f.twice, FALSE) AS appended_twice
+      FROM paths p LEFT JOIN files f ON f.path = p.path LEFT JOIN last l ON l.path = p.path)
+SELECT path, raw_rows, ledger_rows, raw_rows = ledger_rows AS agrees, appended_twice FROM c
+"""

@@ -48,7 +48,7 @@ def patient_risk_segments(spark: SparkSession, source_dir: str,
     g = gold.GoldBuild(spark, source_dir, as_of)
     patients = g.dim_patient.filter("is_current").select("patient_id", "insurance_provider")
     status = F.col("appointment_status")
-    visits = g.latest_appointments.filter(
+    visits = g.latest("appointments", "patient_id", "appointment_status").filter(
         F.col("patient_id").isNotNull() & status.isin("Completed", "No-Show", "Cancelled")
     ).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("past_visits"),
@@ -56,11 +56,13 @@ def patient_risk_segments(spark: SparkSession, source_dir: str,
     )
     dated = F.col("assessment_date").isNotNull()
     order = F.when(dated, F.struct("assessment_date", "assessment_id"))
-    assess = g.latest_assessments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+    assess = g.latest(
+        "assessments", "assessment_id", "patient_id", "assessment_date", "depression_score", "suicidal_thoughts"
+    ).filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.max_by(F.when(dated, F.col("depression_score")), order).alias("latest_depression"),
         F.max_by(F.when(dated, F.col("suicidal_thoughts")), order).alias("latest_suicidal_thoughts"),
     )
-    treat = g.latest_treatments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+    treat = g.latest("treatments", "patient_id", "treatment_status").filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.count(F.when(F.col("treatment_status") == "Active", 1)).alias("active_treatments")
     )
     out = patients.join(visits, "patient_id", "left").join(assess, "patient_id", "left").join(
@@ -106,7 +108,9 @@ def no_show_features(rows: DataFrame) -> DataFrame:
         F.when(hour != "", hour).otherwise(F.lit("unknown")).alias("hour"),
         day.alias("_day"), label.alias("label"),
     )
-    earlier = Window.partitionBy("patient_id").orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
+    # Visits without a patient have no history; their own ids keep them out of one task.
+    alone = F.when(F.col("patient_id").isNull(), F.col("appointment_id"))
+    earlier = Window.partitionBy("patient_id", alone).orderBy("_day").rangeBetween(Window.unboundedPreceding, -1)
     prior_n = F.when(F.col("patient_id").isNotNull(), F.count(F.lit(1)).over(earlier)).otherwise(0)
     prior_ns = F.when(F.col("patient_id").isNotNull(), F.sum("label").over(earlier)).otherwise(0.0)
     with_history = base.select(
@@ -127,7 +131,10 @@ def no_show_risk_scores(spark: SparkSession, source_dir: str, as_of=config.DEFAU
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments.filter(
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "appointment_id", "patient_id", "appointment_date", "appointment_time", "appointment_type",
+        "appointment_status",
+    ).filter(
         F.col("appointment_date").isNotNull()
         & F.col("appointment_status").isin("Completed", "No-Show", "Cancelled")
     )

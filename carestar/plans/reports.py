@@ -15,7 +15,7 @@ from carestar import config, schemas
 from carestar.functions.cleanse import batch_day
 from carestar.operators.dedup import earliest_per_key
 from carestar.operators.joins import point_in_time_join
-from carestar.plans import gold
+from carestar.plans import bronze, gold
 from carestar.plans import silver as S
 from carestar.plans import sqltext
 from carestar.plans.history import PATIENT_HISTORY_REPLAY_SQL, patient_history_replay
@@ -37,7 +37,8 @@ def _status():
 
 def monthly_visits_by_branch(spark: SparkSession, source_dir: str,
                              as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "branch_id", "appointment_date", "appointment_status")
     return (
         rows.filter(F.col("appointment_date").isNotNull())
         .groupBy("branch_id", _month("appointment_date"))
@@ -53,7 +54,8 @@ def monthly_visits_by_branch(spark: SparkSession, source_dir: str,
 
 def practitioner_monthly_load(spark: SparkSession, source_dir: str,
                               as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "patient_id", "doctor_id", "appointment_date", "appointment_status", "consultation_duration_minutes")
     done = rows.filter(
         F.col("doctor_id").isNotNull() & F.col("appointment_date").isNotNull()
         & (_status() == "Completed")
@@ -66,7 +68,8 @@ def practitioner_monthly_load(spark: SparkSession, source_dir: str,
 
 
 def _completed_waits(spark, source_dir, as_of):
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "branch_id", "appointment_status", "wait_time_minutes")
     wait = F.col("wait_time_minutes")
     return rows.filter((_status() == "Completed") & wait.isNotNull() & (wait >= 0))
 
@@ -96,7 +99,8 @@ def approx_wait_time_quantiles(spark: SparkSession, source_dir: str,
 def approx_distinct_patients_by_branch_month(spark: SparkSession, source_dir: str,
                                              as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Distinct patients per branch and month from a HyperLogLog++ sketch."""
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "patient_id", "branch_id", "appointment_date")
     return (
         rows.filter(F.col("appointment_date").isNotNull() & F.col("patient_id").isNotNull())
         .groupBy("branch_id", _month("appointment_date"))
@@ -109,7 +113,8 @@ PAST_OUTCOMES = ["Completed", "No-Show", "Cancelled"]
 
 def no_show_rate_by_type_weekday(spark: SparkSession, source_dir: str,
                                  as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "appointment_date", "appointment_type", "appointment_status")
     past = rows.filter(F.col("appointment_date").isNotNull() & _status().isin(*PAST_OUTCOMES))
     return (
         past.groupBy("appointment_type", (F.weekday("appointment_date") + 1).alias("weekday"))
@@ -142,12 +147,14 @@ def assessment_score_change(spark: SparkSession, source_dir: str,
 
     Assessments are ordered by date, then by id; the change is last minus first.
     """
-    return _assessment_score_change(gold.GoldBuild(spark, source_dir, as_of).latest_assessments)
+    return _assessment_score_change(gold.GoldBuild(spark, source_dir, as_of).latest(
+        "assessments", "assessment_id", "patient_id", "assessment_date", "depression_score", "anxiety_score"))
 
 
 def treatment_cost_by_therapy(spark: SparkSession, source_dir: str,
                               as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_treatments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "treatments", "therapy_type", "cost_usd", "patient_payment", "effectiveness_rating")
     zero = F.lit(0).cast("decimal(22,2)")
     return rows.groupBy("therapy_type").agg(
         F.count(F.lit(1)).alias("plans"),
@@ -159,7 +166,8 @@ def treatment_cost_by_therapy(spark: SparkSession, source_dir: str,
 
 def diagnosis_severity_monthly(spark: SparkSession, source_dir: str,
                                as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_assessments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "assessments", "assessment_date", "depression_score", "diagnosis_code", "severity_level")
     return (
         rows.filter(F.col("assessment_date").isNotNull() & F.col("diagnosis_code").isNotNull())
         .groupBy(_month("assessment_date"), "diagnosis_code", "severity_level")
@@ -208,7 +216,9 @@ def follow_up_kept(rows: DataFrame, window_days: int = FOLLOW_UP_WINDOW) -> Data
 
 def follow_up_adherence(spark: SparkSession, source_dir: str,
                         as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    rows = gold.GoldBuild(spark, source_dir, as_of).latest_appointments
+    rows = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "appointment_id", "patient_id", "branch_id", "appointment_date", "appointment_status",
+        "follow_up_required", "next_appointment_date")
     return (
         follow_up_kept(rows)
         .groupBy("branch_id")
@@ -235,20 +245,20 @@ def top_practitioners_per_branch(spark: SparkSession, source_dir: str,
 def patient_360(spark: SparkSession, source_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     g = gold.GoldBuild(spark, source_dir, as_of)
     patients = g.dim_patient.filter("is_current").select("patient_id", "insurance_provider")
-    visits = g.latest_appointments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+    visits = g.latest("appointments", "patient_id", "appointment_date", "appointment_status").filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         _count_if(_status() == "Completed").alias("completed_visits"),
         F.max(F.when(_status() == "Completed", F.col("appointment_date"))).alias("last_visit"),
         _count_if(_status() == "No-Show").alias("no_shows"),
     )
     dated = F.col("assessment_date").isNotNull()
-    assess = g.latest_assessments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+    assess = g.latest("assessments", "assessment_id", "patient_id", "assessment_date", "depression_score").filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("assessments"),
         F.max_by(
             F.when(dated, F.col("depression_score")),
             F.when(dated, F.struct("assessment_date", "assessment_id")),
         ).alias("latest_depression"),
     )
-    treat = g.latest_treatments.filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
+    treat = g.latest("treatments", "patient_id", "treatment_status").filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         _count_if(F.col("treatment_status") == "Active").alias("active_treatments")
     )
     out = patients.join(visits, "patient_id", "left").join(assess, "patient_id", "left").join(
@@ -271,17 +281,11 @@ def revenue_by_insurer_at_visit(spark: SparkSession, source_dir: str,
     The insurer comes from the patient's replayed version history, matched by a
     point-in-time join on the visit date.
     """
-    visits = gold.GoldBuild(spark, source_dir, as_of).latest_appointments.filter(
-        (_status() == "Completed") & F.col("appointment_date").isNotNull()
-    ).select("patient_id", "appointment_date", "payment_amount")
-    versions = patient_history_replay(spark, source_dir).select(
-        "patient_id", "effective_from", "effective_to", "insurance_provider",
-        F.col("patient_sk"),
-    )
-    side = versions.withColumnRenamed("insurance_provider", "_insurer")
-    matched = point_in_time_join(visits, side, "patient_id", "appointment_date", "patient_sk", "_sk")
-    insurers = side.select(F.col("patient_sk").alias("_sk"), F.col("_insurer").alias("insurance_provider"))
-    matched = matched.join(broadcast_if_small(insurers), "_sk", "left")
+    visits = gold.GoldBuild(spark, source_dir, as_of).latest(
+        "appointments", "patient_id", "appointment_date", "appointment_status", "payment_amount"
+    ).filter((_status() == "Completed") & F.col("appointment_date").isNotNull())
+    matched = point_in_time_join(visits, patient_history_replay(spark, source_dir), "patient_id", "appointment_date",
+                                 "insurance_provider", "insurance_provider")
     zero = F.lit(0).cast("decimal(22,2)")
     return matched.groupBy("insurance_provider").agg(
         F.count(F.lit(1)).alias("visits"),
@@ -293,37 +297,30 @@ def revenue_by_insurer_at_visit(spark: SparkSession, source_dir: str,
 
 
 def _fk_causes(fact_name: str, rows: DataFrame, g: "gold.GoldBuild", at: str) -> DataFrame:
-    linked = gold.temporal_keys(rows.select("patient_id", "doctor_id", "branch_id", at), g, at)
-    parts = []
+    """A row for each missing dimension key of a fact, with its cause."""
+    linked, causes = gold.temporal_keys(rows, g, at), []
     for fk, key, dim in [
         ("patient_fk", "patient_id", g.dim_patient),
         ("practitioner_fk", "doctor_id", g.dim_practitioner),
         ("branch_fk", "branch_id", g.dim_branch),
     ]:
-        known = dim.select(F.col(dim.columns[1]).alias("_known")).distinct()
-        missing = linked.filter(F.col(fk).isNull()).select(F.col(key).alias("_nk"))
-        tagged = missing.join(broadcast_if_small(known), F.col("_nk") == F.col("_known"), "left")
-        parts.append(
-            tagged.select(
-                F.lit(fact_name).alias("fact"), F.lit(fk).alias("fk_column"),
-                F.when(F.col("_nk").isNull(), F.lit("null_id"))
-                .when(F.col("_known").isNull(), F.lit("unknown_id"))
-                .otherwise(F.lit("no_version")).alias("cause"),
-            )
+        known = dim.select(F.col(key).alias(f"_known_{key}")).distinct()
+        linked = linked.join(broadcast_if_small(known), F.col(key) == F.col(f"_known_{key}"), "left")
+        cause = (
+            F.when(F.col(key).isNull(), F.lit("null_id"))
+            .when(F.col(f"_known_{key}").isNull(), F.lit("unknown_id"))
+            .otherwise(F.lit("no_version"))
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        causes.append(F.when(F.col(fk).isNull(), F.struct(F.lit(fk).alias("fk_column"), cause.alias("cause"))))
+    missing = linked.select(F.explode(F.array_compact(F.array(*causes))).alias("_c"))
+    return missing.select(F.lit(fact_name).alias("fact"), "_c.fk_column", "_c.cause")
 
 
 def orphan_fact_keys(spark: SparkSession, source_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     g = gold.GoldBuild(spark, source_dir, as_of)
-    causes = (
-        _fk_causes("appointments", g.latest_appointments, g, "appointment_date")
-        .unionByName(_fk_causes("assessments", g.latest_assessments, g, "assessment_date"))
-        .unionByName(_fk_causes("treatments", g.latest_treatments, g, "treatment_start_date"))
-    )
+    dates = {"appointments": "appointment_date", "assessments": "assessment_date", "treatments": "treatment_start_date"}
+    parts = [_fk_causes(feed, g.latest(feed, "patient_id", "doctor_id", "branch_id", at), g, at) for feed, at in dates.items()]
+    causes = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return causes.groupBy("fact", "fk_column", "cause").agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -390,30 +387,25 @@ _CLEANSERS = {
 
 
 def layer_reconciliation(spark: SparkSession, source_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Per feed: raw rows = silver rows + quarantined rows + rejected rows."""
-    parts = []
-    for feed, table in FEED_NAMES.items():
-        raw = read_feed(spark, source_dir, table)
-        key = schemas.FEED_KEYS[table]
-        null_key = F.col(key).isNull()
-        quarantined = feed in ("patients", "practitioners")
-        if feed == "patients":
-            _, reason = S._birth_checks(as_of)
-            rejected = ~null_key & reason.isNotNull()
-        else:
-            rejected = F.lit(False)
-        silver_row = ~null_key & ~rejected if quarantined else F.lit(True)
-        parts.append(raw.agg(
-            F.lit(feed).alias("feed"),
-            F.count(F.lit(1)).alias("raw_rows"),
-            _count_if(silver_row).alias("silver_rows"),
-            (_count_if(null_key) if quarantined else F.lit(0).cast("bigint")).alias("quarantine_rows"),
-            _count_if(rejected).alias("rejected_rows"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn(
+    """Per feed: raw rows = silver rows + quarantined rows + rejected rows.
+
+    Each layer's own table is counted, so a row that a layer loses or repeats shows.
+    """
+    layers = [(feed, "raw_rows", read_feed(spark, source_dir, table)) for feed, table in FEED_NAMES.items()]
+    layers += [(feed, "silver_rows", _CLEANSERS[feed](rows, as_of)) for feed, _, rows in layers]
+    layers += [
+        ("patients", "quarantine_rows", bronze.quarantine_patients(spark, source_dir)),
+        ("practitioners", "quarantine_rows", bronze.quarantine_practitioners(spark, source_dir)),
+        ("patients", "rejected_rows", S.rejected_patients(spark, source_dir, as_of)),
+    ]
+    counts = None
+    for feed, layer, rows in layers:
+        part = rows.agg(F.lit(feed).alias("feed"), F.lit(layer).alias("layer"), F.count(F.lit(1)).alias("n"))
+        counts = part if counts is None else counts.unionByName(part)
+    names = ["raw_rows", "silver_rows", "quarantine_rows", "rejected_rows"]
+    return counts.groupBy("feed").agg(*[
+        F.coalesce(F.sum(F.when(F.col("layer") == name, F.col("n"))), F.lit(0)).cast("bigint").alias(name) for name in names
+    ]).withColumn(
         "balanced",
         F.col("raw_rows") == F.col("silver_rows") + F.col("quarantine_rows") + F.col("rejected_rows"),
     )

@@ -16,13 +16,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carestar import config
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import new_rows_only
 from carestar.operators.keys import lookup_new_members
 from carestar.operators.scd2 import scd2_apply
-from carestar.plans import bronze, gold
+from carestar.plans import bronze, gold, history
 from carestar.plans import silver as S
 from carestar.runtime import scratch_path
 
@@ -168,6 +169,7 @@ def _apply_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int
             state = getattr(g, name)
         counts.append((name, wh.replace(state, "gold", name)))
         g.__dict__[name] = wh.read("gold", name)
+    g.build_lookups([name for name in gold.LOOKUPS if not wh.exists("gold", name)])
     for name, (source, columns, sk) in gold.LOOKUPS.items():
         if wh.exists("gold", name):
             unseen = lookup_new_members(wh.read("gold", name), g.silver(source), columns, sk)
@@ -201,6 +203,49 @@ def medallion_run(spark: SparkSession, source_dir: str, warehouse_root: str | No
     return _counts(spark, counts)
 
 
+HISTORIES = {
+    "dim_patient": history.patient_history_replay,
+    "dim_practitioner": history.practitioner_history_replay,
+    "dim_branch": history.branch_history_replay,
+    "dim_location": history.location_history_replay,
+}
+EVENT_DATES = {
+    "appointments": "appointment_date",
+    "assessments": "assessment_date",
+    "treatments": "treatment_start_date",
+}
+
+
+def gold_history_rebuild(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+                         as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """Rebuild all gold tables from every raw load, with full dimension histories.
+
+    Unlike a first run, which knows only the newest version of each key, every fact points to
+    the versions that were valid on its own date. Replaces the four dimensions, nine lookups and
+    three facts of the warehouse, so a second rebuild gives the same tables. Returns for
+    each fact row its id, date and dimension keys.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    g = gold.GoldBuild(spark, source_dir, as_of)
+    for name, replay in HISTORIES.items():
+        wh.replace(replay(spark, source_dir), "gold", name)
+        g.__dict__[name] = wh.read("gold", name)
+    g.build_lookups(gold.LOOKUPS)
+    for name in gold.LOOKUPS:
+        wh.replace(g.lookup(name), "gold", name)
+        g._lookups[name] = wh.read("gold", name)
+    parts = []
+    for name, key in FACTS.items():
+        wh.replace(getattr(g, name), "gold", name)
+        g.__dict__[name] = wh.read("gold", name)
+        feed = name.removeprefix("fact_")
+        dates = g.latest(feed, key, EVENT_DATES[feed]).toDF("fact_id", "event_date")
+        links = g.__dict__[name].select(F.col(key).alias("fact_id"), "patient_fk", "practitioner_fk", "branch_fk")
+        parts.append(links.join(dates, "fact_id").select(
+            F.lit(feed).alias("fact"), "fact_id", "event_date", "patient_fk", "practitioner_fk", "branch_fk"))
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def gold_incremental_run(spark: SparkSession, source_dir: str, warehouse_root: str,
                          new_rows: dict[str, DataFrame], run_date,
                          first_run_as_of=config.DEFAULT_AS_OF) -> DataFrame:

@@ -5,7 +5,7 @@ import os
 import pytest
 
 import helpers
-from carestar.plans import bronze, gold, history, ingest, reports, silver
+from carestar.plans import bronze, gold, history, ingest, outcomes, reports, silver
 
 CASES = {
     "bronze_appointments": (bronze.bronze_appointments, bronze.BRONZE_APPOINTMENTS_SQL),
@@ -42,6 +42,18 @@ CASES = {
     "duplicate_key_report": (reports.duplicate_key_report, reports.DUPLICATE_KEY_REPORT_SQL),
     "late_arrivals_by_month": (reports.late_arrivals_by_month, reports.LATE_ARRIVALS_BY_MONTH_SQL),
     "layer_reconciliation": (reports.layer_reconciliation, reports.LAYER_RECONCILIATION_SQL),
+    "monthly_visits_by_branch": (reports.monthly_visits_by_branch, reports.MONTHLY_VISITS_BY_BRANCH_SQL),
+    "practitioner_monthly_load": (reports.practitioner_monthly_load, reports.PRACTITIONER_MONTHLY_LOAD_SQL),
+    "wait_time_by_branch": (reports.wait_time_by_branch, reports.WAIT_TIME_BY_BRANCH_SQL),
+    "no_show_rate_by_type_weekday": (reports.no_show_rate_by_type_weekday, reports.NO_SHOW_RATE_BY_TYPE_WEEKDAY_SQL),
+    "treatment_cost_by_therapy": (reports.treatment_cost_by_therapy, reports.TREATMENT_COST_BY_THERAPY_SQL),
+    "diagnosis_severity_monthly": (reports.diagnosis_severity_monthly, reports.DIAGNOSIS_SEVERITY_MONTHLY_SQL),
+    "top_practitioners_per_branch": (reports.top_practitioners_per_branch, reports.TOP_PRACTITIONERS_PER_BRANCH_SQL),
+    "fact_backfill_range": (gold.fact_backfill_range, gold.FACT_BACKFILL_RANGE_SQL),
+    "suicide_risk_follow_up_gaps": (outcomes.suicide_risk_follow_up_gaps, outcomes.SUICIDE_RISK_FOLLOW_UP_GAPS_SQL),
+    "treatment_outcomes_by_therapy": (outcomes.treatment_outcomes_by_therapy, outcomes.TREATMENT_OUTCOMES_BY_THERAPY_SQL),
+    "patient_retention_cohorts": (outcomes.patient_retention_cohorts, outcomes.PATIENT_RETENTION_COHORTS_SQL),
+    "raw_load_audit": (ingest.raw_load_audit, ingest.RAW_LOAD_AUDIT_SQL),
     "pending_feed_files": (ingest.pending_feed_files, ingest.PENDING_FEED_FILES_SQL),
     "feed_load_lag": (ingest.feed_load_lag, ingest.FEED_LOAD_LAG_SQL),
 }
