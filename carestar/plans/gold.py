@@ -21,12 +21,15 @@ from pyspark.sql import functions as F
 
 from carestar import config, schemas
 from carestar.operators.dedup import latest_per_key
+from carestar.operators.facts import daily_slice, new_rows_only
 from carestar.operators.joins import key_link, lookup_join, point_in_time_join
 from carestar.operators.keys import dense_keys, lookups_build, max_key
 from carestar.operators.scd2 import Scd2Spec, scd2_initial
 from carestar.plans import silver as S
 from carestar.plans import sqltext
+from carestar.runtime import scratch_path
 from carestar.sources.feeds import read_feed
+from carestar.sources.warehouse import Warehouse
 
 PATIENT = Scd2Spec(
     key="patient_id",
@@ -337,18 +340,24 @@ def latest_patients(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_backfill_range(spark: SparkSession, source_dir: str, start="2025-01-01",
-                        end="2025-02-01", as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Appointment fact rows of one date range, as a daily partition or backfill loads.
+                        end="2025-02-01", as_of=config.DEFAULT_AS_OF,
+                        warehouse_root: str | None = None) -> DataFrame:
+    """Load one date range into the stored appointment fact, as a daily partition or backfill does.
+
+    Appends the appointments that the fact does not hold yet and returns its rows of the range.
 
     The range filter runs on the deduplicated silver rows before any dimension
     join, so a bounded run only joins the rows it loads.
     """
     g = GoldBuild(spark, source_dir, as_of)
-    date = F.col("appointment_date")
-    rows = g.latest_appointments.filter(
-        (date >= F.lit(config.to_date(start))) & (date < F.lit(config.to_date(end)))
-    )
-    return appointment_fact_rows(rows, g).select(
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    rows = daily_slice(g.latest_appointments, "appointment_date", start, end)
+    if wh.exists("gold", "fact_appointments"):
+        rows = new_rows_only(rows, wh.read("gold", "fact_appointments"), "appointment_id")
+        wh.append(appointment_fact_rows(rows, g), "gold", "fact_appointments")
+    else:
+        wh.replace(appointment_fact_rows(rows, g), "gold", "fact_appointments")
+    return daily_slice(wh.read("gold", "fact_appointments"), "appointment_date", start, end).select(
         "appointment_id", "patient_fk", "practitioner_fk", "branch_fk", "appointment_date",
         "appointment_type_fk", "appointment_status", "payment_status_fk", "payment_amount",
     )

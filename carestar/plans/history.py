@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from carestar import config
 from carestar.functions.cleanse import batch_day
 from carestar.operators.dedup import latest_per_key
-from carestar.operators.facts import fact_append
-from carestar.operators.keys import lookup_build, lookup_extend
+from carestar.operators.facts import new_rows_only
+from carestar.operators.keys import lookup_build, lookup_new_members
 from carestar.operators.scd2 import scd2_apply, scd2_replay, ts_literal, with_hash
 from carestar.plans import gold
 from carestar.plans import silver as S
 from carestar.plans import sqltext
+from carestar.runtime import scratch_path
 from carestar.sources.feeds import read_feed
+from carestar.sources.warehouse import Warehouse
 
 
 def patient_versions(raw_patients: DataFrame, epoch=config.EPOCH) -> DataFrame:
@@ -162,20 +164,29 @@ def patient_change_set(spark: SparkSession, source_dir: str, cutoff_batch: int =
 
 
 def therapy_type_lookup_extend(spark: SparkSession, source_dir: str,
-                               first_run_before_batch: int = 20240401000) -> DataFrame:
-    """A lookup built from early loads, then extended by a later run over all rows."""
+                               first_run_before_batch: int = 20240401000,
+                               warehouse_root: str | None = None) -> DataFrame:
+    """A lookup built from early loads, then extended by a later run over all rows.
+
+    The second run only appends to the stored table.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     rows = S.cleanse_treatments(read_feed(spark, source_dir, "treatment_feed"))
     run1 = lookup_build(rows.filter(F.col("_batch_id") < first_run_before_batch),
                         ["therapy_type"], "therapy_type_sk")
-    return lookup_extend(run1.select("therapy_type_sk", "therapy_type"), rows,
-                         ["therapy_type"], "therapy_type_sk")
+    wh.replace(run1.select("therapy_type_sk", "therapy_type"), "gold", "dim_therapy_type")
+    unseen = lookup_new_members(wh.read("gold", "dim_therapy_type"), rows, ["therapy_type"], "therapy_type_sk")
+    wh.append(unseen, "gold", "dim_therapy_type")
+    return wh.read("gold", "dim_therapy_type")
 
 
 def fact_appointments_insert_only(spark: SparkSession, source_dir: str,
                                   run1_before_batch: int = 20260101000,
                                   run1_as_of="2026-01-01",
-                                  run2_as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Two fact runs: the second appends unseen appointment ids and revises none."""
+                                  run2_as_of=config.DEFAULT_AS_OF,
+                                  warehouse_root: str | None = None) -> DataFrame:
+    """Two runs into a stored fact: the second appends unseen appointment ids and revises none."""
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     raw = read_feed(spark, source_dir, "appointment_feed")
 
     def run(rows, as_of, tag):
@@ -186,22 +197,32 @@ def fact_appointments_insert_only(spark: SparkSession, source_dir: str,
         )
 
     first = run(raw.filter(F.col("_batch_id") < run1_before_batch), run1_as_of, 1)
+    wh.replace(first, "gold", "fact_appointments")
     second = run(raw, run2_as_of, 2)
-    return fact_append(first, second, "appointment_id")
+    wh.append(new_rows_only(second, wh.read("gold", "fact_appointments"), "appointment_id"), "gold", "fact_appointments")
+    return wh.read("gold", "fact_appointments")
 
 
 def apply_landed_patients(spark: SparkSession, source_dir: str, landed: DataFrame,
-                          run_date="2026-07-03", first_run_as_of=config.DEFAULT_AS_OF) -> DataFrame:
-    """Apply landed patient records as one later load to the first-run patient dimension.
+                          run_date="2026-07-03", first_run_as_of=config.DEFAULT_AS_OF,
+                          warehouse_root: str | None = None) -> DataFrame:
+    """Apply landed patient records as one later load to the stored patient dimension.
+
+    A warehouse without that dimension gets its first run from the raw table. Applying the
+    same records again changes nothing.
 
     ``landed`` holds parsed patient records with ``_source_file`` and ``line_no``;
     silver rules run at ``run_date``, then one record per key is kept (greatest
     file, then greatest line) and applied at ``run_date`` 00:00:00.
     """
-    dim = gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    if not wh.exists("gold", "dim_patient"):
+        wh.replace(gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient, "gold", "dim_patient")
     rows = S.cleanse_patients(landed, run_date)
     latest = latest_per_key(rows, ["patient_id"], order=("_source_file", "line_no"))
-    return scd2_apply(dim, latest, gold.PATIENT, config.to_date(run_date))
+    state = scd2_apply(wh.read("gold", "dim_patient"), latest, gold.PATIENT, config.to_date(run_date))
+    wh.replace(state, "gold", "dim_patient")
+    return wh.read("gold", "dim_patient")
 
 
 # -- reference SQL ------------------------------------------------------------

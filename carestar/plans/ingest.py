@@ -16,8 +16,9 @@ from carestar import schemas
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.scd2 import ts_literal
 from carestar.sources import csv_lines, landing
-from carestar.runtime import materialize
+from carestar.runtime import materialize, scratch_path
 from carestar.sources.feeds import read_feed, read_table
+from carestar.sources.warehouse import Warehouse
 
 LEDGER_COLUMNS = ["feed", "batch_id", "path", "loaded_time", "status", "row_count"]
 
@@ -45,10 +46,14 @@ def feed_load_lag(spark: SparkSession, source_dir: str, as_of="2026-07-03 06:00:
 
 def landing_manifest_refresh(spark: SparkSession, source_dir: str,
                              as_of="2026-07-03 06:00:00",
-                             previous: DataFrame | None = None) -> DataFrame:
+                             warehouse_root: str | None = None) -> DataFrame:
+    """Bring the stored manifest up to date with the listing; a rerun changes nothing."""
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     files = landing.feed_files(read_table(spark, source_dir, "landed_files"))
-    manifest = previous if previous is not None else landing.empty_manifest(spark)
-    return landing.refresh_manifest(files, manifest, as_of)
+    stored = wh.exists("landing", "manifest")
+    manifest = wh.read("landing", "manifest") if stored else landing.empty_manifest(spark)
+    wh.replace(landing.refresh_manifest(files, manifest, as_of), "landing", "manifest")
+    return wh.read("landing", "manifest")
 
 
 # Before this day the loader entered 0 as the row count of every file.
@@ -97,16 +102,12 @@ def load_csv_feed(spark: SparkSession, landing_root: str, feed: str) -> DataFram
 
 def bad_files(spark: SparkSession, landing_root: str) -> DataFrame:
     """Feed files with malformed lines: path, bad_lines, first_bad_line."""
-    verdicts = csv_lines.file_verdicts(csv_lines.read_lines(spark, landing_root))
+    verdicts = csv_lines.file_verdicts(materialize(csv_lines.read_lines(spark, landing_root)))
     return verdicts.filter(F.col("bad_lines") > 0).select("path", "bad_lines", "first_bad_line")
 
 
-def malformed_lines(spark: SparkSession, landing_root: str,
-                    ledger: DataFrame | None = None) -> DataFrame:
-    """Malformed data lines (of pending files when a ledger is given) with the reason."""
-    lines = csv_lines.read_lines(spark, landing_root)
-    if ledger is not None:
-        lines = lines.join(landing.loaded_paths(ledger), "path", "left_anti")
+def malformed_lines(lines: DataFrame) -> DataFrame:
+    """The malformed data lines of ``lines`` (path, line_no, line) with the reason."""
     verdicts = csv_lines.line_verdicts(lines).filter(F.col("_reason").isNotNull())
     return verdicts.select(
         "path", "line_no",
@@ -128,12 +129,31 @@ def _feed_lines(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
         raise
 
 
+def _write_raw(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Write a batch's partition of a raw table, in place of an earlier try of the same batch."""
+    (
+        rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("_batch_id")
+        .parquet(path)
+    )
+
+
+def append_csv_feed(spark: SparkSession, landing_root: str, feed: str, raw_root: str, batch_id: int) -> DataFrame:
+    """Load the well-formed lines of a feed's files as one batch of its raw table and return its rows."""
+    path, rows = f"{raw_root}/{schemas.FEED_TABLES[feed]}", load_csv_feed(spark, landing_root, feed)
+    _write_raw(rows, path, batch_id)
+    return spark.read.schema(rows.schema).parquet(f"{path}/_batch_id={batch_id}")
+
+
 def load_batch(spark: SparkSession, landing_root: str, ledger: DataFrame, raw_root: str,
                batch_id: int, as_of, policy: str = "file") -> DataFrame:
     """Load every pending feed file into its raw table and return the new ledger rows.
 
     ``policy="file"`` rejects a file whole when any data line is malformed;
-    ``policy="row"`` loads the good lines of every file and counts only those.
+    ``policy="row"`` loads the good lines of every file, counts only those and sets the others
+    aside in ``raw_root/malformed_lines``.
     Raw tables live under ``raw_root/<table>`` partitioned by ``_batch_id``.
     """
     # Lines are read and numbered once and staged; every later step reads the stage.
@@ -149,13 +169,9 @@ def load_batch(spark: SparkSession, landing_root: str, ledger: DataFrame, raw_ro
     for feed, table in schemas.FEED_TABLES.items():
         rows = good_rows(staged, feed).join(accepted, F.col("_source_file") == F.col("path"), "left_semi")
         names = schemas.names(schemas.TABLE_COLUMNS[table])
-        out = rows.select(*names, F.lit(batch_id).cast("bigint").alias("_batch_id"), "_source_file")
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_batch_id")
-            .parquet(f"{raw_root}/{table}")
-        )
+        _write_raw(rows.select(*names, "_source_file"), f"{raw_root}/{table}", batch_id)
+    if policy == "row":
+        _write_raw(malformed_lines(staged), f"{raw_root}/malformed_lines", batch_id)
     ok = F.col("bad_lines") == 0 if policy == "file" else F.lit(True)
     loaded = F.col("data_lines") - (F.lit(0) if policy == "file" else F.col("bad_lines"))
     return verdicts.select(

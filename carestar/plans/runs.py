@@ -26,6 +26,7 @@ from carestar.operators.scd2 import scd2_apply
 from carestar.plans import bronze, gold, history
 from carestar.plans import silver as S
 from carestar.runtime import scratch_path
+from carestar.sources.warehouse import Warehouse
 
 BRONZE = {
     "bronze_appointments": bronze.bronze_appointments,
@@ -66,58 +67,6 @@ FACTS = {
 }
 
 
-class Warehouse:
-    """Tables of one warehouse root.
-
-    A table is a folder of numbered parts. ``replace`` writes a part that stands for the whole
-    table, ``append`` one that adds rows. A part counts once its write is complete, so a
-    broken run leaves every table as it was, and no run deletes or rewrites what is there.
-    Parts from before the last whole one are no longer read and can be removed at any time.
-    """
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def path(self, namespace: str, name: str) -> str:
-        return f"{self.root}/{namespace}/{name}"
-
-    def _parts(self, namespace: str, name: str) -> list[tuple[str, bool]]:
-        """Names of the table's parts in order, and whether each is complete."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.path(namespace, name))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        found = (status.getPath() for status in fs.listStatus(folder))
-        return sorted((p.getName(), fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS"))) for p in found)
-
-    def _current(self, namespace: str, name: str) -> list[str]:
-        parts = [p for p, complete in self._parts(namespace, name) if complete]
-        whole = max((k for k, p in enumerate(parts) if p.endswith("-whole")), default=len(parts))
-        return [f"{self.path(namespace, name)}/{p}" for p in parts[whole:]]
-
-    def _write(self, df: DataFrame, namespace: str, name: str, kind: str) -> int:
-        parts = self._parts(namespace, name)
-        number = int(parts[-1][0].split("-")[0]) + 1 if parts else 1
-        df.write.parquet(f"{self.path(namespace, name)}/{number:08d}-{kind}")
-        return self.read(namespace, name).count()
-
-    def exists(self, namespace: str, name: str) -> bool:
-        return bool(self._current(namespace, name))
-
-    def read(self, namespace: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(*self._current(namespace, name))
-
-    def replace(self, df: DataFrame, namespace: str, name: str) -> int:
-        """Put ``df`` in place of a table, which it may read; return the row count."""
-        return self._write(df, namespace, name, "whole")
-
-    def append(self, df: DataFrame, namespace: str, name: str) -> int:
-        """Add the rows of ``df`` to an existing table; return its new row count."""
-        return self._write(df, namespace, name, "added")
-
-
 def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
