@@ -4,6 +4,9 @@ A line's leaf in the tree is given by its number of words and its leading words.
 digits are variable fields. So that other fields may vary too, a long line also belongs to two
 wider templates of its leaf, which leave one half of the remaining words open. Lines whose
 template recurs across documents are dropped.
+
+Copied documents repeat their lines too, but what stands around a run of recurring lines is
+the same in all copies. So a template must recur in runs with different surroundings.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ from carestar import runtime
 LEADING_WORDS = 3
 # A template with an open half keeps this many words at least.
 FIXED_WORDS = 6
+# A document with this share of recurring text is a copy with changes rather than one with boilerplate.
+COPIED = 0.8
 DROPS = "lines_to_drop"
 _DIGIT = re.compile(rb"[0-9]")
 
@@ -44,7 +49,11 @@ def templates(line: bytes) -> list[int]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, line, surroundings, templates) of all lines with words."""
+    """All lines with a template: (doc_id, text_key, line, place, before, after, share, templates).
+
+    ``place`` counts the lines that are not blank, ``before`` and ``after`` are hashes of the nearest
+    such lines, ``share`` is the line's part of the text.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,20 +61,22 @@ def _lines(docs: DataFrame) -> DataFrame:
             texts = pc.fill_null(batch["text"].cast(pa.large_binary()), b"")
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
                 text = text.as_py()
-                parts, of = text.split(b"\n"), _text_key(text)
-                hashes = [0, *(xxhash.xxh64_intdigest(p) for p in parts), 1]
-                for k, part in enumerate(parts):
+                of, parts = _text_key(text), [(k, p) for k, p in enumerate(text.split(b"\n")) if p and not p.isspace()]
+                hashes = [0, *(xxhash.xxh32_intdigest(p) - (1 << 31) for _, p in parts), 1]
+                size = sum(len(p) for _, p in parts)
+                for place, (k, part) in enumerate(parts):
                     if keys := templates(part):
-                        rows.append((doc_id, of, k, (hashes[k] * 3 + hashes[k + 2]) % (1 << 63), keys))
+                        rows.append((doc_id, of, k, place, hashes[place], hashes[place + 2], len(part) / size, keys))
                 if len(rows) > 50_000:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "text_key", "line", "surroundings", "templates"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.list_(pa.int64())]
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key long, line int, surroundings long, templates array<long>")
+    names = ["doc_id", "text_key", "line", "place", "before", "after", "share", "templates"]
+    types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.float32(), pa.list_(pa.int64())]
+    schema = "doc_id long, text_key long, line int, place int, before int, after int, share float, templates array<long>"
+    return docs.select("doc_id", "text").mapInArrow(run, schema)
 
 
 def _text_key(text: bytes) -> int:
@@ -74,17 +85,50 @@ def _text_key(text: bytes) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
-def recurring_templates(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Keys of the templates that recur in at least ``min_documents`` different surroundings.
+def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
+    """Lines whose template stands in ``min_documents`` different texts: (doc_id, text_key, line, template, origin).
+
+    Texts in which a template has the same ``origin`` count as copies of each other.
+    """
+    texts = lines.select(F.explode("templates").alias("template"), "text_key").distinct()
+    often = texts.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
+    hits = lines.select("doc_id", "text_key", F.struct("place", "line", "before", "after", "share").alias("at"), F.explode("templates").alias("template"))
+    found = hits.join(often, "template").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("at", "template")).alias("hits"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows: list[tuple] = []
+            for doc_id, of, hits in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "hits"))):
+                origin = origins([(*h["at"].values(), h["template"]) for h in hits])
+                rows += [(doc_id, of, h["at"]["line"], h["template"], origin[h["template"]]) for h in hits]
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
+
+    names = ["doc_id", "text_key", "line", "template", "origin"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
+    return found.mapInArrow(run, "doc_id long, text_key long, line int, template long, origin long")
+
+
+def origins(hits: list[tuple]) -> dict[int, int]:
+    """For each template of a document's recurring lines, a number that copies of the document share.
 
-    The lines before and after make the surroundings. Copies of one document repeat a line in
-    the same surroundings, so they make no template: at least half of the lines of a template must
-    differ in theirs.
+    ``hits`` has (place, line, before, after, share, template). The number comes from the lines around the
+    run of recurring lines that the template stands in. Where nearly all of the text recurs, the other lines are
+    changes to a copy; then it is the least template.
     """
-    keys = lines.select(F.explode("templates").alias("template"), "surroundings")
-    places = keys.groupBy("template", "surroundings").agg(F.count("*").alias("n"))
-    counts = places.groupBy("template").agg(F.count("*").alias("places"), F.sum("n").alias("lines"))
-    return counts.where((F.col("places") >= min_documents) & (F.col("places") * 2 >= F.col("lines"))).select("template")
+    places = {h[0]: h for h in hits}
+    if sum(h[4] for h in places.values()) >= COPIED:
+        return dict.fromkeys((h[5] for h in hits), min(h[5] for h in hits))
+    around, run = {}, []
+    for place in sorted(places):
+        run.append(place)
+        if place + 1 not in places:
+            around |= dict.fromkeys(run, (places[run[0]][2] << 32) + places[place][3])
+            run = []
+    out: dict[int, int] = {}
+    for h in hits:
+        out[h[5]] = min(out.get(h[5], around[h[0]]), around[h[0]])
+    return out
 
 
 def drop_boilerplate(docs: DataFrame, min_documents: int = 10) -> DataFrame:
@@ -92,12 +136,13 @@ def drop_boilerplate(docs: DataFrame, min_documents: int = 10) -> DataFrame:
 
     The other lines, blank ones included, keep their order and text. Adds ``n_lines`` and
     ``n_dropped``, which replace input columns of these names. A null text stays null and has
-    no lines; an empty one has one. Repeated rows are treated alike.
+    no lines; an empty one has one. Repeated rows are treated alike. Copies of a document count once, and
+    lose a line only if ``min_documents`` documents have it that are not copies of each other.
     """
-    lines = runtime.materialize(_lines(docs))
-    found = recurring_templates(lines, min_documents)
-    hits = lines.select("doc_id", "text_key", "line", F.explode("templates").alias("template")).join(found, "template")
-    drops = hits.groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("line").alias("drops"))
+    hits = runtime.materialize(_recurring(runtime.materialize(_lines(docs)), min_documents))
+    counts = hits.select("template", "origin").distinct().groupBy("template").agg(F.count("*").alias("n"))
+    found = counts.where(F.col("n") >= min_documents).select("template")
+    drops = hits.join(found, "template").groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("line").alias("drops"))
     kept = docs.select(*[docs[c] for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")])
     # A repeated doc_id may stand for different texts.
     joined = kept.join(drops, kept["doc_id"].eqNullSafe(drops["of_doc"]) & (F.xxhash64(kept["text"]) == drops["of_text"]), "left")

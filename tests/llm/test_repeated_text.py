@@ -76,6 +76,21 @@ def test_recurring_lines_go_and_copied_documents_stay(docs, prose):
     assert all(found[k].text == copy for k in range(21, 51))
 
 
+def test_notices_of_several_lines_go_from_copies_too(docs, prose):
+    notice = [prose(5, 1), "", prose(7, 2), prose(1, 3)]
+    texts = ["\n".join([prose(20, 100 + k), "", *notice]) for k in range(20)]
+    copies = ["\n".join([prose(30, 500), prose(30, 501), *notice])] * 60
+    found = {r.doc_id: r.text for r in lines.drop_boilerplate(docs([*texts, *copies])).collect()}
+    assert all(found[k] == prose(20, 99 + k) + "\n\n" for k in range(1, 21))
+    assert all(found[k] == "\n".join([prose(30, 500), prose(30, 501), ""]) for k in range(21, 81))
+
+
+def test_copies_with_a_changed_line_keep_the_others(docs, prose):
+    page = [prose(8, k) for k in range(12)]
+    texts = ["\n".join(prose(8, 100 + k) if k % 12 == j else line for j, line in enumerate(page)) for k in range(60)]
+    assert lines.drop_boilerplate(docs(texts)).where("n_dropped > 0").count() == 0
+
+
 def test_line_dedup_of_odd_rows(odd, docs):
     found = lines.drop_boilerplate(odd, min_documents=2)
     assert found.count() == 9 and found.columns == [*odd.columns, "n_lines", "n_dropped"]
