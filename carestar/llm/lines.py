@@ -30,22 +30,28 @@ FIXED_WORDS = 6
 COPIED = 0.8
 DROPS = "lines_to_drop"
 _DIGIT = re.compile(rb"[0-9]")
+_LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 
 
 def templates(line: bytes) -> list[int]:
-    """Keys of the templates that a line belongs to, the narrowest first; none for a blank line."""
+    """Keys of the templates that a line belongs to, the narrowest first.
+
+    Blank lines have none. Numbers alone tell nothing, so a template with variable fields also has a word.
+    """
     parts = line.split()
     if not parts:
         return []
-    if _DIGIT.search(line):
-        parts = [b"\x00" if _DIGIT.search(p) else p for p in parts]
-    n, key = len(parts), xxhash.xxh64_intdigest
-    keys = [key(b" ".join(parts), n)]
+    n = len(parts)
     half = (n + LEADING_WORDS) // 2
+    forms = [b" ".join]
     if half >= FIXED_WORDS:
-        keys.append(key(b" ".join(parts[:half]) + b" \x01", n))
-        keys.append(key(b" ".join(parts[:LEADING_WORDS]) + b" \x01 " + b" ".join(parts[half:]), n))
-    return [k - (1 << 63) for k in keys]
+        forms += [lambda p: b" ".join(p[:half]) + b" \x01", lambda p: b" ".join(p[:LEADING_WORDS]) + b" \x01 " + b" ".join(p[half:])]
+    if _DIGIT.search(line):
+        parts = [b"\x00" if _DIGIT.search(p) else p for p in parts]
+        texts = [t for f in forms if _LETTER.search(t := f(parts)) or b"\x00" not in t]
+    else:
+        texts = [f(parts) for f in forms]
+    return [xxhash.xxh64_intdigest(t, n) - (1 << 63) for t in texts]
 
 
 def _lines(docs: DataFrame) -> DataFrame:

@@ -91,6 +91,14 @@ def test_copies_with_a_changed_line_keep_the_others(docs, prose):
     assert lines.drop_boilerplate(docs(texts)).where("n_dropped > 0").count() == 0
 
 
+def test_lines_that_recur_in_one_document_stay(docs, prose):
+    refrain = "\n".join(f"{prose(8, k)}\n{prose(6, 999)}" for k in range(30))
+    table = "\n".join(f"{k} {k * 7} | {k * 3}.5" for k in range(30))
+    tables = [f"{prose(9, 200 + k)}\n{k} 17 | 4.5\n{prose(9, 300 + k)}" for k in range(20)]
+    found = lines.drop_boilerplate(docs([refrain, table, *tables]))
+    assert found.where("n_dropped > 0").count() == 0
+
+
 def test_line_dedup_of_odd_rows(odd, docs):
     found = lines.drop_boilerplate(odd, min_documents=2)
     assert found.count() == 9 and found.columns == [*odd.columns, "n_lines", "n_dropped"]
