@@ -1,7 +1,8 @@
 """Corpus pipeline: from raw documents to a training order.
 
 Each stage takes (spark, docs, folder of the tables) and returns documents; ``run`` writes
-every stage's result as Parquet and hands it to the next.
+every stage's result as Parquet and hands it to the next. The first stage numbers the rows, as
+a doc_id may be missing or repeated; the last one leaves the numbers out.
 """
 
 from __future__ import annotations
@@ -12,11 +13,27 @@ from pyspark.sql import functions as F
 from carestar import runtime
 from carestar.llm import decontaminate, lines, mixture, quality, simhash
 
+ROW = "row_key"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number for each row, which holds once the result is stored."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _stored_with_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` itself if its rows are numbered already."""
+    if ROW in docs.columns:
+        return docs
+    path = runtime.scratch_path(spark, "corpus-rows")
+    _numbered(docs).write.parquet(path)
+    return spark.read.parquet(path)
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the quality classifier scores below 0.7."""
     scored = quality.score(docs, quality.fit_quality(spark, sf_dir), "quality_score")
-    return scored.where("quality_score >= 0.7").drop("quality_score")
+    return _numbered(scored.where("quality_score >= 0.7").drop("quality_score"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +43,12 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_bits=3)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Keeps one row of each group of near-duplicates: the one with the smallest doc_id, rows without one last."""
+    docs = _stored_with_numbers(spark, docs)
+    found = simhash.near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"), shingle_words=3, max_bits=3)
+    groups = docs.select("doc_id", ROW).join(found.select(F.col("doc_id").alias(ROW), "component_id"), ROW)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)).alias("first")
+    return docs.join(groups.groupBy("component_id").agg(first).select(f"first.{ROW}"), ROW, "left_semi")
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +58,9 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def order_for_training(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row for each pass over a document, mixed by source weights and sorted by position."""
-    return mixture.training_order(docs, mixture.plan_mix(docs, mixture.cycling_weights, max_passes=3))
+    docs = _stored_with_numbers(spark, docs)
+    plan = mixture.plan_mix(docs, mixture.cycling_weights, max_passes=3, key=ROW)
+    return mixture.training_order(docs, plan, key=ROW).drop(ROW)
 
 
 STAGES = [

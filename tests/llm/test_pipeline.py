@@ -15,3 +15,13 @@ def test_each_stage_takes_effect(spark, docs, prose, tmp_path):
     assert found.columns == [*corpus.columns, "pass", "position"]
     left = {r.doc_id for r in found.collect()}
     assert left <= {k + 1 for k in range(200) if k % 4} and len(left) > 60
+
+
+def test_rows_without_an_id_stay_and_repeated_rows_go(spark, docs, prose):
+    texts = [prose(60, k) for k in range(8)]
+    named = docs(texts, sources=("a",))
+    corpus = named.withColumn("doc_id", F.when(F.col("doc_id") > 3, F.col("doc_id"))).union(named.where("doc_id > 6"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus, "")
+    assert sorted(r.text for r in kept.collect()) == sorted(texts)
+    mixed = corpus_pipeline.order_for_training(spark, kept, "")
+    assert sorted(r.text for r in mixed.collect()) == sorted(texts) and mixed.columns == [*corpus.columns, "pass", "position"]
