@@ -1,4 +1,4 @@
-"""Long passages that documents share, found with a sparse suffix array.
+"""Long passages with several copies, found with a sparse suffix array.
 
 Only suffixes at minimisers are kept: positions that the words around them select, so equal
 passages keep equal positions. Sorting the suffixes puts those with the longest common beginning side
@@ -6,6 +6,8 @@ by side. Neighbours are compared and their match is extended to the right and to
 
 The sort is split by range over all suffixes, with doc_id and position as last keys, so that a
 passage that very many documents share is spread over tasks.
+
+Copies within one document, and which copy of a passage comes first, are found by the hashes of its windows.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from carestar import runtime
-from carestar.llm import blocks, words
+from carestar.llm import blocks, repeats, words
 
 RUN = 16
 _SUFFIX = "doc_id long, at int, right binary, left binary"
@@ -105,10 +107,13 @@ def compare_suffixes(doc: np.ndarray, at: np.ndarray, right: np.ndarray, left: n
 
 
 def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Passages of ``docs`` (doc_id, text) that also stand in another document: (doc_id, start, stop).
+    """Passages of ``docs`` (doc_id, text) that also stand elsewhere: (doc_id, start, stop, stays, cut).
+
+    Elsewhere is in another document, or in the same one without overlap. The first copy by doc_id and place
+    stays. ``cut`` lists the parts (start, stop) of a passage that have an earlier copy; ``stays`` is true if there are none.
 
     ``start`` and ``stop`` count words, split at spaces, tabs and line ends; a passage has ``min_words``
-    words or more and is returned for each document that holds it. Touching passages are
+    words or more and is returned for each place that holds it. Touching passages are
     merged. Null, empty and short texts have none. Repeated rows with one doc_id count as one document, rows without one are left out.
     """
     dealt, count = blocks.with_blocks(docs.where("doc_id IS NOT NULL").select("doc_id", "text"))
@@ -141,17 +146,21 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     matches = runtime.materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema))
     edges = matches.where("right IS NOT NULL").select("doc_id", F.col("start").alias("at"), "right", "left")
     across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
-    return _merged(matches.union(across).where("stop IS NOT NULL").select("doc_id", "start", "stop").distinct())
+    shared = matches.union(across).where("stop IS NOT NULL").select("doc_id", "start", "stop", F.lit(False).alias("later"))
+    copies = repeats.repeated_spans(docs.where("doc_id IS NOT NULL"), min_words, RUN)
+    return _merged(shared.union(copies).distinct())
 
 
 def _merged(spans: DataFrame) -> DataFrame:
-    """Spans of each document, those that touch as one."""
+    """Spans of each document, those that touch as one, with the ``later`` ones among them as ``cut``."""
     before = Window.partitionBy("doc_id").orderBy("start", "stop")
     new = F.coalesce(F.col("start") > F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
     numbered = spans.withColumn("new", new.cast("int")).withColumn("part", F.sum("new").over(before.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("doc_id", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop")).drop("part")
+    cut = F.sort_array(F.collect_list(F.when(F.col("later"), F.struct("start", "stop")))).alias("cut")
+    merged = numbered.groupBy("doc_id", "part").agg(F.min("start").alias("start"), F.max("stop").alias("stop"), cut)
+    return merged.select("doc_id", "start", "stop", (F.size("cut") == 0).alias("stays"), "cut")
 
 
 def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Passages of 50 words or more that stand in more than one document."""
+    """Passages of 50 words or more that stand in more than one place, and which copies stay."""
     return shared_passages(spark.read.parquet(f"{source_dir}/documents.parquet"), min_words=50)

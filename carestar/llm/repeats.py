@@ -8,7 +8,7 @@ earlier place covers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import compress
 
 import numpy as np
@@ -81,6 +81,24 @@ def remove_repeats(docs: DataFrame, window: int = 20, run: int = 8) -> DataFrame
     doc_id come last and count as one document. ``run`` is the
     length of the minimisers and changes only the speed.
     """
+    return _judged(docs, window, run, 1, _cut, "doc_id long, n_words long, n_removed long, kept string")
+
+
+def repeated_spans(docs: DataFrame, window: int, run: int = 16) -> DataFrame:
+    """Passages of ``docs`` (doc_id, text) that have another copy: (doc_id, start, stop, later).
+
+    ``later``: whether a copy starts earlier, in a document with a smaller doc_id or in the same one. Of other
+    passages, only those are returned that come again in their own document. Copies in
+    one document don't overlap. ``start`` and ``stop`` count words; doc_id must not be null.
+    """
+    return _judged(docs, window, run, window, _spans, "doc_id long, start int, stop int, later boolean")
+
+
+def _judged(docs: DataFrame, window: int, run: int, apart: int, finish: Callable[[pa.Table, list, np.ndarray, int], pa.Table], schema: str) -> DataFrame:
+    """What ``finish`` makes of each block and its windows, marked where they have an earlier place.
+
+    In the same document, that place is ``apart`` words before at least.
+    """
     dealt, count = blocks.with_blocks(docs.select("doc_id", "text"))
     repeated = blocks.repeated_keys(dealt, count, lambda group: _anchor_keys(group["text"], window, run))
 
@@ -104,12 +122,12 @@ def remove_repeats(docs: DataFrame, window: int = 20, run: int = 8) -> DataFrame
         keys, doc, start = _windows(group, found)
         first_doc, first_start = (np.concatenate(blocks.unpacked(answers[n], t)) for n, t in (("doc", "<i8"), ("start", "<i4")))
         place = np.unique(keys, return_inverse=True)[1]
-        later = (first_doc[place] < doc) | (first_doc[place] == doc) & (first_start[place] < start)
-        return _cut(group, found, later, window)
+        later = (first_doc[place] < doc) | (first_doc[place] == doc) & (first_start[place] + apart <= start)
+        return finish(group, found, later, window)
 
     asked = dealt.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(ask, "block int, shard int, repeated binary, keys binary, doc binary, start binary")
     firsts = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, repeated binary, doc binary, start binary")
-    return dealt.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(cut, "doc_id long, n_words long, n_removed long, kept string")
+    return dealt.groupBy("block").cogroup(firsts.groupBy("block")).applyInArrow(cut, schema)
 
 
 def _cut(group: pa.Table, found: list, later: np.ndarray, window: int) -> pa.Table:
@@ -129,6 +147,36 @@ def _cut(group: pa.Table, found: list, later: np.ndarray, window: int) -> pa.Tab
     return pa.table({"doc_id": group["doc_id"], "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(gone, pa.int64()), "kept": kept})
 
 
+def _spans(group: pa.Table, found: list, later: np.ndarray, window: int) -> pa.Table:
+    """Windows marked ``later``, and those that come again in their text; touching ones as one."""
+    ids, used, out = group["doc_id"].to_numpy(), 0, [(np.zeros(0, np.int64),) * 3 + (np.zeros(0, bool),)]
+    for b, start, keys in found:
+        text = np.searchsorted(b.first, start, side="right") - 1
+        for marked, mark in ((later[used : used + len(start)], True), (_come_again(keys, text, start, window), False)):
+            at, of = start[marked], text[marked]
+            new = np.append(True, (np.diff(at) > window) | (np.diff(of) > 0))[: len(at)]
+            low, high = at[new], at[np.append(new[1:], True)[: len(at)]] + window
+            base = b.first[of[new]]
+            out.append((ids[b.row + of[new]], low - base, high - base, np.full(len(low), mark)))
+        used += len(start)
+    doc_id, low, high, mark = (np.concatenate(x) for x in zip(*out))
+    return pa.table({"doc_id": doc_id, "start": low.astype(np.int32), "stop": high.astype(np.int32), "later": mark})
+
+
+def _come_again(keys: np.ndarray, text: np.ndarray, start: np.ndarray, window: int) -> np.ndarray:
+    """Whether the same window stands elsewhere in the same text without overlap."""
+    if not len(keys):
+        return np.zeros(0, bool)
+    order = np.lexsort((keys, text))
+    new = np.append(True, (np.diff(keys[order]) != 0) | (np.diff(text[order]) != 0))
+    begin = np.flatnonzero(new)
+    group = np.cumsum(new) - 1
+    low, high = np.minimum.reduceat(start[order], begin)[group], np.maximum.reduceat(start[order], begin)[group]
+    out = np.zeros(len(keys), bool)
+    out[order] = (start[order] - low >= window) | (high - start[order] >= window)
+    return out
+
+
 def substring_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words, removed words and a digest of what is left of every document, for passages of 20 words or more."""
     found = remove_repeats(spark.read.parquet(f"{source_dir}/documents.parquet"), window=20)

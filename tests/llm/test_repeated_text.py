@@ -60,6 +60,13 @@ def test_shared_passages_match_plain_version(docs, copied):
     assert got == want
 
 
+def test_passages_within_a_document_and_the_copy_that_stays(docs, prose):
+    twice, both = prose(60, 1), prose(70, 2)
+    texts = [f"{prose(9, 10)} {twice} {prose(5, 11)} {twice}", f"{both} {prose(9, 12)}", f"{prose(4, 13)} {both}", "la " * 99]
+    found = {(r.doc_id, r.start, r.stop, r.stays, tuple(map(tuple, r.cut))) for r in passages.shared_passages(docs(texts)).collect()}
+    assert found == {(1, 9, 69, True, ()), (1, 74, 134, False, ((74, 134),)), (2, 0, 70, True, ()), (3, 4, 74, False, ((4, 74),))}
+
+
 def test_shared_passages_of_odd_rows(odd, docs):
     assert {(r.doc_id, r.start, r.stop) for r in passages.shared_passages(odd).collect()} == {(4, 0, 200_000), (5, 0, 200_000)}
     assert passages.shared_passages(docs([])).count() == 0
