@@ -2,6 +2,7 @@
 
 import math
 import re
+import textwrap
 from collections import Counter
 
 import numpy as np
@@ -76,6 +77,13 @@ def test_licences_match_plain_dice(docs):
     assert {(r.doc_id, r.line): (r.dice, r.licence) for r in licences.scan(docs(texts)).collect()} == want and len(want) > 5
 
 
+def test_complete_licence_texts_are_found(docs):
+    # The year and the holder are made up.
+    texts = ["\n".join([f"{name} License", "", "Copyright (c) 2020 Some Body", "", *textwrap.wrap(f"{licences.TEMPLATES[name][-1]}", 78)]) for name in ("MIT", "ISC")]
+    assert all("WARRANT" in t and "LIABLE" in t for t in texts)
+    assert {(r.doc_id, r.licence) for r in licences.scan(docs(texts)).where("line = 0").collect()} == {(1, "MIT"), (2, "ISC")}
+
+
 def test_licences_in_odd_rows(odd, docs):
     assert licences.scan(odd).count() == 0 and licences.scan(docs([])).count() == 0
 
