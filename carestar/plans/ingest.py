@@ -157,11 +157,13 @@ def load_batch(spark: SparkSession, landing_root: str, ledger: DataFrame, raw_ro
     Raw tables live under ``raw_root/<table>`` partitioned by ``_batch_id``.
     """
     # Lines are read and numbered once and staged; every later step reads the stage.
-    lines = csv_lines.read_lines(spark, landing_root).join(
-        landing.loaded_paths(ledger), "path", "left_anti"
-    )
-    staged = materialize(lines)
-    verdicts = materialize(csv_lines.file_verdicts(staged))
+    done = landing.loaded_paths(ledger)
+    staged = materialize(csv_lines.read_lines(spark, landing_root).join(done, "path", "left_anti"))
+    # An empty file has no lines, but is loaded like one with a header alone.
+    empty = landing.feed_files(landing.list_landing(spark, landing_root)).filter("size_bytes = 0")
+    empty = empty.join(done, "path", "left_anti").select(
+        "feed", "path", *[F.lit(0).cast("bigint").alias(c) for c in ("data_lines", "bad_lines")], F.lit(None).cast("int").alias("first_bad_line"))
+    verdicts = materialize(csv_lines.file_verdicts(staged).unionByName(empty))
     if policy == "file":
         accepted = verdicts.filter(F.col("bad_lines") == 0).select("path")
     else:

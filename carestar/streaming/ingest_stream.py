@@ -1,9 +1,11 @@
 """Ingest newly arrived feed files as a stream, each file exactly once.
 
-The file source remembers every path it has handed out in its checkpoint, so a
-file is read once even if it is later rewritten. Each micro-batch stages its
-lines, numbers them per file, rejects malformed files whole and appends the
-accepted rows to the raw tables; the per-file outcome goes to a results sink.
+Each micro-batch stages its lines, numbers them per file, rejects malformed files
+whole and appends the accepted rows to the raw tables. The outcome of every file
+goes to a record, which later micro-batches consult: a path in it is not loaded
+again, even if the file is rewritten. How old a file is does not matter, so one that
+arrives late with an old timestamp is loaded too. Record, raw tables and
+checkpoint belong together.
 """
 
 from __future__ import annotations
@@ -15,23 +17,27 @@ from carestar import schemas
 from carestar.plans.ingest import good_rows
 from carestar.runtime import materialize
 from carestar.sources import csv_lines, landing
-from carestar.streaming.sinks import read_sink, write_batch
+from carestar.streaming.sinks import BATCH_COLUMN, read_sink, write_batch
 
-RESULT_SCHEMA = "feed string, path string, row_count bigint"
+RECORD_SCHEMA = "feed string, path string, row_count bigint, loaded boolean"
+
+# The file source ignores files that are older than the newest one by more than this, by default a week.
+ANY_AGE = "36500d"
 
 
 def ingest_available(spark: SparkSession, landing_root: str, ledger: DataFrame,
-                     raw_root: str, results_path: str, checkpoint: str,
+                     raw_root: str, record_path: str, checkpoint: str,
                      files_per_trigger: int = 1000) -> DataFrame:
     """Load every file that arrived since the last run, then stop.
 
-    Returns the results sink: one row per loaded file (feed, path, row_count).
+    Returns one row per file loaded by this or an earlier run (feed, path, row_count).
     """
     stream = (
         spark.readStream.format("text")
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.csv")
         .option("maxFilesPerTrigger", files_per_trigger)
+        .option("maxFileAge", ANY_AGE)
         .load(landing_root)
         .select(
             F.col("value").alias("line"),
@@ -43,7 +49,8 @@ def ingest_available(spark: SparkSession, landing_root: str, ledger: DataFrame,
 
     def load(batch: DataFrame, batch_id: int) -> None:
         lines = csv_lines.number_lines(batch, landing_root)
-        lines = lines.join(done, "path", "left_anti")
+        earlier = read_sink(spark, record_path, RECORD_SCHEMA).filter(F.col(BATCH_COLUMN) < batch_id)
+        lines = lines.join(done, "path", "left_anti").join(earlier.select("path"), "path", "left_anti")
         staged = materialize(lines)
         verdicts = materialize(csv_lines.file_verdicts(staged))
         accepted = verdicts.filter(F.col("bad_lines") == 0)
@@ -53,9 +60,11 @@ def ingest_available(spark: SparkSession, landing_root: str, ledger: DataFrame,
             )
             names = schemas.names(schemas.TABLE_COLUMNS[table])
             write_batch(rows.select(*names, "_source_file"), f"{raw_root}/{table}", batch_id)
+        loaded = F.col("bad_lines") == 0
+        rows_loaded = F.when(loaded, F.col("data_lines")).otherwise(0).cast("bigint")
         write_batch(
-            accepted.select("feed", "path", F.col("data_lines").cast("bigint").alias("row_count")),
-            results_path, batch_id,
+            verdicts.select("feed", "path", rows_loaded.alias("row_count"), loaded.alias("loaded")),
+            record_path, batch_id,
         )
 
     query = (
@@ -65,4 +74,4 @@ def ingest_available(spark: SparkSession, landing_root: str, ledger: DataFrame,
         .start()
     )
     query.awaitTermination()
-    return read_sink(spark, results_path, RESULT_SCHEMA).select("feed", "path", "row_count")
+    return read_sink(spark, record_path, RECORD_SCHEMA).filter("loaded").select("feed", "path", "row_count")
