@@ -88,18 +88,45 @@ def lookups_build(df: DataFrame, lookups: dict[str, tuple[list[str], str]]) -> d
     ``lookups`` maps a name to its text columns and its key column. The members of all are
     numbered together; what is brought to the driver is the first number of each lookup.
     """
-    width = range(max(len(columns) for columns, _ in lookups.values()))
-    members = df.select(F.explode(F.array(*[
+    return _numbered(_members(df, lookups), lookups, {})
+
+
+def lookups_new_members(dims: dict[str, DataFrame], df: DataFrame,
+                        lookups: dict[str, tuple[list[str], str]]) -> dict[str, DataFrame]:
+    """For several lookups of one table the members unseen in ``dims``, from a single scan.
+
+    They are numbered as in :func:`lookup_new_members`. Lookups without any are left out.
+    """
+    seen, last = None, {}
+    for name, (columns, sk) in lookups.items():
+        part = _members(dims[name], {name: (columns, sk)}, _width(lookups))
+        seen = part if seen is None else seen.unionByName(part)
+        last[name] = max_key(dims[name], sk)
+    found = _numbered(null_safe_anti(_members(df, lookups), seen, seen.columns), lookups, last)
+    return {name: rows for name, rows in found.items() if not rows.isEmpty()}
+
+
+def _width(lookups: dict[str, tuple[list[str], str]]) -> int:
+    return max(len(columns) for columns, _ in lookups.values())
+
+
+def _members(df: DataFrame, lookups: dict[str, tuple[list[str], str]], width: int | None = None) -> DataFrame:
+    """Distinct members of several lookups: (_lookup, _m0, _m1, ...)."""
+    return df.select(F.explode(F.array(*[
         F.struct(F.lit(name).alias("_lookup"), *[
-            (F.col(columns[i]) if i < len(columns) else F.lit(None).cast("string")).alias(f"_m{i}") for i in width
+            (F.col(columns[i]) if i < len(columns) else F.lit(None).cast("string")).alias(f"_m{i}") for i in range(width or _width(lookups))
         ])
         for name, (columns, _) in lookups.items()
     ])).alias("_m")).select("_m.*").where("_m0 IS NOT NULL").distinct()
+
+
+def _numbered(members: DataFrame, lookups: dict[str, tuple[list[str], str]], last: dict[str, int]) -> dict[str, DataFrame]:
+    """The members of each lookup, numbered in order from its ``last`` key on."""
     numbered = dense_keys(members, members.columns, "_n")
     first = dict(numbered.groupBy("_lookup").agg(F.min("_n")).collect())
     return {
         name: numbered.where(F.col("_lookup") == name).select(
-            (F.col("_n") - F.lit(first.get(name, 1) - 1)).cast("bigint").alias(sk),
+            (F.col("_n") + F.lit(last.get(name, 0) + 1 - first.get(name, 1))).cast("bigint").alias(sk),
             *[F.col(f"_m{i}").alias(c) for i, c in enumerate(columns)],
         )
         for name, (columns, sk) in lookups.items()

@@ -7,10 +7,11 @@ epoch; later versions start at the run date of the load that changed a tracked
 attribute. An equal hash changes nothing, even when untracked attributes
 differ, and a key missing from a load stays current.
 
-Three entry points:
+Entry points:
 
 * :func:`scd2_initial` -- first run: one current version per key.
-* :func:`scd2_apply`   -- one later load against an existing dimension.
+* :func:`scd2_changes` -- what one later load opens and closes among the current versions.
+* :func:`scd2_apply`   -- the whole dimension after one later load.
 * :func:`scd2_replay`  -- the full history of many loads at once, as if each
   load had been applied in order. It is set-based: per key, the sequence of
   load hashes is compressed to its change points with a window whose size is
@@ -75,25 +76,30 @@ def scd2_initial(latest: DataFrame, spec: Scd2Spec, epoch=config.EPOCH) -> DataF
         F.lit(True).alias("is_current"),
         "hash_value",
     )
-    return dense_keys(rows, [spec.key], spec.sk).select(*spec.columns)
+    return with_keys(rows, spec)
 
 
-def scd2_apply(
-    dim: DataFrame, latest: DataFrame, spec: Scd2Spec, run_ts, epoch=config.EPOCH
-) -> DataFrame:
-    """Apply one load (one row per key) to ``dim`` and return the whole new state.
+def with_keys(rows: DataFrame, spec: Scd2Spec) -> DataFrame:
+    """Number ``rows``, one per key. Only the keys are sorted and stored for that."""
+    keys = dense_keys(rows.select(F.col(spec.key).alias("_key")), ["_key"], spec.sk)
+    return rows.join(keys, F.col(spec.key) == F.col("_key")).select(*spec.columns)
+
 
-    New keys open a version from ``epoch``; a changed hash closes the current
+def scd2_changes(
+    current: DataFrame, latest: DataFrame, spec: Scd2Spec, run_ts, epoch=config.EPOCH
+) -> tuple[DataFrame, DataFrame | None]:
+    """What one load (one row per key) does to the ``current`` versions of a dimension.
+
+    Returns the versions that are current after it, and those that it closes; if it changes
+    nothing, the second is None. New keys open a version from ``epoch``; a changed hash closes the current
     version at ``run_ts`` and opens one from ``run_ts``. New versions take
-    surrogate keys from ``max(sk) + 1`` in ascending key order. Closed versions
-    are never rewritten.
+    surrogate keys from ``max(sk) + 1`` in ascending key order; the greatest key always
+    belongs to a current version.
     """
     run = ts_literal(run_ts)
     src = with_hash(latest, spec)
-    current = current_versions(dim).select(
-        F.col(spec.key).alias("_k"), F.col("hash_value").alias("_old_hash")
-    )
-    joined = src.join(current, src[spec.key] == current["_k"], "left")
+    old = current.select(F.col(spec.key).alias("_k"), F.col("hash_value").alias("_old_hash"))
+    joined = src.join(old, src[spec.key] == old["_k"], "left")
     opened = joined.filter(
         F.col("_k").isNull() | (F.col("_old_hash") != F.col("hash_value"))
     ).select(
@@ -105,23 +111,26 @@ def scd2_apply(
         "hash_value",
         F.col("_k").isNotNull().alias("_changed"),
     )
-    numbered = dense_keys(opened, [spec.key], spec.sk, offset=max_key(dim, spec.sk))
+    numbered = dense_keys(opened, [spec.key], spec.sk, offset=max_key(current, spec.sk))
     changed_keys = numbered.filter("_changed").select(F.col(spec.key))
-    is_cur = F.col("is_current")
-    untouched = dim.filter(~is_cur).unionByName(
-        dim.filter(is_cur).join(changed_keys, spec.key, "left_anti")
-    )
-    expired = (
-        dim.filter(is_cur)
-        .join(changed_keys, spec.key, "left_semi")
+    closed = (
+        current.join(changed_keys, spec.key, "left_semi")
         .withColumn("effective_to", run)
         .withColumn("is_current", F.lit(False))
     )
-    return (
-        untouched.select(*spec.columns)
-        .unionByName(expired.select(*spec.columns))
-        .unionByName(numbered.select(*spec.columns))
-    )
+    untouched = current.join(changed_keys, spec.key, "left_anti")
+    after = untouched.select(*spec.columns).unionByName(numbered.select(*spec.columns))
+    return after, None if numbered.isEmpty() else closed.select(*spec.columns)
+
+
+def scd2_apply(
+    dim: DataFrame, latest: DataFrame, spec: Scd2Spec, run_ts, epoch=config.EPOCH
+) -> DataFrame:
+    """Apply one load (one row per key) to ``dim`` and return the whole new state."""
+    current, closed = scd2_changes(current_versions(dim), latest, spec, run_ts, epoch)
+    if closed is None:
+        return dim.select(*spec.columns)
+    return dim.filter(~F.col("is_current")).select(*spec.columns).unionByName(closed).unionByName(current)
 
 
 def scd2_replay(

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestar import config, schemas
@@ -24,7 +24,7 @@ from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import daily_slice, new_rows_only
 from carestar.operators.joins import key_link, lookup_join, point_in_time_join
 from carestar.operators.keys import dense_keys, lookups_build, max_key
-from carestar.operators.scd2 import Scd2Spec, scd2_initial
+from carestar.operators.scd2 import Scd2Spec, scd2_changes, scd2_initial
 from carestar.plans import silver as S
 from carestar.plans import sqltext
 from carestar.runtime import scratch_path
@@ -131,6 +131,41 @@ FACT_TREATMENT_COLUMNS = [
 ]
 
 
+# Date of an event, where the fact keeps it. These facts are stored by month.
+FACT_DATES = {"fact_appointments": "appointment_date", "fact_treatments": "treatment_start_date"}
+
+
+def month_of(date) -> Column:
+    """The month of a date as a number, such as 202501."""
+    return F.year(date) * 100 + F.month(date)
+
+
+def by_month(fact: DataFrame, name: str) -> tuple[DataFrame, Column | None]:
+    """A fact's rows, dealt so that few files hold each month, and the slice that they go to."""
+    if name not in FACT_DATES:
+        return fact, None
+    month = month_of(FACT_DATES[name])
+    return fact.withColumn("_month", month).hint("rebalance", "_month").drop("_month"), month
+
+
+def versions(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Versions of a dimension and their slice: current ones are replaced by the next run, closed ones stay."""
+    return rows, F.when(F.col("is_current"), "current")
+
+
+def store_changes(wh: Warehouse, name: str, latest: DataFrame, spec: Scd2Spec, run_ts, epoch=config.EPOCH) -> int:
+    """Apply one load (one row per key) to a stored dimension; return its row count.
+
+    Reads and replaces the current versions only. A load that changes nothing writes nothing.
+    """
+    stored = wh.read("gold", name, F.col("slice") == "current")
+    current, closed = scd2_changes(stored, latest, spec, run_ts, epoch)
+    if closed is None:
+        return wh.read("gold", name).count()
+    rows, state = versions(current.unionByName(closed))
+    return wh.put(rows, "gold", name, state)
+
+
 def scd2_first_run(silver_rows: DataFrame, spec: Scd2Spec, epoch=config.EPOCH) -> DataFrame:
     """First build of a type-2 dimension from all silver rows: latest row per key."""
     return scd2_initial(latest_per_key(silver_rows, [spec.key]), spec, epoch)
@@ -339,6 +374,12 @@ def latest_patients(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_per_key(read_feed(spark, source_dir, "patient_feed"), ["patient_id"])
 
 
+def stored_range(wh: Warehouse, name: str, start, end) -> DataFrame:
+    """Rows of a stored fact with ``start <= date < end``; other months are not read."""
+    first, last = (month_of(F.lit(config.to_date(day))) for day in (start, end))
+    return daily_slice(wh.read("gold", name, F.col("slice").between(first, last)), FACT_DATES[name], start, end)
+
+
 def fact_backfill_range(spark: SparkSession, source_dir: str, start="2025-01-01",
                         end="2025-02-01", as_of=config.DEFAULT_AS_OF,
                         warehouse_root: str | None = None) -> DataFrame:
@@ -347,17 +388,18 @@ def fact_backfill_range(spark: SparkSession, source_dir: str, start="2025-01-01"
     Appends the appointments that the fact does not hold yet and returns its rows of the range.
 
     The range filter runs on the deduplicated silver rows before any dimension
-    join, so a bounded run only joins the rows it loads.
+    join, so a bounded run only joins the rows it loads. The fact is stored by month, and of
+    what is stored only ids and the months of the range are read.
     """
     g = GoldBuild(spark, source_dir, as_of)
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     rows = daily_slice(g.latest_appointments, "appointment_date", start, end)
+    write = wh.replace
     if wh.exists("gold", "fact_appointments"):
-        rows = new_rows_only(rows, wh.read("gold", "fact_appointments"), "appointment_id")
-        wh.append(appointment_fact_rows(rows, g), "gold", "fact_appointments")
-    else:
-        wh.replace(appointment_fact_rows(rows, g), "gold", "fact_appointments")
-    return daily_slice(wh.read("gold", "fact_appointments"), "appointment_date", start, end).select(
+        rows, write = new_rows_only(rows, wh.read("gold", "fact_appointments"), "appointment_id"), wh.append
+    rows, month = by_month(appointment_fact_rows(rows, g), "fact_appointments")
+    write(rows, "gold", "fact_appointments", month)
+    return stored_range(wh, "fact_appointments", start, end).select(
         "appointment_id", "patient_fk", "practitioner_fk", "branch_fk", "appointment_date",
         "appointment_type_fk", "appointment_status", "payment_status_fk", "payment_amount",
     )

@@ -16,7 +16,7 @@ from carestar.functions.cleanse import batch_day
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import new_rows_only
 from carestar.operators.keys import lookup_build, lookup_new_members
-from carestar.operators.scd2 import scd2_apply, scd2_replay, ts_literal, with_hash
+from carestar.operators.scd2 import scd2_replay, ts_literal, with_hash
 from carestar.plans import gold
 from carestar.plans import silver as S
 from carestar.plans import sqltext
@@ -217,11 +217,11 @@ def apply_landed_patients(spark: SparkSession, source_dir: str, landed: DataFram
     """
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     if not wh.exists("gold", "dim_patient"):
-        wh.replace(gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient, "gold", "dim_patient")
+        first, state = gold.versions(gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient)
+        wh.replace(first, "gold", "dim_patient", state)
     rows = S.cleanse_patients(landed, run_date)
     latest = latest_per_key(rows, ["patient_id"], order=("_source_file", "line_no"))
-    state = scd2_apply(wh.read("gold", "dim_patient"), latest, gold.PATIENT, config.to_date(run_date))
-    wh.replace(state, "gold", "dim_patient")
+    gold.store_changes(wh, "dim_patient", latest, gold.PATIENT, config.to_date(run_date))
     return wh.read("gold", "dim_patient")
 
 

@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from carestar import config
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import new_rows_only
-from carestar.operators.keys import lookup_new_members
-from carestar.operators.scd2 import scd2_apply
+from carestar.operators.keys import lookups_new_members
 from carestar.plans import bronze, gold, history
 from carestar.plans import silver as S
 from carestar.runtime import scratch_path
@@ -108,32 +107,52 @@ def _apply_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int
     Tables that exist get new versions, members and fact rows only; one that is missing, because
     it is the first run or an earlier one broke off, is built alone. A table is complete
     before the next one, which may refer to it, is begun.
+
+    Lookups and facts keep the greatest load that they cover, and read later ones only.
+    Loads must therefore have ascending batch ids.
     """
     counts = []
     for name, spec in SCD2.items():
         if wh.exists("gold", name):
             latest = latest_per_key(g.silver(SCD2_SOURCE[name]), [spec.key])
-            state = scd2_apply(wh.read("gold", name), latest, spec, run_ts, g.epoch)
+            counts.append((name, gold.store_changes(wh, name, latest, spec, run_ts, g.epoch)))
         else:
-            state = getattr(g, name)
-        counts.append((name, wh.replace(state, "gold", name)))
+            rows, state = gold.versions(getattr(g, name))
+            counts.append((name, wh.replace(rows, "gold", name, state)))
         g.__dict__[name] = wh.read("gold", name)
-    g.build_lookups([name for name in gold.LOOKUPS if not wh.exists("gold", name)])
-    for name, (source, columns, sk) in gold.LOOKUPS.items():
-        if wh.exists("gold", name):
-            unseen = lookup_new_members(wh.read("gold", name), g.silver(source), columns, sk)
-            counts.append((name, wh.append(unseen, "gold", name)))
-        else:
-            counts.append((name, wh.replace(g.lookup(name), "gold", name)))
+    newest = {feed: g.silver(feed).agg(F.max("_batch_id")).first()[0] or 0 for feed in gold.EVENT_KEYS}
+
+    def later_rows(feed: str, name: str) -> DataFrame | None:
+        """Silver rows of loads that a stored table doesn't cover; None if there are none."""
+        mark = wh.mark("gold", name) or 0
+        return g.silver(feed).where(F.col("_batch_id") > mark) if newest[feed] > mark else None
+
+    missing = [name for name in gold.LOOKUPS if not wh.exists("gold", name)]
+    g.build_lookups(missing)
+    for name in missing:
+        wh.replace(g.lookup(name), "gold", name, mark=newest[gold.LOOKUPS[name][0]])
+    for feed in gold.EVENT_KEYS:
+        stored = {name: (columns, sk) for name, (source, columns, sk) in gold.LOOKUPS.items() if source == feed and name not in missing}
+        behind = min(stored, key=lambda name: wh.mark("gold", name) or 0, default=None)
+        if stored and (rows := later_rows(feed, behind)) is not None:
+            unseen = lookups_new_members({name: wh.read("gold", name) for name in stored}, rows, stored)
+            for name, members in unseen.items():
+                wh.append(members, "gold", name, mark=newest[feed])
+    for name in gold.LOOKUPS:
         g._lookups[name] = wh.read("gold", name)
+        counts.append((name, g._lookups[name].count()))
     for name, key in FACTS.items():
+        feed = name.removeprefix("fact_")
         if not wh.exists("gold", name):
-            counts.append((name, wh.replace(getattr(g, name), "gold", name)))
-        else:
+            rows, month = gold.by_month(getattr(g, name), name)
+            wh.replace(rows, "gold", name, month, newest[feed])
+        elif (rows := later_rows(feed, name)) is not None:
             loaded = wh.read("gold", name)
-            rows = new_rows_only(getattr(g, name.replace("fact_", "latest_")), loaded, key)
-            counts.append((name, wh.append(g.fact_rows(name, rows, loaded), "gold", name)))
+            new = new_rows_only(latest_per_key(rows, [key]), loaded, key)
+            rows, month = gold.by_month(g.fact_rows(name, new, loaded), name)
+            wh.append(rows, "gold", name, month, newest[feed])
         g.__dict__[name] = wh.read("gold", name)
+        counts.append((name, g.__dict__[name].count()))
     return counts
 
 
@@ -176,18 +195,21 @@ def gold_history_rebuild(spark: SparkSession, source_dir: str, warehouse_root: s
     """
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     g = gold.GoldBuild(spark, source_dir, as_of)
+    newest = {feed: g.silver(feed).agg(F.max("_batch_id")).first()[0] or 0 for feed in gold.EVENT_KEYS}
     for name, replay in HISTORIES.items():
-        wh.replace(replay(spark, source_dir), "gold", name)
+        rows, state = gold.versions(replay(spark, source_dir))
+        wh.replace(rows, "gold", name, state)
         g.__dict__[name] = wh.read("gold", name)
     g.build_lookups(gold.LOOKUPS)
     for name in gold.LOOKUPS:
-        wh.replace(g.lookup(name), "gold", name)
+        wh.replace(g.lookup(name), "gold", name, mark=newest[gold.LOOKUPS[name][0]])
         g._lookups[name] = wh.read("gold", name)
     parts = []
     for name, key in FACTS.items():
-        wh.replace(getattr(g, name), "gold", name)
-        g.__dict__[name] = wh.read("gold", name)
         feed = name.removeprefix("fact_")
+        rows, month = gold.by_month(getattr(g, name), name)
+        wh.replace(rows, "gold", name, month, newest[feed])
+        g.__dict__[name] = wh.read("gold", name)
         dates = g.latest(feed, key, EVENT_DATES[feed]).toDF("fact_id", "event_date")
         links = g.__dict__[name].select(F.col(key).alias("fact_id"), "patient_fk", "practitioner_fk", "branch_fk")
         parts.append(links.join(dates, "fact_id").select(

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,18 +74,15 @@ def broadcast_max_rows(spark: SparkSession) -> int:
     return int(value) if value else config.BROADCAST_MAX_ROWS
 
 
-# Row counts already taken, keyed by DataFrame identity (the DataFrame is kept
-# alive with its count so the key cannot be reused).
-_COUNTED: dict[int, tuple[DataFrame, int]] = {}
+# Row counts already taken, for as long as the DataFrame is in use.
+_COUNTED: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
 
 
 def row_count(df: DataFrame) -> int:
     """Row count of ``df``, counted once per DataFrame object."""
-    hit = _COUNTED.get(id(df))
-    if hit is None or hit[0] is not df:
-        hit = (df, df.count())
-        _COUNTED[id(df)] = hit
-    return hit[1]
+    if df not in _COUNTED:
+        _COUNTED[df] = df.count()
+    return _COUNTED[df]
 
 
 def fits_broadcast(df: DataFrame, max_rows: int | None = None) -> bool:

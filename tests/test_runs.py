@@ -3,6 +3,8 @@
 import datetime as dt
 import hashlib
 import os
+import pathlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,10 +73,10 @@ def test_medallion_runs_grow_gold_and_survive_a_break(spark, feeds, tmp_path, mo
     wh = runs.Warehouse(spark, root)
     write = runs.Warehouse._write
 
-    def breaks(self, df, namespace, name, kind):
+    def breaks(self, df, namespace, name, *rest):
         if name == "fact_assessments":
             raise RuntimeError("executor lost")
-        return write(self, df, namespace, name, kind)
+        return write(self, df, namespace, name, *rest)
 
     # The first run breaks off before the last facts; the next one completes it.
     monkeypatch.setattr(runs.Warehouse, "_write", breaks)
@@ -105,10 +107,67 @@ def test_medallion_runs_grow_gold_and_survive_a_break(spark, feeds, tmp_path, mo
     assert state(wh) == second
 
 
+def data_files(wh, name):
+    """Data files of a gold table and the times of their last change."""
+    return {str(f): f.stat().st_mtime_ns for f in pathlib.Path(wh.path("gold", name)).rglob("*.parquet")}
+
+
+def test_a_later_run_reads_and_writes_only_what_is_new(spark, feeds, tmp_path, monkeypatch):
+    root = str(tmp_path / "warehouse")
+    wh = runs.Warehouse(spark, root)
+    runs.medallion_run(spark, feeds[0], root, "2025-03-04")
+    before = {name: data_files(wh, name) for name in [*runs.SCD2, *gold.LOOKUPS, *runs.FACTS]}
+    runs.medallion_run(spark, feeds[0], root, "2025-03-04")
+    assert before == {name: data_files(wh, name) for name in before}
+
+    seen, reduce = [], runs.latest_per_key
+
+    def watched(rows, keys, *rest):
+        if "_batch_id" in rows.columns and keys != ["branch_id"]:
+            seen.append((keys[0], {r[0] for r in rows.select("_batch_id").distinct().collect()}))
+        return reduce(rows, keys, *rest)
+
+    monkeypatch.setattr(runs, "latest_per_key", watched)
+    runs.medallion_run(spark, feeds[1], root, "2025-03-05")
+    loads = dict(seen)
+    assert loads["appointment_id"] == loads["assessment_id"] == loads["treatment_id"] == {20250303002}
+    closed = {f: t for f, t in data_files(wh, "dim_patient").items() if "slice=__" in f}
+    assert len(closed) == 1 and wh.mark("gold", "fact_treatments") == 20250303002
+    # Files of closed versions stay as they are when more versions are closed.
+    patients = spark.createDataFrame(wh.read("gold", "dim_patient").where("is_current").collect(), wh.read("gold", "dim_patient").schema)
+    assert gold.store_changes(wh, "dim_patient", patients.withColumn("city", F.lit("C")), gold.PATIENT, dt.date(2025, 3, 6)) == 3
+    later = data_files(wh, "dim_patient")
+    assert closed.items() < later.items()
+    assert sorted((r.city, r.is_current) for r in wh.read("gold", "dim_patient").collect()) == [("A", False), ("B", False), ("C", True)]
+    assert len(wh.superseded("gold", "dim_patient")) == 2
+
+
+def test_a_month_is_read_alone(spark, feeds, tmp_path):
+    root = str(tmp_path)
+    rows = gold.fact_backfill_range(spark, feeds[1], "2025-03-01", "2025-04-01", warehouse_root=root)
+    assert {r.appointment_id for r in rows.collect()} == {"A1", "A2"}
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[[^\]]*slice[^\]]*202503", plan)
+
+
+def test_slices_are_replaced_one_by_one(spark, tmp_path):
+    wh = runs.Warehouse(spark, str(tmp_path))
+    rows = spark.range(8).withColumn("v", F.lit("old"))
+    state = F.when(F.col("id") > 1, F.col("id") % 3)
+    assert wh.replace(rows, "n", "t", state, 4) == 8
+    assert wh.put(rows.where("id % 3 = 1").withColumn("v", F.lit("new")), "n", "t", state, 7) == 9
+    found = sorted(map(tuple, wh.read("n", "t").collect()))
+    assert found == [(0, "old"), (1, "new"), (1, "old"), (2, "old"), (3, "old"), (4, "new"), (5, "old"), (6, "old"), (7, "new")]
+    assert wh.mark("n", "t") == 7 and [f.rsplit("/", 1)[1] for f in wh.superseded("n", "t")] == ["slice=1"]
+    assert sorted(r.id for r in wh.read("n", "t", F.col("slice") == 1).collect()) == [4, 7]
+    assert wh.replace(rows.limit(0), "n", "t", state) == 0 and wh.read("n", "t").columns == ["id", "v"]
+    assert wh.append(rows, "n", "t", state) == 8
+
+
 def test_incomplete_writes_do_not_count(spark, tmp_path):
     wh = runs.Warehouse(spark, str(tmp_path))
     assert not wh.exists("n", "t")
     assert wh.replace(spark.range(3), "n", "t") == 3 and wh.append(spark.range(2), "n", "t") == 5
-    os.makedirs(tmp_path / "n" / "t" / "00000003-whole")
+    os.makedirs(tmp_path / "n" / "t" / "part=00000003-whole")
     assert wh.read("n", "t").count() == 5
     assert wh.replace(wh.read("n", "t").where(F.col("id") > 1), "n", "t") == 1
