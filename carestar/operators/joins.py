@@ -5,16 +5,30 @@ label gives a NULL foreign key. The dimension side is broadcast only after its
 row count is checked against a bound (``runtime.fits_broadcast``). A larger
 dimension in a point-in-time join is joined with a shuffle on the natural key,
 and fact rows without a key or with one that holds more than 1% of the rows are
-salted over several tasks.
+salted over several tasks. Where a key has many versions, facts and versions are put in order
+of time instead, so that a fact is not compared with every version of its key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import weakref
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestar.runtime import fits_broadcast
 
+# A dimension with a key that has more versions than this is joined in order of time.
+MANY_VERSIONS = 50
+_VERSIONS: weakref.WeakKeyDictionary[DataFrame, int] = weakref.WeakKeyDictionary()
+
+
+def most_versions(dim: DataFrame, key: str) -> int:
+    """Versions of the key that has most of them, counted once per DataFrame object."""
+    if dim not in _VERSIONS:
+        _VERSIONS[dim] = dim.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+    return _VERSIONS[dim]
+
 
 def point_in_time_join(
     fact: DataFrame,
@@ -39,10 +53,14 @@ def point_in_time_join(
     )
     at_ts = F.col(at).cast("timestamp_ntz")
     in_interval = (at_ts >= F.col("_pit_from")) & (F.col("_pit_to").isNull() | (at_ts < F.col("_pit_to")))
+    if most_versions(dim, dim_key or fact_key) > MANY_VERSIONS:
+        return _ordered_join(*_salted(fact, side, fact_key), fact_key, at_ts, out)
     if fits_broadcast(dim):
         cond = (F.col(fact_key) == F.col("_pit_key")) & in_interval
         return fact.join(F.broadcast(side), cond, "left").drop("_pit_key", "_pit_from", "_pit_to")
-    return _salted_interval_join(fact, side, fact_key, in_interval)
+    salted_fact, salted_side = _salted(fact, side, fact_key)
+    cond = (F.col(fact_key) == F.col("_pit_key")) & (F.col("_salt") == F.col("_side_salt")) & in_interval
+    return salted_fact.join(salted_side, cond, "left").drop("_pit_key", "_pit_from", "_pit_to", "_salt", "_side_salt")
 
 
 # A fact key holding more than this share of the fact rows is spread over
@@ -51,8 +69,8 @@ HOT_KEY_SHARE = 0.01
 SALT_BUCKETS = 32
 
 
-def _salted_interval_join(fact: DataFrame, side: DataFrame, fact_key: str, in_interval) -> DataFrame:
-    """Shuffled left interval join that splits hot and NULL fact keys over several tasks.
+def _salted(fact: DataFrame, side: DataFrame, fact_key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a salt that splits hot and NULL fact keys over several tasks.
 
     Hot keys are found with a partially aggregated count; there are at most
     1 / HOT_KEY_SHARE of them, so that list is safe to broadcast.
@@ -73,12 +91,23 @@ def _salted_interval_join(fact: DataFrame, side: DataFrame, fact_key: str, in_in
         *side.columns,
         F.explode(F.when(F.col("_hot_key").isNotNull(), copies).otherwise(F.array(F.lit(0)))).alias("_side_salt"),
     )
-    cond = (
-        (F.col(fact_key) == F.col("_pit_key")) & (F.col("_salt") == F.col("_side_salt")) & in_interval
-    )
-    return salted_fact.join(salted_side, cond, "left").drop(
-        "_pit_key", "_pit_from", "_pit_to", "_salt", "_side_salt"
-    )
+    return salted_fact, salted_side
+
+
+def _ordered_join(fact: DataFrame, side: DataFrame, fact_key: str, at_ts, out: str) -> DataFrame:
+    """Left join in which each fact takes the last version that starts before it, if that has not ended.
+
+    One pass over facts and versions of a key in order of time; what it keeps does not grow with the versions.
+    """
+    version = F.struct(F.col("_pit_to").alias("to"), F.col(out).alias("sk"))
+    columns = [c for c in fact.columns if c != "_salt"]
+    facts = fact.select(F.col(fact_key).alias("_key"), "_salt", at_ts.alias("_at"), F.struct(*columns).alias("_fact"))
+    starts = side.select(F.col("_pit_key").alias("_key"), F.col("_side_salt").alias("_salt"), F.col("_pit_from").alias("_at"), version.alias("_version"))
+    # Versions come before facts of the same moment, and one that ends at once before the next.
+    in_time = Window.partitionBy("_key", "_salt").orderBy("_at", F.col("_fact").isNotNull(), F.col("_version.to").asc_nulls_last())
+    both = facts.unionByName(starts, allowMissingColumns=True).withColumn("_last", F.last("_version", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
+    valid = F.col("_key").isNotNull() & (F.col("_last.to").isNull() | (F.col("_at") < F.col("_last.to")))
+    return both.where("_fact IS NOT NULL").select("_fact.*", F.when(valid, F.col("_last.sk")).alias(out))
 
 
 def lookup_join(
@@ -100,6 +129,10 @@ def lookup_join(
 
 
 def key_link(fact: DataFrame, other: DataFrame, key: str, sk: str, out: str) -> DataFrame:
-    """Left equi-join from a fact to another fact's surrogate key (both large)."""
+    """Left equi-join from a fact to another fact's surrogate key (both large).
+
+    Rows without a key match nothing; a hash of the row spreads them over all tasks.
+    """
     side = other.select(F.col(key).alias("_ln_key"), F.col(sk).alias(out))
-    return fact.join(side, F.col(key) == F.col("_ln_key"), "left").drop("_ln_key")
+    spread = fact.withColumn("_ln_at", F.coalesce(F.col(key), F.xxhash64(*[F.col(c) for c in fact.columns]).cast("string")))
+    return spread.join(side, (F.col("_ln_at") == F.col("_ln_key")) & F.col(key).isNotNull(), "left").drop("_ln_key", "_ln_at")

@@ -142,8 +142,22 @@ def scd2_replay(
 ) -> DataFrame:
     """Full version history from rows of many loads (``load_col`` orders loads).
 
-    The run date of a load defaults to its batch day at 00:00:00.
+    The run date of a load defaults to its batch day at 00:00:00. Only loads and keys are
+    sorted and stored to number the versions.
     """
+    versions = scd2_versions(rows, spec, epoch, load_col, run_ts)
+    keys = dense_keys(versions.select(F.col(load_col).alias("_load"), F.col(spec.key).alias("_key")), ["_load", "_key"], spec.sk)
+    return versions.join(keys, (F.col(spec.key) == F.col("_key")) & (F.col(load_col) == F.col("_load"))).select(*spec.columns)
+
+
+def scd2_versions(
+    rows: DataFrame,
+    spec: Scd2Spec,
+    epoch=config.EPOCH,
+    load_col: str = "_batch_id",
+    run_ts: Column | None = None,
+) -> DataFrame:
+    """The versions of :func:`scd2_replay` with the load that opened them, but without surrogate keys."""
     run = run_ts if run_ts is not None else batch_day_ts(load_col)
     per_load = with_hash(latest_per_key(rows, [spec.key, load_col]), spec)
     by_key = Window.partitionBy(spec.key).orderBy(load_col)
@@ -152,7 +166,7 @@ def scd2_replay(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("hash_value"))
     ).withColumn("_run", run)
     nxt = F.lead("_run").over(by_key)
-    versions = starts.select(
+    return starts.select(
         load_col,
         spec.key,
         *spec.attributes,
@@ -163,4 +177,3 @@ def scd2_replay(
         nxt.isNull().alias("is_current"),
         "hash_value",
     )
-    return dense_keys(versions, [load_col, spec.key], spec.sk).select(*spec.columns)

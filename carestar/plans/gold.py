@@ -148,9 +148,9 @@ def by_month(fact: DataFrame, name: str) -> tuple[DataFrame, Column | None]:
     return fact.withColumn("_month", month).hint("rebalance", "_month").drop("_month"), month
 
 
-def versions(rows: DataFrame) -> tuple[DataFrame, Column]:
-    """Versions of a dimension and their slice: current ones are replaced by the next run, closed ones stay."""
-    return rows, F.when(F.col("is_current"), "current")
+def version_slice() -> Column:
+    """Slice of a dimension's version: current ones are replaced by later runs, closed ones stay."""
+    return F.when(F.col("is_current"), "current")
 
 
 def store_changes(wh: Warehouse, name: str, latest: DataFrame, spec: Scd2Spec, run_ts, epoch=config.EPOCH) -> int:
@@ -162,8 +162,7 @@ def store_changes(wh: Warehouse, name: str, latest: DataFrame, spec: Scd2Spec, r
     current, closed = scd2_changes(stored, latest, spec, run_ts, epoch)
     if closed is None:
         return wh.read("gold", name).count()
-    rows, state = versions(current.unionByName(closed))
-    return wh.put(rows, "gold", name, state)
+    return wh.put(current.unionByName(closed), "gold", name, version_slice())
 
 
 def scd2_first_run(silver_rows: DataFrame, spec: Scd2Spec, epoch=config.EPOCH) -> DataFrame:

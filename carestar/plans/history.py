@@ -31,25 +31,34 @@ def patient_versions(raw_patients: DataFrame, epoch=config.EPOCH) -> DataFrame:
     return scd2_replay(rows, gold.PATIENT, epoch)
 
 
-def patient_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
-    return patient_versions(read_feed(spark, source_dir, "patient_feed"))
+def _stored_history(spark: SparkSession, name: str, versions: DataFrame, warehouse_root: str | None) -> DataFrame:
+    """Write a dimension's full history in place of what the warehouse has of it."""
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    wh.replace(versions, "gold", name, gold.version_slice())
+    return wh.read("gold", name)
+
+
+def patient_history_replay(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """All versions of every patient over all loads."""
+    return _stored_history(spark, "dim_patient", patient_versions(read_feed(spark, source_dir, "patient_feed")), warehouse_root)
 
 
-def branch_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def branch_history_replay(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """All versions of every branch over all loads."""
     rows = S.cleanse_branches(read_feed(spark, source_dir, "branch_feed"), batch_day("_batch_id"))
-    return scd2_replay(rows, gold.BRANCH)
+    return _stored_history(spark, "dim_branch", scd2_replay(rows, gold.BRANCH), warehouse_root)
 
 
-def location_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def location_history_replay(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Address and contact versions of every branch over all loads."""
     rows = S.cleanse_branches(read_feed(spark, source_dir, "branch_feed"), batch_day("_batch_id"))
-    return scd2_replay(rows, gold.LOCATION)
+    return _stored_history(spark, "dim_location", scd2_replay(rows, gold.LOCATION), warehouse_root)
 
 
-def practitioner_history_replay(spark: SparkSession, source_dir: str) -> DataFrame:
+def practitioner_history_replay(spark: SparkSession, source_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """All versions of every practitioner over all loads."""
     rows = S.cleanse_practitioners(read_feed(spark, source_dir, "practitioner_feed"), batch_day("_batch_id"))
-    return scd2_replay(rows, gold.PRACTITIONER)
+    return _stored_history(spark, "dim_practitioner", scd2_replay(rows, gold.PRACTITIONER), warehouse_root)
 
 
 def versions_valid_at(versions: DataFrame, at) -> DataFrame:
@@ -63,7 +72,7 @@ def versions_valid_at(versions: DataFrame, at) -> DataFrame:
 
 def patient_snapshot_as_of(spark: SparkSession, source_dir: str,
                            at="2025-07-01 00:00:00") -> DataFrame:
-    versions = patient_history_replay(spark, source_dir)
+    versions = patient_versions(read_feed(spark, source_dir, "patient_feed"))
     return versions_valid_at(versions, at).select(
         "patient_id", "patient_sk", "insurance_provider", "city", "hash_value"
     )
@@ -71,7 +80,7 @@ def patient_snapshot_as_of(spark: SparkSession, source_dir: str,
 
 def insurer_switches(spark: SparkSession, source_dir: str) -> DataFrame:
     """Patients whose insurer changed between consecutive versions (NULL-safe)."""
-    versions = patient_history_replay(spark, source_dir)
+    versions = patient_versions(read_feed(spark, source_dir, "patient_feed"))
     w = Window.partitionBy("patient_id").orderBy("effective_from", "patient_sk")
     prev = F.lag("insurance_provider").over(w)
     first = F.row_number().over(w) == 1
@@ -131,7 +140,7 @@ def integrity_violations(versions: DataFrame, key: str, sk: str) -> DataFrame:
 
 
 def scd2_integrity_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    versions = patient_history_replay(spark, source_dir)
+    versions = patient_versions(read_feed(spark, source_dir, "patient_feed"))
     return integrity_violations(versions, "patient_id", "patient_sk")
 
 
@@ -217,8 +226,8 @@ def apply_landed_patients(spark: SparkSession, source_dir: str, landed: DataFram
     """
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     if not wh.exists("gold", "dim_patient"):
-        first, state = gold.versions(gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient)
-        wh.replace(first, "gold", "dim_patient", state)
+        first = gold.GoldBuild(spark, source_dir, first_run_as_of).dim_patient
+        wh.replace(first, "gold", "dim_patient", gold.version_slice())
     rows = S.cleanse_patients(landed, run_date)
     latest = latest_per_key(rows, ["patient_id"], order=("_source_file", "line_no"))
     gold.store_changes(wh, "dim_patient", latest, gold.PATIENT, config.to_date(run_date))

@@ -204,6 +204,30 @@ def upsert(target: DataFrame, delta: DataFrame, key: str) -> DataFrame:
     return kept.unionByName(delta.select(*target.columns))
 
 
+# A table that takes upserts is stored in this many slices by a hash of its key.
+UPSERT_SLICES = 64
+
+
+def upsert_stored(wh: Warehouse, namespace: str, name: str, delta: DataFrame, key: str, slices: int = UPSERT_SLICES) -> None:
+    """Merge ``delta``, one row per key, into a stored table or make it.
+
+    Only slices with a new or changed row are written again, so a replay writes nothing.
+    """
+    slice = F.pmod(F.xxhash64(key), F.lit(slices)).cast("int")
+    dealt = F.col(key)
+    if not wh.exists(namespace, name):
+        wh.replace(delta.repartition(dealt), namespace, name, slice)
+        return
+    delta = materialize(delta)
+    numbers = [r[0] for r in delta.select(slice).distinct().collect()]
+    stored = wh.read(namespace, name, F.col("slice").isin(numbers))
+    changed = [r[0] for r in delta.select(*stored.columns).exceptAll(stored).select(slice).distinct().collect()]
+    if changed:
+        touched = slice.isin(changed)
+        merged = upsert(wh.read(namespace, name, F.col("slice").isin(changed)), delta.where(touched), key)
+        wh.put(merged.repartition(dealt), namespace, name, slice)
+
+
 def landed_records(spark: SparkSession, landing_root: str, feed: str) -> DataFrame:
     """Well-formed landed records of a feed with a key (``_source_file``, ``line_no`` kept)."""
     rows = good_rows(_feed_lines(spark, landing_root, feed), feed)
@@ -217,12 +241,18 @@ def landed_patients(spark: SparkSession, landing_root: str) -> DataFrame:
     return latest_per_key(rows, ["patient_id"], order=("_source_file", "line_no")).drop("line_no")
 
 
-def upsert_patients(spark: SparkSession, source_dir: str, landing_root: str) -> DataFrame:
-    """Latest-per-patient table merged with the landed patient files."""
+def upsert_patients(spark: SparkSession, source_dir: str, landing_root: str, warehouse_root: str | None = None) -> DataFrame:
+    """Merge the landed patient files into the stored table of each patient's latest row.
+
+    A warehouse without that table gets it from the raw table first.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     data = schemas.names(schemas.PATIENT_COLUMNS)
-    target = latest_per_key(read_table(spark, source_dir, "patient_feed"), ["patient_id"]).select(*data)
-    delta = landed_patients(spark, landing_root).select(*data)
-    return upsert(target, delta, "patient_id")
+    if not wh.exists("raw", "latest_patients"):
+        target = latest_per_key(read_table(spark, source_dir, "patient_feed"), ["patient_id"]).select(*data)
+        upsert_stored(wh, "raw", "latest_patients", target, "patient_id")
+    upsert_stored(wh, "raw", "latest_patients", landed_patients(spark, landing_root).select(*data), "patient_id")
+    return wh.read("raw", "latest_patients")
 
 
 # -- reference SQL ------------------------------------------------------------

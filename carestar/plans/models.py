@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carestar import config
-from carestar.operators.graph import connected_components
+from carestar.operators.dedup import latest_per_key
 from carestar.plans import gold
 from carestar.runtime import scratch_path
+from carestar.sources.feeds import read_feed
 
 
 def patient_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Patients that probably are one person: linked through shared e-mail
-    addresses (case and outer spaces ignored), transitively."""
-    latest = gold.latest_patients(spark, source_dir)
-    email = F.lower(F.trim(F.col("email")))
-    edges = latest.select("patient_id", email.alias("_email")).filter(
-        F.col("_email").isNotNull() & (F.col("_email") != "")
-    )
-    labels = connected_components(edges, "patient_id", "_email")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return (
-        labels.join(sizes, "label")
-        .filter(F.col("cluster_size") >= 2)
-        .select("patient_id", F.col("label").alias("cluster_id"), "cluster_size")
-    )
+    """Patients that probably are one person, as they share an e-mail address (case
+    and outer spaces ignored).
+
+    A patient's latest row has one address, so patients linked by others share it too.
+    """
+    latest = latest_per_key(read_feed(spark, source_dir, "patient_feed"), ["patient_id"], columns=["patient_id", "email"])
+    people = latest.select("patient_id", F.lower(F.trim("email")).alias("_email")).filter("_email <> ''")
+    clusters = people.groupBy("_email").agg(
+        F.min("patient_id").alias("cluster_id"), F.count(F.lit(1)).alias("cluster_size")
+    ).filter("cluster_size >= 2")
+    return people.join(clusters, "_email").select("patient_id", "cluster_id", "cluster_size")
 
 
 # Risk tiers for outreach, from the latest assessment and visit behaviour.

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 
 from carestar import config, schemas
 from carestar.functions.cleanse import batch_day
-from carestar.operators.dedup import earliest_per_key
+from carestar.operators.dedup import earliest_per_key, latest_per_key
 from carestar.operators.joins import point_in_time_join
+from carestar.operators.scd2 import scd2_versions
 from carestar.plans import bronze, gold
 from carestar.plans import silver as S
 from carestar.plans import sqltext
-from carestar.plans.history import PATIENT_HISTORY_REPLAY_SQL, patient_history_replay
-from carestar.runtime import broadcast_if_small
+from carestar.plans.history import PATIENT_HISTORY_REPLAY_SQL
+from carestar.runtime import broadcast_if_small, materialize
 from carestar.sources.feeds import read_feed
 
 
@@ -244,7 +245,7 @@ def top_practitioners_per_branch(spark: SparkSession, source_dir: str,
 
 def patient_360(spark: SparkSession, source_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     g = gold.GoldBuild(spark, source_dir, as_of)
-    patients = g.dim_patient.filter("is_current").select("patient_id", "insurance_provider")
+    patients = latest_per_key(g.silver_patients, ["patient_id"], columns=["patient_id", "insurance_provider"])
     visits = g.latest("appointments", "patient_id", "appointment_date", "appointment_status").filter(F.col("patient_id").isNotNull()).groupBy("patient_id").agg(
         _count_if(_status() == "Completed").alias("completed_visits"),
         F.max(F.when(_status() == "Completed", F.col("appointment_date"))).alias("last_visit"),
@@ -284,7 +285,9 @@ def revenue_by_insurer_at_visit(spark: SparkSession, source_dir: str,
     visits = gold.GoldBuild(spark, source_dir, as_of).latest(
         "appointments", "patient_id", "appointment_date", "appointment_status", "payment_amount"
     ).filter((_status() == "Completed") & F.col("appointment_date").isNotNull())
-    matched = point_in_time_join(visits, patient_history_replay(spark, source_dir), "patient_id", "appointment_date",
+    patients = S.cleanse_patients(read_feed(spark, source_dir, "patient_feed"), batch_day("_batch_id"))
+    insurers = scd2_versions(patients, gold.PATIENT).select("patient_id", "effective_from", "effective_to", "insurance_provider")
+    matched = point_in_time_join(visits, materialize(insurers), "patient_id", "appointment_date",
                                  "insurance_provider", "insurance_provider")
     zero = F.lit(0).cast("decimal(22,2)")
     return matched.groupBy("insurance_provider").agg(

@@ -117,8 +117,7 @@ def _apply_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int
             latest = latest_per_key(g.silver(SCD2_SOURCE[name]), [spec.key])
             counts.append((name, gold.store_changes(wh, name, latest, spec, run_ts, g.epoch)))
         else:
-            rows, state = gold.versions(getattr(g, name))
-            counts.append((name, wh.replace(rows, "gold", name, state)))
+            counts.append((name, wh.replace(getattr(g, name), "gold", name, gold.version_slice())))
         g.__dict__[name] = wh.read("gold", name)
     newest = {feed: g.silver(feed).agg(F.max("_batch_id")).first()[0] or 0 for feed in gold.EVENT_KEYS}
 
@@ -197,9 +196,7 @@ def gold_history_rebuild(spark: SparkSession, source_dir: str, warehouse_root: s
     g = gold.GoldBuild(spark, source_dir, as_of)
     newest = {feed: g.silver(feed).agg(F.max("_batch_id")).first()[0] or 0 for feed in gold.EVENT_KEYS}
     for name, replay in HISTORIES.items():
-        rows, state = gold.versions(replay(spark, source_dir))
-        wh.replace(rows, "gold", name, state)
-        g.__dict__[name] = wh.read("gold", name)
+        g.__dict__[name] = replay(spark, source_dir, wh.root)
     g.build_lookups(gold.LOOKUPS)
     for name in gold.LOOKUPS:
         wh.replace(g.lookup(name), "gold", name, mark=newest[gold.LOOKUPS[name][0]])

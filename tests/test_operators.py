@@ -4,8 +4,10 @@ import datetime as dt
 import itertools
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
+from carestar.operators import facts, joins
 from carestar.operators.dedup import earliest_per_key, latest_per_key
 from carestar.operators.facts import fact_append
 from carestar.operators.graph import connected_components
@@ -104,6 +106,40 @@ def test_point_in_time_edges(spark):
     assert got == {"f1": 1, "f2": 2, "f3": None, "f4": None, "f5": None, "f6": None}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+def test_many_versions_of_one_key(spark, monkeypatch, broadcast_rows):
+    rng, start = random.Random(11), dt.datetime(2024, 1, 1)
+    days = sorted(rng.choices(range(900), k=1000))
+    versions = [(i, "hot", start + dt.timedelta(a), start + dt.timedelta(b) if i < 999 else None) for i, (a, b) in enumerate(zip(days, [*days[1:], 0]))]
+    versions += [(5000 + i, f"k{i}", start, start + dt.timedelta(i)) for i in range(40)]
+    dim = spark.createDataFrame(versions, "sk long, k string, effective_from timestamp_ntz, effective_to timestamp_ntz")
+    facts = [(i, rng.choice([*["hot"] * 40, None, "none", *[f"k{j}" for j in range(40)]]), rng.choice([None, *[dt.date(2023, 12, 20) + dt.timedelta(d) for d in range(950)]])) for i in range(4000)]
+    fact = spark.createDataFrame(facts, "id int, k string, d date")
+    spark.conf.set("carestar.broadcast.maxRows", broadcast_rows)
+    found = [joins.point_in_time_join(fact, dim, "k", "d", "sk", "fk").collect()]
+    assert len(found[0]) == len(facts)
+    monkeypatch.setattr(joins, "MANY_VERSIONS", 10_000)
+    found.append(joins.point_in_time_join(fact, dim, "k", "d", "sk", "fk").collect())
+    spark.conf.unset("carestar.broadcast.maxRows")
+    assert sorted(map(tuple, found[0])) == sorted(map(tuple, found[1])) and sum(r.fk is not None for r in found[0]) > 1000
+
+
+def test_rows_without_a_key_link_to_nothing(spark):
+    other = spark.createDataFrame([("a", 1), (None, 2)], "k string, sk long")
+    fact = spark.createDataFrame([("a", "x"), (None, "y"), (None, "y"), ("b", "z")], "k string, v string")
+    found = joins.key_link(fact, other, "k", "sk", "fk")
+    assert found.columns == ["k", "v", "fk"] and sorted((r.v, r.fk) for r in found.collect()) == [("x", 1), ("y", None), ("y", None), ("z", None)]
+
+
+def test_new_rows_leave_the_stored_table_in_place(spark, tmp_path):
+    spark.range(1000).selectExpr("cast(id AS string) AS id", "id AS x").write.parquet(str(tmp_path / "t"))
+    rows = spark.createDataFrame([("5", 0), ("new", 0), (None, 0)], "id string, x long")
+    found = facts.new_rows_only(rows, spark.read.parquet(str(tmp_path / "t")), "id")
+    assert {r.id for r in found.collect()} == {"new", None}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftSemi") == 1 and plan.count("rightHint=(strategy=broadcast)") == 2
+
+
 def test_lookup_extend_and_fact_append(spark):
     first = spark.createDataFrame([("m",), ("c",), (None,), ("c",)], "v string")
     dim = lookup_build(first, ["v"], "v_sk")

@@ -4,6 +4,7 @@ import pytest
 
 import helpers
 from carestar.plans import gold, history, ingest
+from carestar.sources.warehouse import Warehouse
 
 JOBS = {
     "backfill": lambda spark, folder, root: gold.fact_backfill_range(spark, folder, warehouse_root=root),
@@ -26,5 +27,21 @@ def test_backfill_leaves_loaded_ranges_alone(spark, tmp_path):
     january = gold.fact_backfill_range(spark, folder, "2025-01-01", "2025-02-01", warehouse_root=root).count()
     both = gold.fact_backfill_range(spark, folder, "2025-01-15", "2025-03-01", warehouse_root=root)
     february = both.where("appointment_date >= '2025-02-01'").count()
-    stored = spark.read.parquet(f"{root}/gold/fact_appointments/*")
+    stored = Warehouse(spark, root).read("gold", "fact_appointments")
     assert stored.count() == stored.select("appointment_id").distinct().count() == january + february
+
+
+def test_upsert_writes_only_the_slices_it_changes(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    rows = spark.range(500).selectExpr("cast(id AS string) AS k", "id AS v")
+    ingest.upsert_stored(wh, "n", "t", rows, "k", slices=8)
+
+    def files():
+        return {f for f in tmp_path.rglob("*.parquet")}
+
+    first = files()
+    ingest.upsert_stored(wh, "n", "t", rows.where("v = 7"), "k", slices=8)
+    assert files() == first
+    ingest.upsert_stored(wh, "n", "t", spark.createDataFrame([("7", -7), ("8", 8)], "k string, v long"), "k", slices=8)
+    assert len({f.parent.name for f in files() - first}) == 1
+    assert {r.k: r.v for r in wh.read("n", "t").collect()} == {str(i): i for i in range(500)} | {"7": -7}
