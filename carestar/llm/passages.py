@@ -142,7 +142,8 @@ def shared_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
             yield pa.RecordBatch.from_arrays([part["doc_id"], part["at"], pa.nulls(len(part), pa.int32()), part["right"], part["left"]], names)
 
     order, schema = ["right", "doc_id", "at"], "doc_id long, start int, stop int, right binary, left binary"
-    suffixes = runtime.materialize(dealt.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(pick, _SUFFIX))
+    # Not stored, as the suffixes are larger than the texts; finding the ranges runs ``pick`` twice.
+    suffixes = dealt.groupBy("block").cogroup(repeated.groupBy("block")).applyInArrow(pick, _SUFFIX)
     matches = runtime.materialize(suffixes.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(compare, schema))
     edges = matches.where("right IS NOT NULL").select("doc_id", F.col("start").alias("at"), "right", "left")
     across = edges.repartition(1).sortWithinPartitions(*order).mapInArrow(compare, schema)
