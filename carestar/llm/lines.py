@@ -5,8 +5,10 @@ digits are variable fields. So that other fields may vary too, a long line also
 wider templates of its leaf, which leave one half of the remaining words open. Lines whose
 template recurs across documents are dropped.
 
-Copied documents repeat their lines too, but what stands around a run of recurring lines is
-the same in all copies. So a template must recur in runs with different surroundings.
+Near copies of a document repeat its lines too. So documents are grouped by what they have beside recurring
+lines, and boilerplate must stand in several groups: the rest of a copied text is the same but for some
+words. It must also stand there in the same run of recurring lines, as a notice does; where copies
+have other lines changed, their runs differ.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -22,13 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carestar import runtime
+from carestar.llm import components, words
 
 LEADING_WORDS = 3
 # A template with an open half keeps this many words at least.
 FIXED_WORDS = 6
-# A document with this share of recurring text is a copy with changes rather than one with boilerplate.
-COPIED = 0.8
-DROPS = "lines_to_drop"
+# Near copies are found by runs of this many words, hashed into so many bins, and agree in this share of them.
+SHINGLE, BINS, ALIKE = 2, 64, 0.45
+SALTS = 16
+_NONE = np.uint64(2**64 - 1)
 _DIGIT = re.compile(rb"[0-9]")
 _LETTER = re.compile(rb"[A-Za-z\x80-\xff]")
 
@@ -55,11 +60,7 @@ def templates(line: bytes) -> list[int]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """All lines with a template: (doc_id, text_key, line, place, before, after, share, templates).
-
-    ``place`` counts the lines that are not blank, ``before`` and ``after`` are hashes of the nearest
-    such lines, ``share`` is the line's part of the text.
-    """
+    """All lines with a template: (doc_id, text_key, line, place, templates). ``place`` counts these lines alone."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,22 +68,18 @@ def _lines(docs: DataFrame) -> DataFrame:
             texts = pc.fill_null(batch["text"].cast(pa.large_binary()), b"")
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts):
                 text = text.as_py()
-                of, parts = _text_key(text), [(k, p) for k, p in enumerate(text.split(b"\n")) if p and not p.isspace()]
-                hashes = [0, *(xxhash.xxh32_intdigest(p) - (1 << 31) for _, p in parts), 1]
-                size = sum(len(p) for _, p in parts)
-                for place, (k, part) in enumerate(parts):
-                    if keys := templates(part):
-                        rows.append((doc_id, of, k, place, hashes[place], hashes[place + 2], len(part) / size, keys))
+                of = _text_key(text)
+                found = [(k, keys) for k, part in enumerate(text.split(b"\n")) if (keys := templates(part))]
+                rows += [(doc_id, of, k, place, keys) for place, (k, keys) in enumerate(found)]
                 if len(rows) > 50_000:
                     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
                     rows = []
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "text_key", "line", "place", "before", "after", "share", "templates"]
-    types = [pa.int64(), pa.int64(), *[pa.int32()] * 4, pa.float32(), pa.list_(pa.int64())]
-    schema = "doc_id long, text_key long, line int, place int, before int, after int, share float, templates array<long>"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    names = ["doc_id", "text_key", "line", "place", "templates"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())]
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text_key long, line int, place int, templates array<long>")
 
 
 def _text_key(text: bytes) -> int:
@@ -91,87 +88,157 @@ def _text_key(text: bytes) -> int:
     return key - (1 << 64) if key >> 63 else key
 
 
+def _with(hits: DataFrame, templates: DataFrame) -> DataFrame:
+    """Rows of ``hits`` whose template is in ``templates``; the commonest templates are split over several tasks."""
+    salted = hits.withColumn("salt", F.pmod("text_key", F.lit(SALTS)).cast("int"))
+    return salted.join(templates.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))), ["template", "salt"]).drop("salt")
+
+
 def _recurring(lines: DataFrame, min_documents: int) -> DataFrame:
-    """Lines whose template stands in ``min_documents`` different texts: (doc_id, text_key, line, template, origin).
+    """Lines whose template stands in ``min_documents`` different texts: (doc_id, text_key, line, template, run, whole).
 
-    Texts in which a template has the same ``origin`` count as copies of each other.
+    ``run`` stands for the recurring lines around it, and ``whole`` says that the template leaves no half of the line open.
     """
     texts = lines.select(F.explode("templates").alias("template"), "text_key").distinct()
-    often = texts.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents).select("template")
-    hits = lines.select("doc_id", "text_key", F.struct("place", "line", "before", "after", "share").alias("at"), F.explode("templates").alias("template"))
-    found = hits.join(often, "template").groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("at", "template")).alias("hits"))
+    often = texts.groupBy("template").agg(F.count("*").alias("n")).where(F.col("n") >= min_documents)
+    hits = _with(lines.select("doc_id", "text_key", "line", "place", F.posexplode("templates").alias("width", "template")), often)
+    found = hits.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct("place", "n", "template", "width", "line")).alias("hits"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, of, hits in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "hits"))):
-                origin = origins([(*h["at"].values(), h["template"]) for h in hits])
-                rows += [(doc_id, of, h["at"]["line"], h["template"], origin[h["template"]]) for h in hits]
+            for doc_id, of, own in zip(*(batch[c].to_pylist() for c in ("doc_id", "text_key", "hits"))):
+                own = [tuple(h.values()) for h in own]
+                run = runs(own)
+                rows += [(doc_id, of, line, template, run[place], width == 0) for place, _, template, width, line in own]
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "text_key", "line", "template", "origin"]
-    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-    return found.mapInArrow(run, "doc_id long, text_key long, line int, template long, origin long")
+    names = ["doc_id", "text_key", "line", "template", "run", "whole"]
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.bool_()]
+    return found.mapInArrow(run, "doc_id long, text_key long, line int, template long, run long, whole boolean")
 
 
-def origins(hits: list[tuple]) -> dict[int, int]:
-    """For each template of a document's recurring lines, a number that copies of the document share.
+def runs(hits: list[tuple]) -> dict[int, int]:
+    """For the place of each recurring line a number for the run that it stands in, from (place, texts with the template, template, ...).
 
-    ``hits`` has (place, line, before, after, share, template). The number comes from the lines around the
-    run of recurring lines that the template stands in. Where nearly all of the text recurs, the other lines are
-    changes to a copy; then it is the least template.
+    Lines of a run are told apart by their commonest template.
     """
-    places = {h[0]: h for h in hits}
-    if sum(h[4] for h in places.values()) >= COPIED:
-        return dict.fromkeys((h[5] for h in hits), min(h[5] for h in hits))
-    around, run = {}, []
-    for place in sorted(places):
+    commonest: dict[int, tuple] = {}
+    for place, *template in hits:
+        commonest[place] = max(commonest.get(place, (0, 0)), tuple(template[:2]))
+    out, run = {}, []
+    for place in sorted(commonest):
         run.append(place)
-        if place + 1 not in places:
-            around |= dict.fromkeys(run, (places[run[0]][2] << 32) + places[place][3])
+        if place + 1 not in commonest:
+            # Python hashes whole numbers alike in every process.
+            out |= dict.fromkeys(run, hash(tuple(commonest[p][1] for p in run)))
             run = []
-    out: dict[int, int] = {}
-    for h in hits:
-        out[h[5]] = min(out.get(h[5], around[h[0]]), around[h[0]])
     return out
 
 
+def sketches(texts: pa.Array) -> np.ndarray:
+    """For each text the least hash of its pairs of words in each of 64 bins, and the line where that pair begins.
+
+    The hash is in the upper half of each number. Bins without a pair have the greatest number.
+    """
+    out = np.full((len(texts), BINS), _NONE)
+    edges = np.append(0, np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)))
+    for b in words.blocks(texts):
+        grams = words.ngrams(b.hashes, SHINGLE)
+        at = np.flatnonzero(words.inside(b.first, SHINGLE))
+        text = np.searchsorted(b.first, at, side="right") - 1
+        # Line breaks before a word, less those before its text.
+        breaks = np.append(0, np.cumsum(b.data == 10))
+        line = breaks[b.starts[at]] - breaks[edges[b.row + text] - edges[b.row]]
+        value = (grams[at] >> np.uint64(32) << np.uint64(32)) | line.astype(np.uint64)
+        np.minimum.at(out, (b.row + text, (grams[at] % np.uint64(BINS)).astype(np.int64)), value)
+    return out
+
+
+def own_bins(sketch: np.ndarray, recurring: list[int]) -> bytes:
+    """Two bytes for each bin of a text: 0 without a pair of words, 1 where that is in a recurring line, else of its hash."""
+    found = np.where(np.isin(sketch & np.uint64(0xFFFFFFFF), np.array(recurring, dtype=np.uint64)), 1, (sketch >> np.uint64(32)).astype(np.uint16) | 2)
+    return np.where(sketch == _NONE, 0, found).astype(np.uint16).tobytes()
+
+
+def alike(a: list[bytes], b: list[bytes]) -> np.ndarray:
+    """Whether texts agree in so many bins, recurring lines left out, that most of their words must be the same."""
+    a, b = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, BINS) for x in (a, b))
+    filled = (a != 1) & (b != 1) & ((a | b) > 0)
+    return ((a == b) & filled).sum(1) >= ALIKE * np.maximum(filled.sum(1), 1)
+
+
+def _groups(docs: DataFrame, hits: DataFrame) -> DataFrame:
+    """Groups of near copies among the texts with recurring lines: (node, component), keys of texts."""
+    recurring = hits.groupBy("text_key").agg(F.collect_set(F.when(F.col("whole"), F.col("line"))).alias("lines"))
+    texts = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array([row.tobytes() for row in sketches(batch["text"])], pa.binary())], ["text_key", "sketch"])
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bins = [own_bins(np.frombuffer(s, np.uint64), lines) for s, lines in zip(batch["sketch"].to_pylist(), batch["lines"].to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch["text_key"], pa.array(bins, pa.binary())], ["text_key", "bins"])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                same = alike(batch["a_bins"].to_pylist(), batch["b_bins"].to_pylist())
+                yield batch.select(["a", "b"]).filter(pa.array(same))
+
+    sketched = texts.mapInArrow(sketch, "text_key long, sketch binary").join(recurring, "text_key")
+    bins = runtime.materialize(sketched.mapInArrow(reduce, "text_key long, bins binary").dropDuplicates(["text_key"]))
+    # Texts that agree in four neighbouring bins are compared, each with the first of them.
+    places = F.sequence(F.lit(0), F.lit(BINS // 4 - 1))
+    keys = bins.select("text_key", F.explode(F.transform(places, lambda k: F.struct(k.alias("k"), F.substring(F.col("bins"), k * 8 + 1, F.lit(8)).alias("four")))).alias("key"))
+    keys = keys.where(F.col("key.four") != F.lit(bytes(8)))
+    first = keys.groupBy("key").agg(F.min("text_key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    pairs = keys.join(first, "key").select(F.col("text_key").alias("a"), "b").where("a <> b").distinct()
+    for end in ("a", "b"):
+        pairs = pairs.join(bins.select(F.col("text_key").alias(end), F.col("bins").alias(f"{end}_bins")), end)
+    return components.components(pairs.mapInArrow(verify, "a long, b long"))
+
+
 def drop_boilerplate(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     """``docs`` (doc_id, text, ...) without the lines whose template recurs across documents.
 
     The other lines, blank ones included, keep their order and text. Adds ``n_lines`` and
     ``n_dropped``, which replace input columns of these names. A null text stays null and has
-    no lines; an empty one has one. Repeated rows are treated alike. Copies of a document count once, and
-    lose a line only if ``min_documents`` documents have it that are not copies of each other.
+    no lines; an empty one has one. Repeated rows are treated alike. Near copies of a document count once: a line
+    goes only if ``min_documents`` documents have its template in the same run of such lines and are not copies of each other.
     """
     hits = runtime.materialize(_recurring(runtime.materialize(_lines(docs)), min_documents))
-    counts = hits.select("template", "origin").distinct().groupBy("template").agg(F.count("*").alias("n"))
-    found = counts.where(F.col("n") >= min_documents).select("template")
-    drops = hits.join(found, "template").groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("line").alias("drops"))
+    groups = _groups(docs, hits)
+    grouped = hits.select("template", "run", "text_key").distinct().join(groups, F.col("text_key") == F.col("node"), "left")
+    counts = grouped.select("template", "run", F.coalesce("component", "text_key").alias("origin")).distinct().groupBy("template", "run").agg(F.count("*").alias("n"))
+    drops = _with(hits, counts.where(F.col("n") >= min_documents).select("template").distinct()).groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text")).agg(F.collect_set("line").alias("drops"))
     kept = docs.select(*[docs[c] for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")])
     # A repeated doc_id may stand for different texts.
     joined = kept.join(drops, kept["doc_id"].eqNullSafe(drops["of_doc"]) & (F.xxhash64(kept["text"]) == drops["of_text"]), "left")
-    return _without(joined.select(*[kept[c] for c in kept.columns], drops["drops"].alias(DROPS)), kept.columns)
+    return _without(joined.select(F.struct(*[kept[c] for c in kept.columns]).alias("doc"), drops["drops"]))
 
 
-def _without(joined: DataFrame, columns: list[str]) -> DataFrame:
-    """Cuts the lines numbered in the last column."""
+def _without(joined: DataFrame) -> DataFrame:
+    """The columns of ``doc`` with its text cut by the lines numbered in ``drops``."""
+    columns = joined.schema["doc"].dataType.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, total, gone = [], [], []
-            for text, drops in zip(batch["text"].to_pylist(), batch[DROPS].to_pylist()):
+            texts, total, gone, docs = [], [], [], dict(zip(columns, batch["doc"].flatten()))
+            for text, drops in zip(docs["text"].to_pylist(), batch["drops"].to_pylist()):
                 parts = [] if text is None else text.split("\n")
                 out = set(drops) if drops else ()
                 texts.append("\n".join(p for k, p in enumerate(parts) if k not in out) if out else text)
                 total.append(len(parts))
                 gone.append(len(out))
-            new = {"text": pa.array(texts, pa.string())}
-            yield pa.RecordBatch.from_arrays([*(new.get(c, batch[c]) for c in columns), pa.array(total, pa.int32()), pa.array(gone, pa.int32())], [*columns, "n_lines", "n_dropped"])
+            docs["text"] = pa.array(texts, pa.string())
+            yield pa.RecordBatch.from_arrays([*docs.values(), pa.array(total, pa.int32()), pa.array(gone, pa.int32())], [*columns, "n_lines", "n_dropped"])
 
-    fields = [joined.schema[c] for c in columns]
-    return joined.mapInArrow(run, T.StructType([*fields, T.StructField("n_lines", T.IntegerType()), T.StructField("n_dropped", T.IntegerType())]))
+    added = [T.StructField("n_lines", T.IntegerType()), T.StructField("n_dropped", T.IntegerType())]
+    return joined.mapInArrow(run, T.StructType([*joined.schema["doc"].dataType.fields, *added]))
 
 
 def line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:

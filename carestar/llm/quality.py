@@ -125,8 +125,8 @@ def score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:
 
 
 def held_out() -> Column:
-    """Documents that no label is learned from."""
-    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    """Documents that no label is learned from. Those without a doc_id have no label."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
 
 
 def fit_quality(spark: SparkSession, source_dir: str) -> Model:

@@ -25,3 +25,19 @@ def test_rows_without_an_id_stay_and_repeated_rows_go(spark, docs, prose):
     assert sorted(r.text for r in kept.collect()) == sorted(texts)
     mixed = corpus_pipeline.order_for_training(spark, kept, "")
     assert sorted(r.text for r in mixed.collect()) == sorted(texts) and mixed.columns == [*corpus.columns, "pass", "position"]
+
+
+def test_stages_take_odd_rows_and_any_column_name(spark, docs, odd, tmp_path):
+    labels = spark.createDataFrame([(7, 1, 0), (2, 0, 0)], "doc_id long, quality int, toxic int")
+    odd.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, "word by word")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["row_number", "row_key", "quality_score", "mixed", "key", "doc", "Component_ID", "drops", "stays", "score"]
+    named = odd.select("*", *[F.lit(k).alias(n) for k, n in enumerate(names)])
+    for _, stage in corpus_pipeline.STAGES:
+        stage(spark, named, str(tmp_path)).write.mode("overwrite").parquet(f"{tmp_path}/out")
+        found = spark.read.parquet(f"{tmp_path}/out")
+        # Two labels teach no classifier to keep anything.
+        assert found.count() > 0 or stage is corpus_pipeline.keep_good
+        assert found.count() <= 27 and {tuple(r) for r in found.select(*names).collect()} <= {tuple(range(len(names)))}
+        assert stage(spark, named.limit(0), str(tmp_path)).count() == 0

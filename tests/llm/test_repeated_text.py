@@ -1,5 +1,6 @@
 """Substring dedup, shared passages, line dedup and decontamination against plain versions."""
 
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -142,3 +143,25 @@ def test_decontamination_of_odd_rows(spark, odd, docs):
     assert decontaminate.drop_contaminated(odd, table).count() == 9
     assert decontaminate.drop_contaminated(odd, table.limit(0)).count() == 9
     assert decontaminate.contained_items(docs([]), table).count() == 0
+
+
+def test_near_copies_of_a_page_lose_no_line(docs, prose):
+    # One page with short lines that all copies keep, and long ones in which each copy changes some words.
+    page = [prose(4 if k % 2 else 25, 9000 + k) for k in range(30)]
+    texts = []
+    for copy in range(35):
+        rng = random.Random(copy)
+        texts.append("\n".join(" ".join(prose(1, rng.random()) if len(line.split()) > 4 and rng.random() < 0.07 else w for w in line.split()) for line in page))
+    assert lines.drop_boilerplate(docs(texts)).where("n_dropped > 0").count() == 0
+
+
+def test_a_notice_that_fills_short_documents_goes(docs, prose):
+    notice = f"{prose(30, 9100)}\n{prose(25, 9101)}"
+    found = lines.drop_boilerplate(docs([f"{notice}\n{prose(8, k)}" for k in range(40)])).collect()
+    assert {r.n_dropped for r in found} == {2} and {r.text for r in found} == {prose(8, k) for k in range(40)}
+
+
+def test_any_column_name_is_kept(docs, prose):
+    corpus = docs([prose(9, 1)]).selectExpr("*", "1 AS lines_to_drop", "2 AS drops", "3 AS doc", "4 AS text_key")
+    (row,) = lines.drop_boilerplate(corpus).collect()
+    assert (row.lines_to_drop, row.drops, row.doc, row.text_key, row.n_dropped) == (1, 2, 3, 4, 0)
