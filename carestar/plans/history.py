@@ -16,11 +16,11 @@ from carestar.functions.cleanse import batch_day
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import new_rows_only
 from carestar.operators.keys import lookup_build, lookup_new_members
-from carestar.operators.scd2 import scd2_replay, ts_literal, with_hash
+from carestar.operators.scd2 import scd2_replay, scd2_versions, ts_literal, with_hash
 from carestar.plans import gold
 from carestar.plans import silver as S
 from carestar.plans import sqltext
-from carestar.runtime import scratch_path
+from carestar.runtime import materialize, scratch_path
 from carestar.sources.feeds import read_feed
 from carestar.sources.warehouse import Warehouse
 
@@ -31,6 +31,12 @@ def patient_versions(raw_patients: DataFrame, epoch=config.EPOCH) -> DataFrame:
     return scd2_replay(rows, gold.PATIENT, epoch)
 
 
+def patient_insurers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each patient's insurer over time, from the versions of :func:`patient_history_replay`."""
+    rows = S.cleanse_patients(read_feed(spark, source_dir, "patient_feed"), batch_day("_batch_id"))
+    return materialize(scd2_versions(rows, gold.PATIENT).select("patient_id", "effective_from", "effective_to", "insurance_provider"))
+
+
 def _stored_history(spark: SparkSession, name: str, versions: DataFrame, warehouse_root: str | None) -> DataFrame:
     """Write a dimension's full history in place of what the warehouse has of it."""
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))

@@ -15,12 +15,11 @@ from carestar import config, schemas
 from carestar.functions.cleanse import batch_day
 from carestar.operators.dedup import earliest_per_key, latest_per_key
 from carestar.operators.joins import point_in_time_join
-from carestar.operators.scd2 import scd2_versions
 from carestar.plans import bronze, gold
 from carestar.plans import silver as S
 from carestar.plans import sqltext
-from carestar.plans.history import PATIENT_HISTORY_REPLAY_SQL
-from carestar.runtime import broadcast_if_small, materialize
+from carestar.plans.history import PATIENT_HISTORY_REPLAY_SQL, patient_insurers
+from carestar.runtime import broadcast_if_small
 from carestar.sources.feeds import read_feed
 
 
@@ -285,9 +284,7 @@ def revenue_by_insurer_at_visit(spark: SparkSession, source_dir: str,
     visits = gold.GoldBuild(spark, source_dir, as_of).latest(
         "appointments", "patient_id", "appointment_date", "appointment_status", "payment_amount"
     ).filter((_status() == "Completed") & F.col("appointment_date").isNotNull())
-    patients = S.cleanse_patients(read_feed(spark, source_dir, "patient_feed"), batch_day("_batch_id"))
-    insurers = scd2_versions(patients, gold.PATIENT).select("patient_id", "effective_from", "effective_to", "insurance_provider")
-    matched = point_in_time_join(visits, materialize(insurers), "patient_id", "appointment_date",
+    matched = point_in_time_join(visits, patient_insurers(spark, source_dir), "patient_id", "appointment_date",
                                  "insurance_provider", "insurance_provider")
     zero = F.lit(0).cast("decimal(22,2)")
     return matched.groupBy("insurance_provider").agg(

@@ -14,6 +14,7 @@ and the next one goes on from the complete tables.
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,12 @@ from pyspark.sql import functions as F
 from carestar import config
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.facts import new_rows_only
-from carestar.operators.keys import lookups_new_members
-from carestar.plans import bronze, gold, history
+from carestar.operators.keys import lookups_new_members, max_key
+from carestar.plans import bronze, gold, history, ingest
 from carestar.plans import silver as S
-from carestar.runtime import scratch_path
+from carestar.runtime import materialize, scratch_path
+from carestar.sources import landing
+from carestar.sources.feeds import read_table
 from carestar.sources.warehouse import Warehouse
 
 BRONZE = {
@@ -155,7 +158,7 @@ def _apply_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int
     return counts
 
 
-def medallion_run(spark: SparkSession, source_dir: str, warehouse_root: str | None = None,
+def medallion_run(spark: SparkSession, source_dir: str | tuple[str, str], warehouse_root: str | None = None,
                   as_of=config.DEFAULT_AS_OF) -> DataFrame:
     """Build all thirty tables for one run date, in dependency order.
 
@@ -170,6 +173,55 @@ def medallion_run(spark: SparkSession, source_dir: str, warehouse_root: str | No
     return _counts(spark, counts)
 
 
+def landing_to_gold_run(spark: SparkSession, source_dir: str, landing_root: str, batch_id: int, as_of,
+                        warehouse_root: str | None = None, first_run_as_of=config.DEFAULT_AS_OF) -> DataFrame:
+    """The whole daily job: load newly landed files as batch ``batch_id`` and bring every layer up to date.
+
+    Enters the feed files in the manifest, appends the rows of accepted files to the raw tables and an
+    entry for each pending file to the ledger, rebuilds bronze and silver and applies them to gold. A warehouse without
+    gold tables gets them from the raw tables in ``source_dir`` first. Returns a row for each row that was inserted into
+    or closed in the ledger and the gold tables. Each run needs a greater batch id than all before.
+    """
+    wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
+    if not wh.exists("gold", "fact_treatments"):
+        medallion_run(spark, source_dir, wh.root, first_run_as_of)
+    if not wh.exists("landing", "ledger"):
+        wh.replace(read_table(spark, source_dir, "load_ledger").select(*ingest.LEDGER_COLUMNS), "landing", "ledger")
+    files = landing.feed_files(landing.list_landing(spark, landing_root))
+    manifest = wh.read("landing", "manifest") if wh.exists("landing", "manifest") else landing.empty_manifest(spark)
+    wh.replace(landing.refresh_manifest(files, manifest, as_of), "landing", "manifest")
+
+    raw = f"{wh.root}/raw_batches"
+    entries = materialize(ingest.load_batch(spark, landing_root, wh.read("landing", "ledger"), raw, batch_id, as_of))
+    wh.append(entries.select(*ingest.LEDGER_COLUMNS), "landing", "ledger")
+    # What is stored is never changed, so these still show the state before the run after it.
+    before = {name: wh.read("gold", name) for name in [*SCD2, *gold.LOOKUPS, *FACTS]}
+    medallion_run(spark, (source_dir, raw), wh.root, as_of)
+    changes = [entries.select(F.lit("load_ledger").alias("table_name"), F.col("path").alias("natural_key"), F.lit(None).cast("bigint").alias("surrogate_key"), F.lit("inserted").alias("change"))]
+    for name, old in before.items():
+        changes += _changes(name, old, wh.read("gold", name))
+    return reduce(DataFrame.unionByName, changes)
+
+
+def _changes(name: str, old: DataFrame, new: DataFrame) -> list[DataFrame]:
+    """Rows inserted into a gold table, and versions closed in it."""
+    if name in SCD2:
+        key, sk = SCD2[name].key, SCD2[name].sk
+    elif name in gold.LOOKUPS:
+        _, (key, *_), sk = gold.LOOKUPS[name]
+    else:
+        key, sk = FACTS[name], "assessment_sk" if name == "fact_assessments" else None
+
+    def rows(df: DataFrame, change: str) -> DataFrame:
+        number = F.lit(None) if sk is None else F.col(sk)
+        return df.select(F.lit(name).alias("table_name"), F.col(key).alias("natural_key"), number.cast("bigint").alias("surrogate_key"), F.lit(change).alias("change"))
+
+    found = [rows(new_rows_only(new, old, key) if sk is None else new.where(F.col(sk) > max_key(old, sk)), "inserted")]
+    if name in SCD2:
+        found.append(rows(new.where("NOT is_current").join(old.where("is_current").select(sk), sk, "left_semi"), "closed"))
+    return found
+
+
 HISTORIES = {
     "dim_patient": history.patient_history_replay,
     "dim_practitioner": history.practitioner_history_replay,

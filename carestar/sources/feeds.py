@@ -20,7 +20,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_feed(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A raw feed table with its declared columns, in declared order."""
-    df = read_table(spark, root, table)
-    return df.select(*schemas.raw_columns(table))
+def read_feed(spark: SparkSession, root: str | tuple[str, str], table: str) -> DataFrame:
+    """A raw feed table with its declared columns, in declared order.
+
+    ``root`` is the folder of the raw tables, or that and a folder with batches loaded since.
+    """
+    base, loaded = (root, None) if isinstance(root, str) else root
+    rows = read_table(spark, base, table).select(*schemas.raw_columns(table))
+    if loaded is None:
+        return rows
+    return rows.unionByName(spark.read.schema(rows.schema).parquet(f"{loaded}/{table}"))

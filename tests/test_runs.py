@@ -142,6 +142,33 @@ def test_a_later_run_reads_and_writes_only_what_is_new(spark, feeds, tmp_path, m
     assert len(wh.superseded("gold", "dim_patient")) == 2
 
 
+def test_the_daily_job_loads_landed_files_into_every_layer(spark, feeds, tmp_path):
+    columns = schemas.names(schemas.FILE_COLUMNS["treatments"])
+    folder = tmp_path / "in" / "landing" / "treatments" / "data"
+    folder.mkdir(parents=True)
+
+    def land(name, *rows):
+        lines = [",".join(columns), *(",".join(str(r.get(c, "")) for c in columns) for r in rows)]
+        (folder / name).write_text("\n".join(lines))
+
+    old = f"{feeds[0]}/load_ledger.parquet"
+    if not os.path.exists(old):
+        spark.createDataFrame([], "feed string, batch_id bigint, path string, loaded_time timestamp_ntz, status string, row_count bigint").write.parquet(old)
+
+    def run(batch_id):
+        found = runs.landing_to_gold_run(spark, feeds[0], str(tmp_path / "in"), batch_id, "2025-03-06 06:00:00", str(tmp_path / "warehouse"), "2025-03-04")
+        return sorted(tuple(r) for r in found.collect())
+
+    land("a.csv", {"treatment_id": "T1", "therapy_type": "Late"}, {"treatment_id": "T9", "assessment_id": "S1", "therapy_type": "Music"})
+    (folder / "empty.csv").touch()
+    path = "landing/treatments/data/"
+    assert run(20250306000) == [("dim_therapy_type", "Late", 2, "inserted"), ("dim_therapy_type", "Music", 3, "inserted"), ("fact_treatments", "T9", None, "inserted"),
+                                ("load_ledger", f"{path}a.csv", None, "inserted"), ("load_ledger", f"{path}empty.csv", None, "inserted")]
+    assert run(20250307000) == []
+    wh = runs.Warehouse(spark, str(tmp_path / "warehouse"))
+    assert {r.file_name for r in wh.read("landing", "manifest").collect()} == {"a.csv", "empty.csv"} and wh.read("silver", "silver_treatments").count() == 3
+
+
 def test_a_month_is_read_alone(spark, feeds, tmp_path):
     root = str(tmp_path)
     rows = gold.fact_backfill_range(spark, feeds[1], "2025-03-01", "2025-04-01", warehouse_root=root)
