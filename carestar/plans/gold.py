@@ -428,35 +428,35 @@ _SILVER_TREATMENT_COLS = S.TREATMENT_LEAD + [
     "_source_file",
 ]
 
-LATEST_SILVER_PATIENTS_SQL = sqltext.latest(S.SILVER_PATIENTS_SQL, "patient_id", _SILVER_PATIENT_COLS)
+LATEST_SILVER_PATIENTS_SQL = sqltext.latest(sqltext.silver("patients"), "patient_id", _SILVER_PATIENT_COLS)
 LATEST_SILVER_PRACTITIONERS_SQL = sqltext.latest(
-    S.SILVER_PRACTITIONERS_SQL, "doctor_id", _SILVER_PRACTITIONER_COLS)
-LATEST_SILVER_BRANCHES_SQL = sqltext.latest(S.SILVER_BRANCHES_SQL, "branch_id", _SILVER_BRANCH_COLS)
+    sqltext.silver("practitioners"), "doctor_id", _SILVER_PRACTITIONER_COLS)
+LATEST_SILVER_BRANCHES_SQL = sqltext.latest(sqltext.silver("branches"), "branch_id", _SILVER_BRANCH_COLS)
 LATEST_SILVER_APPOINTMENTS_SQL = sqltext.latest(
-    S.SILVER_APPOINTMENTS_SQL, "appointment_id", _SILVER_APPOINTMENT_COLS, "f")
+    sqltext.silver("appointments"), "appointment_id", _SILVER_APPOINTMENT_COLS, "f")
 LATEST_SILVER_ASSESSMENTS_SQL = sqltext.latest(
-    S.SILVER_ASSESSMENTS_SQL, "assessment_id", _SILVER_ASSESSMENT_COLS, "f")
+    sqltext.silver("assessments"), "assessment_id", _SILVER_ASSESSMENT_COLS, "f")
 LATEST_SILVER_TREATMENTS_SQL = sqltext.latest(
-    S.SILVER_TREATMENTS_SQL, "treatment_id", _SILVER_TREATMENT_COLS, "f")
+    sqltext.silver("treatments"), "treatment_id", _SILVER_TREATMENT_COLS, "f")
 
 DIM_PATIENT_SQL = sqltext.scd2_first_run(LATEST_SILVER_PATIENTS_SQL, PATIENT)
 DIM_PRACTITIONER_SQL = sqltext.scd2_first_run(LATEST_SILVER_PRACTITIONERS_SQL, PRACTITIONER)
 DIM_BRANCH_SQL = sqltext.scd2_first_run(LATEST_SILVER_BRANCHES_SQL, BRANCH)
 DIM_LOCATION_SQL = sqltext.scd2_first_run(LATEST_SILVER_BRANCHES_SQL, LOCATION)
 
-DIM_APPOINTMENT_TYPE_SQL = sqltext.lookup(S.SILVER_APPOINTMENTS_SQL, "appointment_type", "appointment_type_sk")
-DIM_PAYMENT_SQL = sqltext.lookup(S.SILVER_APPOINTMENTS_SQL, "payment_status", "payment_status_sk")
-DIM_ASSESSMENT_TYPE_SQL = sqltext.lookup(S.SILVER_ASSESSMENTS_SQL, "assessment_type", "assessment_type_sk")
+DIM_APPOINTMENT_TYPE_SQL = sqltext.lookup(sqltext.silver("appointments"), "appointment_type", "appointment_type_sk")
+DIM_PAYMENT_SQL = sqltext.lookup(sqltext.silver("appointments"), "payment_status", "payment_status_sk")
+DIM_ASSESSMENT_TYPE_SQL = sqltext.lookup(sqltext.silver("assessments"), "assessment_type", "assessment_type_sk")
 DIM_MEDICATION_SQL = sqltext.lookup(
-    S.SILVER_ASSESSMENTS_SQL, "medication_prescribed", "medication_prescribed_sk")
-DIM_MEDICATION_NAME_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "medication_name", "medication_name_sk")
-DIM_THERAPY_TYPE_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "therapy_type", "therapy_type_sk")
-DIM_TREATMENT_STATUS_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "treatment_status", "treatment_status_sk")
-DIM_TREATMENT_TYPE_SQL = sqltext.lookup(S.SILVER_TREATMENTS_SQL, "treatment_type", "treatment_type_sk")
+    sqltext.silver("assessments"), "medication_prescribed", "medication_prescribed_sk")
+DIM_MEDICATION_NAME_SQL = sqltext.lookup(sqltext.silver("treatments"), "medication_name", "medication_name_sk")
+DIM_THERAPY_TYPE_SQL = sqltext.lookup(sqltext.silver("treatments"), "therapy_type", "therapy_type_sk")
+DIM_TREATMENT_STATUS_SQL = sqltext.lookup(sqltext.silver("treatments"), "treatment_status", "treatment_status_sk")
+DIM_TREATMENT_TYPE_SQL = sqltext.lookup(sqltext.silver("treatments"), "treatment_type", "treatment_type_sk")
 DIM_DIAGNOSIS_SQL = f"""
 SELECT row_number() OVER (ORDER BY diagnosis_code NULLS LAST, severity_level NULLS LAST)
     AS diagnosis_code_sk, diagnosis_code, severity_level
-FROM (SELECT DISTINCT diagnosis_code, severity_level FROM ({S.SILVER_ASSESSMENTS_SQL}) s
+FROM (SELECT DISTINCT diagnosis_code, severity_level FROM ({sqltext.silver('assessments')}) s
       WHERE diagnosis_code IS NOT NULL) d
 """
 

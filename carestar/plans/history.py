@@ -269,15 +269,15 @@ FROM starts
 
 
 PATIENT_HISTORY_REPLAY_SQL = replay_sql(
-    S.silver_patients_sql(_LOAD_DAY_SQL), gold.PATIENT,
+    sqltext.silver("patients_by_load"), gold.PATIENT,
     ["patient_id", *gold.PATIENT.attributes, "_batch_id", "_source_file"])
 _BRANCH_COLUMNS = (
     ["branch_id", "branch_name", "branch_type", "address", "city", "state", "zip_code", "phone",
      "email", "manager_name", "opening_date", "total_beds", "emergency_services",
      "mental_health_unit", "operating_hours", "working_hours", "accreditation", "region",
      "latitude", "longitude", "status", "_batch_id", "_source_file"])
-BRANCH_HISTORY_REPLAY_SQL = replay_sql(S.silver_branches_sql(_LOAD_DAY_SQL), gold.BRANCH, _BRANCH_COLUMNS)
-LOCATION_HISTORY_REPLAY_SQL = replay_sql(S.silver_branches_sql(_LOAD_DAY_SQL), gold.LOCATION, _BRANCH_COLUMNS)
+BRANCH_HISTORY_REPLAY_SQL = replay_sql(sqltext.silver("branches_by_load"), gold.BRANCH, _BRANCH_COLUMNS)
+LOCATION_HISTORY_REPLAY_SQL = replay_sql(sqltext.silver("branches_by_load"), gold.LOCATION, _BRANCH_COLUMNS)
 
 PATIENT_SNAPSHOT_AS_OF_SQL = f"""
 SELECT patient_id, patient_sk, insurance_provider, city, hash_value FROM ({PATIENT_HISTORY_REPLAY_SQL}) v
@@ -299,7 +299,7 @@ HAVING count(*) FILTER (WHERE _n > 1 AND _prev IS DISTINCT FROM insurance_provid
 """
 
 THERAPY_TYPE_LOOKUP_EXTEND_SQL = f"""
-WITH s AS ({S.SILVER_TREATMENTS_SQL}),
+WITH s AS ({sqltext.silver('treatments')}),
 run1 AS (SELECT row_number() OVER (ORDER BY therapy_type) AS therapy_type_sk, therapy_type
          FROM (SELECT DISTINCT therapy_type FROM s WHERE therapy_type IS NOT NULL
                AND _batch_id < 20240401000) d),

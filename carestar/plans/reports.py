@@ -604,9 +604,9 @@ DUPLICATE_KEY_REPORT_SQL = "\nUNION ALL\n".join(
 LAYER_RECONCILIATION_SQL = f"""
 WITH c AS (
   SELECT 'patients' AS feed, (SELECT count(*) FROM patient_feed) AS raw_rows,
-    (SELECT count(*) FROM ({S.SILVER_PATIENTS_SQL}) s) AS silver_rows,
+    (SELECT count(*) FROM ({sqltext.silver('patients')}) s) AS silver_rows,
     (SELECT count(*) FROM patient_feed WHERE patient_id IS NULL) AS quarantine_rows,
-    (SELECT count(*) FROM ({S.REJECTED_PATIENTS_SQL}) r) AS rejected_rows
+    (SELECT count(*) FROM rejected_patients) AS rejected_rows
   UNION ALL SELECT 'practitioners', (SELECT count(*) FROM practitioner_feed),
     (SELECT count(*) FROM practitioner_feed WHERE doctor_id IS NOT NULL),
     (SELECT count(*) FROM practitioner_feed WHERE doctor_id IS NULL), 0

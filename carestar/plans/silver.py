@@ -225,145 +225,3 @@ def silver_practitioners(spark: SparkSession, source_dir: str, as_of=config.DEFA
 
 def rejected_patients(spark: SparkSession, source_dir: str, as_of=config.DEFAULT_AS_OF) -> DataFrame:
     return reject_patients(read_feed(spark, source_dir, "patient_feed"), as_of)
-
-
-# -- reference SQL ------------------------------------------------------------
-
-_TIME_RE = "([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?"
-
-
-def _time_sql(c: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({c}, '{_TIME_RE}') THEN lpad(split_part({c}, ':', 1), 2, '0') "
-        f"|| ':' || split_part({c}, ':', 2) || ':' || coalesce(nullif(split_part({c}, ':', 3), ''), '00') END"
-    )
-
-
-def _flag_sql(c: str, true_tokens, false_tokens, fold: bool, default: str | None) -> str:
-    probe = f"lower({c})" if fold else c
-    t = ", ".join(f"'{x}'" for x in true_tokens)
-    f = ", ".join(f"'{x}'" for x in false_tokens)
-    other = f" ELSE '{default}'" if default is not None else ""
-    return f"CASE WHEN {probe} IN ({t}) THEN 'True' WHEN {probe} IN ({f}) THEN 'False'{other} END"
-
-
-_ASOF = "DATE '2026-07-01'"
-
-SILVER_APPOINTMENTS_SQL = f"""
-SELECT appointment_id, patient_id, doctor_id, branch_id,
-  CASE WHEN appointment_date <= {_ASOF} THEN appointment_date END AS appointment_date,
-  appointment_time, appointment_type, appointment_status,
-  {_time_sql('check_in_time')} AS check_in_time,
-  {_time_sql('check_out_time')} AS check_out_time,
-  wait_time_minutes, consultation_duration_minutes, reason_for_visit, notes, follow_up_required,
-  CASE WHEN next_appointment_date <= {_ASOF} THEN next_appointment_date END AS next_appointment_date,
-  payment_status, payment_amount, _batch_id, _source_file
-FROM appointment_feed
-"""
-
-SILVER_BRANCHES_SQL = f"""
-SELECT branch_id, branch_name,
-  CASE WHEN branch_type = 'main hospital' THEN 'Main Hospital' ELSE branch_type END AS branch_type,
-  address, city, state, zip_code,
-  CASE WHEN length(replace(phone, '-', '')) = 10 THEN phone END AS phone,
-  email, coalesce(manager_name, 'Unknown') AS manager_name,
-  CASE WHEN opening_date <= {_ASOF} THEN opening_date END AS opening_date,
-  total_beds,
-  {_flag_sql('emergency_services', ['true', 't', 'yes'], ['false', 'f', 'no'], True, None)} AS emergency_services,
-  {_flag_sql('mental_health_unit', ['true', 't', 'yes'], ['false', 'f', 'no'], True, None)} AS mental_health_unit,
-  CASE WHEN operating_hours IN ('24/7', '24-7') THEN '12AM-11:59PM' ELSE split_part(operating_hours, ' ', 2) END AS operating_hours,
-  CASE WHEN operating_hours IN ('24/7', '24-7') THEN 'Sun-Sat' ELSE split_part(operating_hours, ' ', 1) END AS working_hours,
-  accreditation, region, latitude, longitude, status, _batch_id, _source_file
-FROM branch_feed
-"""
-
-_FOLD_T, _FOLD_F = ["true", "t", "yes"], ["false", "f", "no"]
-
-SILVER_ASSESSMENTS_SQL = f"""
-SELECT assessment_id, patient_id,
-  CASE WHEN assessment_date <= {_ASOF} THEN assessment_date END AS assessment_date,
-  doctor_id, branch_id, abs(depression_score) AS depression_score, abs(anxiety_score) AS anxiety_score,
-  stress_level, sleep_quality,
-  {_flag_sql('appetite_changes', _FOLD_T, _FOLD_F, True, 'null')} AS appetite_changes,
-  {_flag_sql('social_withdrawal', _FOLD_T, _FOLD_F, True, 'null')} AS social_withdrawal,
-  {_flag_sql('concentration_issues', _FOLD_T, _FOLD_F, True, 'null')} AS concentration_issues,
-  {_flag_sql('suicidal_thoughts', _FOLD_T, _FOLD_F, True, 'null')} AS suicidal_thoughts,
-  coalesce(medication_prescribed, 'Not Prescribed') AS medication_prescribed,
-  therapy_sessions_recommended, diagnosis_code, severity_level, notes, follow_up_date, assessment_type,
-  _batch_id, _source_file
-FROM assessment_feed
-"""
-
-_EXACT_T, _EXACT_F = ["T", "true", "TRUE", "Yes"], ["F", "false", "FALSE", "No"]
-
-SILVER_TREATMENTS_SQL = f"""
-SELECT treatment_id, patient_id, assessment_id, doctor_id, branch_id, treatment_start_date,
-  treatment_start_date + CAST(7 * duration_weeks AS INTEGER) AS treatment_end_date,
-  duration_weeks, treatment_status, treatment_type, therapy_type,
-  CASE WHEN medication_name IS NULL THEN 'Not Provided' ELSE 'Provided' END AS medication_status,
-  medication_name, dosage_mg, frequency,
-  CASE WHEN cost_usd < 0 THEN CAST(0 AS DECIMAL(12,2)) ELSE cost_usd END AS cost_usd,
-  {_flag_sql('insurance_covered', _EXACT_T, _EXACT_F, False, 'null')} AS insurance_covered,
-  CASE WHEN patient_payment < 0 THEN CAST(0 AS DECIMAL(12,2)) ELSE patient_payment END AS patient_payment,
-  coalesce(side_effects_reported, 'No Medications') AS side_effects_reported,
-  CASE WHEN effectiveness_rating < 0 THEN 0 ELSE effectiveness_rating END AS effectiveness_rating,
-  notes, _batch_id, _source_file
-FROM treatment_feed
-"""
-
-def silver_patients_sql(as_of_sql: str) -> str:
-    """Reference SQL of silver patients with the run date given as an SQL expression."""
-    age = f"(year({as_of_sql}) - year(date_of_birth))"
-    return f"""
-SELECT patient_id, full_name, date_of_birth, CAST({age} AS INTEGER) AS age, gender,
-  CASE WHEN lower(marital_status) IN ('single', 's') THEN 'Single'
-       WHEN lower(marital_status) IN ('married', 'm') THEN 'Married'
-       WHEN lower(marital_status) IN ('divorced', 'd') THEN 'Divorced' END AS marital_status,
-  education_level, occupation, income_annual, phone_number, lower(trim(email)) AS email,
-  address_line1, city, state, zip_code, country, emergency_contact_name, emergency_contact_phone,
-  insurance_provider, insurance_policy_number, registration_date, branch_id, primary_doctor_id,
-  CASE WHEN blood_group IN ('O+', 'O-', 'A+', 'A-', 'B+', 'B-', 'AB+', 'AB-') THEN blood_group
-       ELSE 'unknown' END AS blood_group,
-  CASE WHEN height_cm BETWEEN 50 AND 250 THEN height_cm END AS height_cm,
-  CASE WHEN weight_kg BETWEEN 30 AND 300 THEN weight_kg END AS weight_kg,
-  bmi,
-  CASE WHEN bmi < 18.5 THEN 'Underweight' WHEN bmi BETWEEN 18.5 AND 24.9 THEN 'Healthy'
-       WHEN bmi BETWEEN 25 AND 29.9 THEN 'Overweight' WHEN bmi >= 30 THEN 'Obese' END AS bmi_status,
-  CASE WHEN smoking_status IN ('Non-smoker', 'non-smoker') THEN 'Non-Smoker' ELSE smoking_status END
-    AS smoking_status,
-  alcohol_consumption, last_updated, _batch_id, _source_file
-FROM patient_feed
-WHERE patient_id IS NOT NULL AND date_of_birth IS NOT NULL AND date_of_birth <= {as_of_sql}
-  AND {age} <= 100
-"""
-
-
-def silver_branches_sql(as_of_sql: str) -> str:
-    """Reference SQL of silver branches with the run date given as an SQL expression."""
-    return SILVER_BRANCHES_SQL.replace(_ASOF, as_of_sql)
-
-
-SILVER_PATIENTS_SQL = silver_patients_sql(_ASOF)
-_AGE_SQL = f"(year({_ASOF}) - year(date_of_birth))"
-
-REJECTED_PATIENTS_SQL = f"""
-SELECT * FROM (
-  SELECT *, CASE WHEN date_of_birth IS NULL THEN 'missing_birth_date'
-                 WHEN date_of_birth > {_ASOF} THEN 'future_birth_date'
-                 WHEN {_AGE_SQL} > 100 THEN 'too_old' END AS reason
-  FROM patient_feed WHERE patient_id IS NOT NULL) r
-WHERE reason IS NOT NULL
-"""
-
-SILVER_PRACTITIONERS_SQL = f"""
-SELECT doctor_id, coalesce(trim(full_name), 'Unknown') AS full_name, specialization, qualification,
-  license_number, years_of_experience, primary_branch_id, secondary_branch_id,
-  CASE WHEN length(replace(phone, '-', '')) = 10 THEN phone END AS phone, email,
-  CASE WHEN hire_date <= {_ASOF} THEN hire_date END AS hire_date,
-  CASE WHEN lower(employment_status) IN ('active', 'a') THEN 'Active'
-       WHEN lower(employment_status) IN ('inactive', 'i') THEN 'Inactive' END AS employment_status,
-  consultation_fee, rating, languages_spoken, working_hours,
-  {_flag_sql('emergency_availability', _EXACT_T, _EXACT_F, False, 'null')} AS emergency_availability,
-  _batch_id, _source_file
-FROM practitioner_feed WHERE doctor_id IS NOT NULL
-"""

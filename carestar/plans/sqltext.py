@@ -2,7 +2,7 @@
 
 The reference SQL states in plain SQL (DuckDB dialect) what a query returns, so
 tests can compare the Spark plan with an independent formulation over the same
-raw tables. These helpers only assemble SQL text from column lists.
+raw and silver tables. These helpers only assemble SQL text from column lists.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ def cols(names) -> str:
     return ", ".join(names)
 
 
+def silver(feed: str) -> str:
+    """Rows of a silver table; with ``_by_load`` after the name, cleansed at the day of each load."""
+    return f"SELECT * FROM silver_{feed}"
+
+
 def raw_cols(table: str) -> list[str]:
     return schemas.raw_columns(table)
 

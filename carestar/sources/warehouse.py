@@ -5,6 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 WHOLE, ADDED, SLICES = "whole", "added", "slices"
 # Folder of the rows whose slice is NULL.
@@ -81,17 +82,21 @@ class Warehouse:
             if self._list(folder) == ["_SUCCESS"]:
                 # Without rows there is no file, which would leave a new table without columns.
                 df.limit(0).write.parquet(f"{folder}/{_NO_SLICE}")
-        return self.read(namespace, name).count()
+        return self._rows(namespace, name, df.schema).count()
 
     def exists(self, namespace: str, name: str) -> bool:
         return bool(self._parts(namespace, name))
 
     def read(self, namespace: str, name: str, slices: Column | None = None) -> DataFrame:
         """A stored table, or those of its ``slices`` for which a condition holds; others are not read."""
-        folders, _ = self._folders(namespace, name)
-        rows = self.spark.read.option("basePath", self.path(namespace, name)).parquet(*folders)
+        rows = self._rows(namespace, name)
         return (rows if slices is None else rows.where(slices)).drop("part", "slice")
 
+    def _rows(self, namespace: str, name: str, schema: StructType | None = None) -> DataFrame:
+        """The table with its folders as columns; a known ``schema`` saves looking into the files."""
+        reader = self.spark.read.option("basePath", self.path(namespace, name))
+        return (reader.schema(schema) if schema else reader).parquet(*self._folders(namespace, name)[0])
+
     def mark(self, namespace: str, name: str) -> int | None:
         """The greatest load that a table covers, if its parts say so."""
         marks = [part.mark for part in self._parts(namespace, name) if part.mark is not None]

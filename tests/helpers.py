@@ -5,9 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import os
+import tempfile
 from collections import Counter
 
 import duckdb
+from pyspark.sql import SparkSession
+
+from carestar import schemas
+from carestar.functions.cleanse import batch_day
+from carestar.plans import silver
+from carestar.sources.feeds import read_feed
 
 TABLES = [
     "patient_feed", "practitioner_feed", "branch_feed", "appointment_feed", "assessment_feed",
@@ -20,7 +27,15 @@ def data_dir(sf: str) -> str:
 
 
 def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
+    """DuckDB with views of the raw tables and of the silver tables that the session makes of them."""
+    spark, folder, con = SparkSession.active(), tempfile.mkdtemp(prefix="silver-"), duckdb.connect()
+    made = {f"silver_{feed}": getattr(silver, f"silver_{feed}")(spark, sf_dir) for feed in schemas.FEED_TABLES}
+    made["rejected_patients"] = silver.rejected_patients(spark, sf_dir)
+    for feed, clean in (("patients", silver.cleanse_patients), ("branches", silver.cleanse_branches)):
+        made[f"silver_{feed}_by_load"] = clean(read_feed(spark, sf_dir, schemas.FEED_TABLES[feed]), batch_day("_batch_id"))
+    for name, rows in made.items():
+        rows.write.parquet(f"{folder}/{name}")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}/*.parquet')")
     for t in TABLES:
         path = os.path.join(sf_dir, f"{t}.parquet")
         if os.path.exists(path):

@@ -5,24 +5,29 @@ import os
 import pytest
 
 import helpers
-from carestar.plans import bronze, gold, history, ingest, outcomes, reports, silver
+from carestar.plans import bronze, gold, history, ingest, outcomes, reports
 
 CASES = {
     "bronze_appointments": (bronze.bronze_appointments, bronze.BRONZE_APPOINTMENTS_SQL),
     "bronze_patients": (bronze.bronze_patients, bronze.BRONZE_PATIENTS_SQL),
     "quarantine_patients": (bronze.quarantine_patients, bronze.QUARANTINE_PATIENTS_SQL),
     "quarantine_practitioners": (bronze.quarantine_practitioners, bronze.QUARANTINE_PRACTITIONERS_SQL),
-    "silver_appointments": (silver.silver_appointments, silver.SILVER_APPOINTMENTS_SQL),
-    "silver_branches": (silver.silver_branches, silver.SILVER_BRANCHES_SQL),
-    "silver_assessments": (silver.silver_assessments, silver.SILVER_ASSESSMENTS_SQL),
-    "silver_treatments": (silver.silver_treatments, silver.SILVER_TREATMENTS_SQL),
-    "silver_patients": (silver.silver_patients, silver.SILVER_PATIENTS_SQL),
-    "silver_practitioners": (silver.silver_practitioners, silver.SILVER_PRACTITIONERS_SQL),
-    "rejected_patients": (silver.rejected_patients, silver.REJECTED_PATIENTS_SQL),
     "dim_patient": (gold.dim_patient, gold.DIM_PATIENT_SQL),
     "dim_practitioner": (gold.dim_practitioner, gold.DIM_PRACTITIONER_SQL),
     "dim_branch": (gold.dim_branch, gold.DIM_BRANCH_SQL),
     "dim_location": (gold.dim_location, gold.DIM_LOCATION_SQL),
+    "bronze_branches": (bronze.bronze_branches, bronze.BRONZE_BRANCHES_SQL),
+    "bronze_assessments": (bronze.bronze_assessments, bronze.BRONZE_ASSESSMENTS_SQL),
+    "bronze_treatments": (bronze.bronze_treatments, bronze.BRONZE_TREATMENTS_SQL),
+    "bronze_practitioners": (bronze.bronze_practitioners, bronze.BRONZE_PRACTITIONERS_SQL),
+    "dim_appointment_type": (gold.dim_appointment_type, gold.DIM_APPOINTMENT_TYPE_SQL),
+    "dim_assessment_type": (gold.dim_assessment_type, gold.DIM_ASSESSMENT_TYPE_SQL),
+    "dim_medication_name": (gold.dim_medication_name, gold.DIM_MEDICATION_NAME_SQL),
+    "dim_treatment_status": (gold.dim_treatment_status, gold.DIM_TREATMENT_STATUS_SQL),
+    "dim_treatment_type": (gold.dim_treatment_type, gold.DIM_TREATMENT_TYPE_SQL),
+    "patient_snapshot_as_of": (history.patient_snapshot_as_of, history.PATIENT_SNAPSHOT_AS_OF_SQL),
+    "discover_feed_files": (ingest.discover_feed_files, ingest.DISCOVER_FEED_FILES_SQL),
+    "ledger_summary": (ingest.ledger_summary, ingest.LEDGER_SUMMARY_SQL),
     "dim_payment": (gold.dim_payment, gold.DIM_PAYMENT_SQL),
     "dim_diagnosis": (gold.dim_diagnosis, gold.DIM_DIAGNOSIS_SQL),
     "dim_medication": (gold.dim_medication, gold.DIM_MEDICATION_SQL),
@@ -62,7 +67,7 @@ SETS = [s for s in ("sf0.001", "odd") if os.path.isdir(os.path.join(os.environ["
 
 
 @pytest.fixture(scope="module", params=SETS)
-def tables(request):
+def tables(request, spark):
     d = helpers.data_dir(request.param)
     return d, helpers.duck(d)
 
