@@ -42,7 +42,8 @@ def _ranked_struct(df: DataFrame, leading: list, columns: list[str]) -> tuple[F.
 def _pick(df: DataFrame, keys: list[str], leading: list, columns: list[str]) -> DataFrame:
     best, access = _ranked_struct(df, leading, columns)
     out = df.groupBy(*keys).agg(F.max(best).alias("_best"))
-    return out.select(*[F.col(f"_best.{a}").alias(c) for a, c in zip(access, columns)])
+    # Keys come from the grouping, so that a reader of keys alone needs no maximum.
+    return out.select(*[F.col(c) if c in keys else F.col(f"_best.{a}").alias(c) for a, c in zip(access, columns)])
 
 
 def latest_per_key(

@@ -31,6 +31,7 @@ from carestar.functions.cleanse import batch_day_ts
 from carestar.functions.hashing import row_hash
 from carestar.operators.dedup import latest_per_key
 from carestar.operators.keys import dense_keys, max_key
+from carestar.runtime import materialize
 
 VALIDITY = ["effective_from", "effective_to", "is_current", "hash_value"]
 
@@ -143,9 +144,9 @@ def scd2_replay(
     """Full version history from rows of many loads (``load_col`` orders loads).
 
     The run date of a load defaults to its batch day at 00:00:00. Only loads and keys are
-    sorted and stored to number the versions.
+    sorted to number the versions.
     """
-    versions = scd2_versions(rows, spec, epoch, load_col, run_ts)
+    versions = materialize(scd2_versions(rows, spec, epoch, load_col, run_ts))
     keys = dense_keys(versions.select(F.col(load_col).alias("_load"), F.col(spec.key).alias("_key")), ["_load", "_key"], spec.sk)
     return versions.join(keys, (F.col(spec.key) == F.col("_key")) & (F.col(load_col) == F.col("_load"))).select(*spec.columns)
 
