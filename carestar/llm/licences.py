@@ -1,9 +1,10 @@
-"""Licence scans: text compared to licence templates by the Dice coefficient of word bigrams.
+"""Licence scans: passages compared to licence templates by the Dice coefficient of word bigrams.
 
-Works with built-in functions only. Every line, and the text as a whole, is normalised to
-lower-case words. Texts of very different sizes can't be similar, so a template is only compared
-where the number of bigrams allows the wanted coefficient. The sizes also tell how many bigrams of a
-template may be missing at most, so a text without any of a few telling words is passed over.
+Works with built-in functions only. A text is normalised to lower-case words, so line ends, comment
+signs and what stands around a notice don't matter. A passage is compared with a template of about its
+size: it begins at one of the template's bigrams and is as long as the template at most. The
+sizes tell how many bigrams have to be shared, so only places where so many stand close together are
+compared, and a text without any of a few telling words is passed over.
 """
 
 from __future__ import annotations
@@ -64,8 +65,12 @@ TEMPLATES |= {name: [*TEMPLATES[name], f"{TEMPLATES[name][-1]} {rest}"] for name
 _WORD = "[\\p{L}\\p{N}]+"
 
 
+def _tokens(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower())
+
+
 def _bigrams(text: str) -> list[str]:
-    parts = re.findall(r"[^\W_]+", text.lower())
+    parts = _tokens(text)
     return sorted({f"{a} {b}" for a, b in zip(parts, parts[1:])})
 
 
@@ -85,32 +90,30 @@ def _telling_words(template: list[str], reach: float) -> set[str]:
 
 
 def scan(docs: DataFrame, templates: Mapping[str, list[str]] = TEMPLATES, min_dice: float = 0.8) -> DataFrame:
-    """Licences found in ``docs`` (doc_id, text): (doc_id, line, licence, dice).
+    """Licence notices in ``docs`` (doc_id, text): (doc_id, line, last_line, licence, dice).
 
-    ``line`` counts from 1, 0 is the whole text (where it has several lines). For each, the
-    most similar template at ``min_dice`` or more is returned, of equal ones the last by name.
-    Texts without two words match nothing. Other columns are ignored, repeated rows give theirs each.
+    Lines count from 1. Of passages that overlap, the one that shares most with its template is returned, then
+    the most similar, then the last by name. Null texts and those without two words match
+    nothing. Other columns are ignored, repeated rows give theirs each.
     """
-    known = [(name, grams) for name, texts in sorted(templates.items()) for grams in map(_bigrams, texts) if grams]
+    known = [(name, text, _bigrams(text)) for name, texts in sorted(templates.items()) for text in texts if _bigrams(text)]
     reach = (2 - min_dice) / min_dice
-    whole = F.when(F.col("text").contains("\n"), F.col("text")).otherwise("")
-    telling = sorted(set().union(*(_telling_words(g, reach) for _, g in known)), key=lambda w: (-len(w), w))
-
-    def tells(text: str) -> Column:
-        return F.exists(F.array(F.lower(text)), lambda t: reduce(or_, [_has_word(t, w) for w in telling], F.lit(False)))
+    telling = sorted(set().union(*(_telling_words(g, reach) for _, _, g in known)), key=lambda w: (-len(w), w))
+    every = sorted(set().union(*(g for _, _, g in known)))
 
-    docs = docs.where(tells("text"))
-    parts = docs.select("doc_id", F.posexplode(F.concat(F.array(whole), F.split("text", "\n"))).alias("line", "part"))
-    parts = parts.where(tells("part"))
-
-    def best(tokens: Column) -> Column:
-        return F.greatest(F.lit(None).cast("struct<dice:double,licence:string>"), *[_compared(tokens, name, g, reach) for name, g in known])
+    def tells(text: Column) -> Column:
+        return reduce(or_, [_has_word(text, w) for w in telling], F.lit(False))
 
     # Lambda variables hold what several templates use, so that it is computed once.
-    tokens = F.regexp_extract_all(F.lower("part"), F.lit(f"({_WORD})"))
-    matches = F.transform(F.transform(F.array(tokens), _pairs), best)
-    found = parts.select("doc_id", "line", F.explode(F.filter(matches, lambda m: m.dice >= min_dice)).alias("best"))
-    return found.select("doc_id", "line", "best.licence", "best.dice")
+    def passages(pairs: Column) -> Column:
+        placed = F.transform(pairs, lambda p, i: F.struct((i + 1).alias("at"), p.gram.alias("gram")))
+        hits = F.array(F.filter(placed, lambda h: h.gram.isin(every)))
+        return F.flatten(F.transform(hits, lambda h: F.concat(*[_similar(pairs, h, name, len(_tokens(text)) - 1, g, min_dice) for name, text, g in known])))
+
+    docs = docs.where(F.exists(F.array(F.lower("text")), tells))
+    found = F.flatten(F.transform(F.array(_pairs(F.lower("text"))), lambda pairs: F.transform(_apart(passages(pairs)), lambda p: F.struct(
+        F.get(pairs, p.start - 1).line.alias("line"), F.get(pairs, p.stop - 1).last_line.alias("last_line"), p.licence.alias("licence"), p.dice.alias("dice")))))
+    return docs.select("doc_id", F.explode(found).alias("found")).select("doc_id", "found.*")
 
 
 def _has_word(text: Column, word: str) -> Column:
@@ -118,17 +121,54 @@ def _has_word(text: Column, word: str) -> Column:
     return text.contains(word) if len(word) > 4 else text.rlike(f"{word}(?![a-z0-9])(?<![a-z0-9]{word})")
 
 
-def _pairs(tokens: Column) -> Column:
-    """Distinct bigrams of an array of words."""
-    rest = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(tokens, 1, rest), F.slice(tokens, 2, rest), lambda a, b: F.concat_ws(" ", a, b)))
+def _pairs(text: Column) -> Column:
+    """Bigrams of a text in order, with the lines of both words."""
+    def line_words(line: Column, i: Column) -> Column:
+        return F.transform(F.regexp_extract_all(line, F.lit(f"({_WORD})")), lambda w: F.struct(w.alias("word"), (i + 1).alias("line")))
+
+    def paired(words: Column) -> Column:
+        rest = F.greatest(F.size(words) - 1, F.lit(0))
+        return F.zip_with(F.slice(words, 1, rest), F.slice(words, 2, rest), lambda a, b: F.struct(
+            F.concat_ws(" ", a.word, b.word).alias("gram"), a.line.alias("line"), b.line.alias("last_line")))
+
+    return F.flatten(F.transform(F.array(F.flatten(F.transform(F.split(text, "\n"), line_words))), paired))
+
+
+def _similar(pairs: Column, hits: Column, name: str, length: int, template: list[str], min_dice: float) -> Column:
+    """Passages that are similar enough to a template of ``length`` bigrams: (start, stop, shared, dice, licence).
+
+    ``hits`` are the places of bigrams that any template has.
+    """
+    size = len(template)
+    needed = math.ceil(size * min_dice / (2 - min_dice) - 1e-9)
+
+    def compared(start: Column, near: Column) -> Column:
+        stop, shared = F.element_at(near, -1).at, F.size(F.array_distinct(near.gram))
+        run = F.slice(pairs, start, stop - start + 1)
+        return F.struct(start.alias("start"), stop.alias("stop"), shared.alias("shared"),
+                        (shared * 2 / (F.size(F.array_distinct(run.gram)) + size)).alias("dice"), F.lit(name).alias("licence"))
+
+    def passage(own: Column) -> Column:
+        def begin(hit: Column, i: Column) -> Column:
+            near = F.filter(F.slice(own, i + 1, F.lit(length)), lambda h: h.at < hit.at + length)
+            return F.when(F.get(own, i + needed - 1).at < hit.at + length, F.element_at(F.transform(F.array(near), lambda n: compared(hit.at, n)), 1))
+
+        return F.filter(F.transform(own, begin), lambda p: p.dice >= min_dice)
+
+    return F.flatten(F.transform(F.array(F.filter(hits, lambda h: h.gram.isin(template))), passage))
+
+
+def _apart(passages: Column) -> Column:
+    """The best ones of passages that overlap, in order."""
+    def worth(p: Column) -> Column:
+        return F.struct(p.shared, p.dice, p.licence)
 
+    def add(kept: Column, p: Column) -> Column:
+        last = F.get(kept, F.size(kept) - 1)
+        return (F.when((F.size(kept) == 0) | (last.stop < p.start), F.concat(kept, F.array(p)))
+                .when(worth(p) > worth(last), F.concat(F.slice(kept, 1, F.size(kept) - 1), F.array(p))).otherwise(kept))
 
-def _compared(grams: Column, name: str, template: list[str], reach: float) -> Column:
-    """Dice coefficient with a template, or null where the sizes rule it out."""
-    n, size = F.size(grams), len(template)
-    shared = F.size(F.array_intersect(grams, F.array(*map(F.lit, template))))
-    return F.when(n.between(size / reach, size * reach), F.struct((shared * 2 / (n + size)).alias("dice"), F.lit(name).alias("licence")))
+    return F.flatten(F.transform(F.array(F.array_sort(passages)), lambda p: F.aggregate(p, F.slice(p, 1, 0), add)))
 
 
 def licence_scan(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -62,26 +62,45 @@ def test_language_model_on_odd_rows(odd, docs):
     assert language_model.score(docs([]), F.lit(False)).count() == 0
 
 
-def test_licences_match_plain_dice(docs):
-    texts = ["A text.\nReleased under the MIT License.\nMore", "released under MIT license", "Licensed under the GNU General Public License, version 3", *licences.TEMPLATES["MIT"],
-             "\n".join(licences.TEMPLATES["MIT"][2].split(", ")), "under the license of the software", None, "", "MIT"]
-    grams = lambda t: {(a, b) for p in [re.findall(r"[^\W_]+", t.lower())] for a, b in zip(p, p[1:])}
-    want = {}
-    for i, text in enumerate(texts, 1):
-        parts = (text or "").split("\n")
-        for line, part in enumerate([text if len(parts) > 1 else "", *parts]):
-            dice = lambda t: 2 * len(grams(t) & grams(part or "")) / (len(grams(t)) + len(grams(part or "")))
-            best = max((dice(t), name) for name, all_ in licences.TEMPLATES.items() for t in all_)
-            if best[0] >= 0.8:
-                want[i, line] = best
-    assert {(r.doc_id, r.line): (r.dice, r.licence) for r in licences.scan(docs(texts)).collect()} == want and len(want) > 5
-
-
-def test_complete_licence_texts_are_found(docs):
-    # The year and the holder are made up.
-    texts = ["\n".join([f"{name} License", "", "Copyright (c) 2020 Some Body", "", *textwrap.wrap(f"{licences.TEMPLATES[name][-1]}", 78)]) for name in ("MIT", "ISC")]
-    assert all("WARRANT" in t and "LIABLE" in t for t in texts)
-    assert {(r.doc_id, r.licence) for r in licences.scan(docs(texts)).where("line = 0").collect()} == {(1, "MIT"), (2, "ISC")}
+def plain_licences(text, templates, min_dice):
+    """(line, last line, licence, dice) of the best passages, by trying every template at every word."""
+    tokens = [(w, i) for i, line in enumerate((text or "").split("\n"), 1) for w in re.findall(r"[^\W_]+", line.lower())]
+    pairs, out = [((a, b), i, j) for (a, i), (b, j) in zip(tokens, tokens[1:])], []
+    for name, template in ((n, re.findall(r"[^\W_]+", t.lower())) for n, all_ in templates.items() for t in all_):
+        grams = set(zip(template, template[1:]))
+        for start in (i for i, p in enumerate(pairs) if p[0] in grams):
+            stop = max(i for i in range(start, min(start + len(template) - 1, len(pairs))) if pairs[i][0] in grams)
+            run = {p[0] for p in pairs[start : stop + 1]}
+            if 2 * len(run & grams) / (len(run) + len(grams)) >= min_dice:
+                out.append((start, stop, len(run & grams), 2 * len(run & grams) / (len(run) + len(grams)), name))
+    kept = []
+    for p in sorted(out):
+        if not kept or kept[-1][1] < p[0]:
+            kept.append(p)
+        elif p[2:] > kept[-1][2:]:
+            kept[-1] = p
+    return [(pairs[p[0]][1], pairs[p[1]][2], p[4], p[3]) for p in kept]
+
+
+def test_licences_match_plain_dice(docs, prose):
+    mit = licences.TEMPLATES["MIT"]
+    texts = ["A text.\nReleased under the MIT License.\nMore", "released under MIT license", "Licensed under the GNU General Public License, version 3", *mit,
+             "\n".join(mit[2].split(", ")), "under the license of the software", None, "", "MIT", f"{mit[2]} {mit[2]}\n{mit[0]}",
+             *(" ".join(w for i, w in enumerate(f"{prose(9, k)} {all_[-1]}\n{prose(9, k)} {all_[0]}".split(" ")) if (i * 7 + k) % (k + 9)) for k, all_ in enumerate(licences.TEMPLATES.values()))]
+    want = [(i, *r) for i, text in enumerate(texts, 1) for r in plain_licences(text, licences.TEMPLATES, 0.8)]
+    found = licences.scan(docs(texts)).select("doc_id", "line", "last_line", "licence", "dice").collect()
+    assert sorted(map(tuple, found)) == sorted(want) and len(want) > 12
+
+
+def test_licences_inside_longer_texts_are_found(docs, prose):
+    # The texts around the notices are made up, and so are the year and the holder.
+    before, after = [prose(8, k) for k in range(30)], [prose(8, k) for k in range(30, 90)]
+    whole = {name: textwrap.wrap(licences.TEMPLATES[name][-1], 70) for name in ("MIT", "Apache-2.0", "ISC")}
+    texts = ["\n".join([*before, "Copyright (c) 2020 Some Body", "", *whole["MIT"], *after]),
+             "\n".join(["#!/usr/bin/env python", *(f"# {line}" for line in whole["Apache-2.0"]), "import os", *after]),
+             f"{before[0]} is released under the MIT License. {after[0]}", "\n".join(["ISC License", "", *whole["ISC"]]), "\n".join(before)]
+    found = {(r.doc_id, r.line, r.last_line, r.licence) for r in licences.scan(docs(texts)).collect()}
+    assert found == {(1, 33, 32 + len(whole["MIT"]), "MIT"), (2, 2, 1 + len(whole["Apache-2.0"]), "Apache-2.0"), (3, 1, 1, "MIT"), (4, 3, 2 + len(whole["ISC"]), "ISC")}
 
 
 def test_licences_in_odd_rows(odd, docs):
