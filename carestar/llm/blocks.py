@@ -3,7 +3,8 @@
 Texts are dealt into blocks of some megabytes. A block sends each of its distinct keys once, in
 sorted runs by key range, to the shards, and each shard answers in the order it was asked. So a key
 that a third of all texts hold reaches a shard once for each block at most, and rows
-are packed arrays rather than single keys.
+are packed arrays rather than single keys. A block sends nothing to shards it has no keys for, so there are
+never more messages than keys, however many blocks and shards there are.
 """
 
 from __future__ import annotations
@@ -24,9 +25,15 @@ def with_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> tuple[DataFr
     return docs.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(count)).cast("int")), count
 
 
-def cuts(keys: np.ndarray, shards: int, bits: int = 64) -> np.ndarray:
-    """Where sorted ``keys`` of so many bits go over to the next shard."""
-    return np.searchsorted(keys, np.array([(s << bits) // shards for s in range(1, shards)], dtype=np.uint64))
+def cuts(shards: int, *keys: np.ndarray, bits: tuple[int, ...] = (64,)) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The shards that have any of the sorted ``keys``, and where each array goes over to the next of them.
+
+    ``bits`` is the length of each array's keys. Without any keys, it is the first shard that has none of them.
+    """
+    of = [((k >> np.uint64(n - 32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32) for k, n in zip(keys, bits)]
+    ids = np.unique(np.concatenate(of))
+    ids = ids if len(ids) else np.zeros(1, np.int32)
+    return ids, [np.searchsorted(o, ids[1:]) for o in of]
 
 
 def packed(keys: np.ndarray, at: np.ndarray) -> pa.Array:
@@ -47,8 +54,8 @@ def repeated_keys(blocks: DataFrame, shards: int, keys_of) -> DataFrame:
 
     def ask(group: pa.Table) -> pa.Table:
         keys, counts = np.unique(keys_of(group), return_counts=True)
-        at = cuts(keys, shards)
-        return pa.table({"block": [group["block"][0].as_py()] * shards, "shard": range(shards), "keys": packed(keys, at), "many": packed(counts > 1, at)},
+        ids, (at,) = cuts(shards, keys)
+        return pa.table({"block": [group["block"][0].as_py()] * len(ids), "shard": ids, "keys": packed(keys, at), "many": packed(counts > 1, at)},
                         pa.schema([("block", pa.int32()), ("shard", pa.int32()), ("keys", pa.binary()), ("many", pa.binary())]))
 
     def answer(group: pa.Table) -> pa.Table:

@@ -72,30 +72,50 @@ def _unpack(data: bytes, width: int) -> np.ndarray:
 _ORDERS = (("single", 8), ("pair", _PAIR_BYTES))
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """Counts in as few bytes each as the greatest one needs; the first byte tells how many."""
+    kind = np.min_scalar_type(counts.max(initial=0))
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+
+
+def _unpack_counts(data: bytes) -> np.ndarray:
+    return np.frombuffer(data, f"<u{data[0]}", offset=1).astype(np.uint64)
+
+
 def _ask(block: int, tokens: Tokens, held_out: np.ndarray, shards: int) -> pa.Table:
-    """A row for each shard: the block's keys in its range and how often training texts hold them."""
-    trained, out = _trained(tokens, held_out), {"shard": range(shards), "block": [block] * shards}
-    for name, width in _ORDERS:
-        keys, place = np.unique(getattr(tokens, name), return_inverse=True)
-        counts = np.bincount(place, weights=trained, minlength=len(keys)).astype("<u4")
-        cuts = blocks.cuts(keys, shards, 8 * width)
-        out[name] = [_pack(k, width) for k in np.split(keys, cuts)]
-        out[f"{name}_n"] = [c.tobytes() for c in np.split(counts, cuts)]
+    """A row for each shard that has keys of the block: these keys, and how often training texts hold them."""
+    trained = _trained(tokens, held_out)
+    found = [np.unique(getattr(tokens, name), return_inverse=True) for name, _ in _ORDERS]
+    ids, cuts = blocks.cuts(shards, *(keys for keys, _ in found), bits=tuple(8 * width for _, width in _ORDERS))
+    out = {"shard": ids, "block": [block] * len(ids)}
+    for (name, width), (keys, place), at in zip(_ORDERS, found, cuts):
+        counts = np.bincount(place, weights=trained, minlength=len(keys)).astype(np.uint64)
+        out[name] = [_pack(k, width) for k in np.split(keys, at)]
+        out[f"{name}_n"] = [_pack_counts(c) for c in np.split(counts, at)]
     return pa.table(out, schema=pa.schema([("shard", pa.int32()), ("block", pa.int32()), *((n, pa.binary()) for n in ("single", "single_n", "pair", "pair_n"))]))
 
 
+def _added_up(asked: pa.Table, name: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Counts of a shard's distinct keys, the place of each asked key among them, and where each message ends."""
+    keys = [_unpack(x, width) for x in asked[name].to_pylist()]
+    counts = np.concatenate([_unpack_counts(x) for x in asked[f"{name}_n"].to_pylist()])
+    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+    return np.bincount(place, weights=counts, minlength=len(distinct)).astype(np.uint64), place, np.cumsum([len(k) for k in keys])
+
+
 def _answer(asked: pa.Table) -> pa.Table:
-    """The same rows with the counts of the whole corpus, and the shard's own totals."""
+    """The same rows with the counts of the whole corpus."""
     out = {"block": asked["block"], "shard": asked["shard"]}
     for name, width in _ORDERS:
-        keys = [_unpack(x, width) for x in asked[name].to_pylist()]
-        counts = np.concatenate([np.frombuffer(x, "<u4") for x in asked[f"{name}_n"].to_pylist()])
-        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(place, weights=counts, minlength=len(distinct)).astype("<u8")
-        if name == "single":
-            totals = [int(total.sum()), int((total > 0).sum()), int((total == 1).sum())]
-        out[f"{name}_n"] = pa.array([x.astype("<u4").tobytes() for x in np.split(total[place], np.cumsum([len(k) for k in keys])[:-1])], pa.binary())
-    return pa.table(out | {"totals": pa.array([totals] * len(asked), pa.list_(pa.int64()))})
+        total, place, ends = _added_up(asked, name, width)
+        out[f"{name}_n"] = pa.array([_pack_counts(x) for x in np.split(total[place], ends[:-1])], pa.binary())
+    return pa.table(out)
+
+
+def _sizes(asked: pa.Table) -> pa.Table:
+    """How many training tokens a shard has, how many different ones, and how many seen once."""
+    total = _added_up(asked, *_ORDERS[0])[0]
+    return pa.table({"tokens": [int(total.sum())], "types": [int((total > 0).sum())], "once": [int((total == 1).sum())]})
 
 
 class Model(NamedTuple):
@@ -124,11 +144,11 @@ def log_probabilities(tokens: Tokens, model: Model) -> np.ndarray:
 
 def _score(docs: pa.Table, held_out: np.ndarray, tokens: Tokens, answers: pa.Table) -> pa.Table:
     answers = answers.sort_by("shard")
-    total, types, once = np.sum(answers["totals"].to_pylist(), axis=0)
+    total, types, once = answers["totals"][0].as_py()
     counts = {}
     for name, _ in _ORDERS:
         _, place = np.unique(getattr(tokens, name), return_inverse=True)
-        counts[name] = np.frombuffer(b"".join(answers[f"{name}_n"].to_pylist()), "<u4")[place].astype(np.float64)
+        counts[name] = np.concatenate([_unpack_counts(x) for x in answers[f"{name}_n"].to_pylist()])[place].astype(np.float64)
     # A context is followed by as many tokens as it has occurrences, as every text has an end; first tokens have no pair.
     counts["pair"][tokens.first[:-1]] = 0
     model = Model(int(total), int(types), int(once), **counts)
@@ -158,11 +178,15 @@ def score(docs: DataFrame, held_out: Column) -> DataFrame:
     def answer(group: pa.Table) -> pa.Table:
         return _answer(group)
 
+    def sizes(group: pa.Table) -> pa.Table:
+        return _sizes(group)
+
     def finish(group: pa.Table, answers: pa.Table) -> pa.Table:
         return _score(group, group["held_out"].to_numpy(), tokenise(group["text"].combine_chunks()), answers)
 
     asked = dealt.groupBy("block").applyInArrow(ask, "shard int, block int, single binary, single_n binary, pair binary, pair_n binary")
-    answers = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, single_n binary, pair_n binary, totals array<long>")
+    totals = asked.groupBy("shard").applyInArrow(sizes, "tokens long, types long, once long").agg(F.array(F.sum("tokens"), F.sum("types"), F.sum("once")))
+    answers = asked.groupBy("shard").applyInArrow(answer, "block int, shard int, single_n binary, pair_n binary").withColumn("totals", totals.scalar())
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(finish, schema)
 

@@ -104,10 +104,12 @@ def _judged(docs: DataFrame, window: int, run: int, apart: int, finish: Callable
 
     def ask(group: pa.Table, answers: pa.Table) -> pa.Table:
         keys, doc, start = _firsts(*_windows(group, _candidates(group, answers, window, run)))
-        at = blocks.cuts(keys, count)
+        ids, (at,) = blocks.cuts(count, keys)
         columns = {n: blocks.packed(x, at) for n, x in (("keys", keys), ("doc", doc), ("start", start.astype("<i4")))}
-        answers = answers.sort_by("shard")
-        return pa.table({"block": answers["block"], "shard": answers["shard"], "repeated": answers["repeated"], **columns})
+        # The shards hand the marks of minimisers back in the same order; each carries an equal part.
+        marks = np.frombuffer(b"".join(answers.sort_by("shard")["repeated"].to_pylist()), np.uint8)
+        marks = pa.array([part.tobytes() for part in np.array_split(marks, len(ids))], pa.binary())
+        return pa.table({"block": pa.array([group["block"][0].as_py()] * len(ids), pa.int32()), "shard": ids, "repeated": marks, **columns})
 
     def answer(group: pa.Table) -> pa.Table:
         keys = blocks.unpacked(group["keys"], "<u8")
