@@ -44,8 +44,11 @@ def expected(rows):
 @pytest.fixture
 def many_tasks(spark):
     """Keeps small tables in as many tasks as large ones."""
+    tasks = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
