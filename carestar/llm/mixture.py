@@ -139,6 +139,16 @@ def _placed(sized: DataFrame, buckets: int, seed: int, ids: list[str]) -> DataFr
         *ids, "source", "size", "klass", (F.col("before") + F.col("within")).alias("upto"))
 
 
+def _position(at: Column, seed: int, ids: list[str]) -> Column:
+    """Moment of the training, from 0 to 1, at which pass ``at`` over a document of the plan lies."""
+    ratio = F.col("target") / F.col("source_size")
+    share = F.xxhash64(F.lit(seed), F.coalesce(*ids), at) / 2.0**64 + 0.5
+    used = (at + share * F.least(F.lit(1.0), ratio - at)) / ratio
+    steps = F.least(F.lit(STEPS), F.greatest(F.lit(1), F.size(F.filter("running", lambda x: x <= used))))
+    low, high = F.element_at("running", steps), F.element_at("running", steps + 1)
+    return (steps - 1 + F.when(high > low, (used - low) / (high - low)).otherwise(0.0)) / STEPS
+
+
 def training_order(docs: DataFrame, plan: DataFrame, seed: int = 7, key: str = "doc_id") -> DataFrame:
     """The documents in training order: a row for each pass, sorted by ``position`` from 0 to 1.
 
@@ -148,16 +158,11 @@ def training_order(docs: DataFrame, plan: DataFrame, seed: int = 7, key: str = "
     is repeated, each of its rows gets the most passes.
     """
     ids = _ids(key)
-    share = (F.xxhash64(F.lit(seed), F.coalesce(*ids), "pass") / 2.0**64 + 0.5)
-    used = (F.col("pass") + share * F.least(F.lit(1.0), F.col("ratio") - F.col("pass"))) / F.col("ratio")
-    steps = F.least(F.lit(STEPS), F.greatest(F.lit(1), F.size(F.filter("running", lambda x: x <= F.col("used")))))
-    low, high = F.element_at("running", steps), F.element_at("running", steps + 1)
-    position = (steps - 1 + F.when(high > low, (F.col("used") - low) / (high - low)).otherwise(0.0)) / STEPS
     passes = (
         plan.where("passes > 0").groupBy(*ids)
-        .agg(F.max(F.struct("passes", (F.col("target") / F.col("source_size")).alias("ratio"), "running")).alias("p"))
+        .agg(F.max(F.struct("passes", (F.col("target") / F.col("source_size")).alias("ratio"), "target", "source_size", "running")).alias("p"))
         .select(*ids, "p.*").withColumn("pass", F.explode(F.sequence(F.lit(0), F.col("passes") - 1)))
-        .withColumn("used", used).select(F.col(key).alias("mixed"), "pass", position.alias("position"))
+        .select(F.col(key).alias("mixed"), "pass", _position(F.col("pass"), seed, ids).alias("position"))
     )
     kept = [docs[c] for c in docs.columns if c.lower() not in ("pass", "position")]
     rows = docs.select(F.struct(*kept).alias("doc"), docs[key].alias("key"))
@@ -169,7 +174,14 @@ def cycling_weights(sources: list) -> dict:
     return {s: [(0, 1 + k % 3), (1, 1 + k % 3)] for k, s in enumerate(sources)}
 
 
-def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Words that a mix of all documents takes from each, at weights 1, 2, 3 over the sources."""
-    plan = plan_mix(spark.read.parquet(f"{source_dir}/documents.parquet"), cycling_weights, max_passes=3)
-    return plan.select("doc_id", "size", "source_size", "target", "taken")
+def source_mixture(spark: SparkSession, source_dir: str, seed: int = 7) -> DataFrame:
+    """Words that a mix of all documents takes from each, at weights 1, 2, 3 over the sources.
+
+    ``positions`` are the moments of the training, from 0 to 1, at which the passes over a document lie. The
+    documents come in the order of their first pass; those that the mix leaves out come last.
+    """
+    plan = plan_mix(spark.read.parquet(f"{source_dir}/documents.parquet"), cycling_weights, max_passes=3, seed=seed)
+    passes = F.when(F.col("passes") > 0, F.sequence(F.lit(0), F.col("passes") - 1)).otherwise(F.array().cast("array<int>"))
+    positions = F.array_sort(F.transform(passes, lambda at: _position(at, seed, ["doc_id"])))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", positions.alias("positions")).orderBy(
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

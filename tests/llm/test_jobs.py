@@ -90,3 +90,17 @@ def test_lines_licences_and_benchmark_items(spark, folder, texts):
     assert all(found[k].kept_sha256 == (None if t is None else hashlib.sha256(t.encode()).hexdigest()) for k, t in texts.items())
     assert [(r.doc_id, r.line, r.licence) for r in licences.licence_scan(spark, folder).collect()] == [(45, 2, "MIT")]
     assert {(r.doc_id, r.item_id) for r in decontaminate.benchmark_decontamination(spark, folder).collect()} == {(9, 1)}
+
+
+def test_mixture_places_each_pass_in_the_training_and_sorts_by_it(spark, tmp_path):
+    """The texts are made up for the test."""
+    docs = spark.createDataFrame([(i, "word " * (i % 9 + 1), "ab"[i % 2]) for i in range(200)] + [(200, None, "a")], "doc_id long, text string, source string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = mixture.source_mixture(spark, str(tmp_path)).collect()
+    assert all(r.taken == r.size * len(r.positions) for r in rows)
+    assert all(0 <= at <= 1 for r in rows for at in r.positions)
+    first = [r.positions[0] if r.positions else 2 for r in rows]
+    assert len(rows) == 201 and first == sorted(first)
+    plan = mixture.plan_mix(docs, mixture.cycling_weights)
+    ordered = mixture.training_order(docs, plan).collect()
+    assert sorted((r.doc_id, r.position) for r in ordered) == sorted((r.doc_id, at) for r in rows for at in r.positions)
