@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carestar.operators import facts, joins
+from carestar.operators import dedup, facts, joins
 from carestar.operators.dedup import earliest_per_key, latest_per_key
 from carestar.operators.facts import fact_append
 from carestar.operators.graph import connected_components
@@ -195,3 +195,13 @@ def test_point_in_time_shuffle_path_salts_hot_keys(spark):
         spark.conf.unset("carestar.broadcast.maxRows")
     assert got == small and len(got) == 403
     assert "explode" in plan.lower() or "generate" in plan.lower()
+
+
+@pytest.mark.parametrize("group_hashes", [0, 512])
+def test_only_rows_of_repeated_keys_are_compared(spark, monkeypatch, group_hashes):
+    monkeypatch.setattr(dedup, "GROUP_HASHES", group_hashes)
+    rows = [(f"K{i}", n, i) for i in range(300) for n in range(2 if i % 10 == 0 else 1)] + [(None, 0, 0), (None, 1, 0)]
+    df = spark.createDataFrame(rows, "k string, _batch_id bigint, v int")
+    single, repeated = dedup.split_repeated(df, ["k"])
+    assert single.count() == 270 and repeated.count() == 62
+    assert sorted((r.k, r._batch_id) for r in latest_per_key(df, ["k"]).collect()) == sorted((f"K{i}", int(i % 10 == 0)) for i in range(300))
