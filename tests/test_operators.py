@@ -195,6 +195,7 @@ def test_point_in_time_shuffle_path_salts_hot_keys(spark):
         spark.conf.unset("carestar.broadcast.maxRows")
     assert got == small and len(got) == 403
     assert "explode" in plan.lower() or "generate" in plan.lower()
+    assert "ShuffledHashJoin" in plan  # the wide fact rows are not sorted
 
 
 @pytest.mark.parametrize("group_hashes", [0, 512])
