@@ -63,6 +63,29 @@ def test_stream_loads_each_file_once(spark, tmp_path, ledger):
     assert run() == ({"old.csv": 1, "new.csv": 2, "late.csv": 1}, ["B1", "B2", "B3", "B7"])
 
 
+def test_load_that_broke_off_leaves_no_row_twice(spark, tmp_path, ledger, monkeypatch):
+    root, (raw, record, checkpoint) = str(tmp_path / "in"), (str(tmp_path / n) for n in ("raw", "record", "checkpoint"))
+    write = ingest_stream.write_batch
+
+    def break_at_record(rows, path, number):
+        if path == record:
+            raise OSError("broken off")
+        write(rows, path, number)
+
+    put(root, "a.csv", ["B1"])
+    put(root, "b.csv", ["B2"])
+    monkeypatch.setattr(ingest_stream, "write_batch", break_at_record)
+    with pytest.raises(OSError):
+        ingest_stream.ingest_available(spark, root, ledger, raw, record, checkpoint, files_per_trigger=1)
+    monkeypatch.setattr(ingest_stream, "write_batch", write)
+    put(root, "c.csv", ["B3"])
+    found = ingest_stream.ingest_available(spark, root, ledger, raw, record, checkpoint, files_per_trigger=1)
+    assert found.count() == 3
+    assert sorted(r.branch_id for r in spark.read.parquet(f"{raw}/branch_feed").collect()) == ["B1", "B2", "B3"]
+    # Both loads wrote the same part, however many triggers there were.
+    assert len([n for n in os.listdir(f"{raw}/branch_feed") if n.startswith("_micro_batch")]) == 1
+
+
 @pytest.mark.parametrize("policy", ["file", "row"])
 def test_batch_load_and_rerun(spark, tmp_path, ledger, policy):
     root, raw = str(tmp_path / "in"), str(tmp_path / "raw")
