@@ -136,7 +136,10 @@ def no_show_risk_scores(spark: SparkSession, source_dir: str, as_of=config.DEFAU
         F.col("appointment_date").isNotNull()
         & F.col("appointment_status").isin("Completed", "No-Show", "Cancelled")
     )
-    feats = no_show_features(rows)
+    # Stored, as each step of the training reads them.
+    stored = scratch_path(spark, "no-show-features")
+    no_show_features(rows).write.parquet(stored)
+    feats = spark.read.parquet(stored)
     date = F.col("appointment_date")
     train = feats.filter(date < F.lit(TRAIN_BEFORE).cast("date"))
     score = feats.filter((date >= F.lit(SCORE_FROM).cast("date")) & (date <= F.lit(SCORE_TO).cast("date")))
