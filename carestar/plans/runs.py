@@ -259,9 +259,12 @@ def gold_history_rebuild(spark: SparkSession, source_dir: str, warehouse_root: s
         rows, month = gold.by_month(getattr(g, name), name)
         wh.replace(rows, "gold", name, month, newest[feed])
         g.__dict__[name] = wh.read("gold", name)
-        dates = g.latest(feed, key, EVENT_DATES[feed]).toDF("fact_id", "event_date")
-        links = g.__dict__[name].select(F.col(key).alias("fact_id"), "patient_fk", "practitioner_fk", "branch_fk")
-        parts.append(links.join(dates, "fact_id").select(
+        links = g.__dict__[name].withColumn("fact_id", F.col(key))
+        if name in gold.FACT_DATES:
+            links = links.withColumn("event_date", F.col(gold.FACT_DATES[name]))
+        else:
+            links = links.join(g.latest(feed, key, EVENT_DATES[feed]).toDF("fact_id", "event_date"), "fact_id")
+        parts.append(links.select(
             F.lit(feed).alias("fact"), "fact_id", "event_date", "patient_fk", "practitioner_fk", "branch_fk"))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
