@@ -278,6 +278,8 @@ def gold_incremental_run(spark: SparkSession, source_dir: str, warehouse_root: s
     columns as the raw table). Returns per gold table the rows before and after.
     """
     wh = Warehouse(spark, warehouse_root)
+    # Parsed once, as every table reads the batch.
+    new_rows = {table: materialize(rows) for table, rows in new_rows.items()}
     first_ts = _dt.datetime.combine(config.to_date(first_run_as_of), _dt.time())
     before = dict(_apply_gold(gold.GoldBuild(spark, source_dir, first_run_as_of), wh, first_ts))
 
