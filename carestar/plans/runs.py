@@ -196,15 +196,18 @@ def landing_to_gold_run(spark: SparkSession, source_dir: str, landing_root: str,
     wh.append(entries.select(*ingest.LEDGER_COLUMNS), "landing", "ledger")
     # What is stored is never changed, so these still show the state before the run after it.
     before = {name: wh.read("gold", name) for name in [*SCD2, *gold.LOOKUPS, *FACTS]}
+    parts = {name: wh.parts("gold", name) for name in FACTS}
     medallion_run(spark, (source_dir, raw), wh.root, as_of)
     changes = [entries.select(F.lit("load_ledger").alias("table_name"), F.col("path").alias("natural_key"), F.lit(None).cast("bigint").alias("surrogate_key"), F.lit("inserted").alias("change"))]
     for name, old in before.items():
-        changes += _changes(name, old, wh.read("gold", name))
+        # Facts only grow, so what they gained is what the run appended.
+        new = wh.read_since("gold", name, parts[name]) if name in FACTS else wh.read("gold", name)
+        changes += _changes(name, old, new)
     return reduce(DataFrame.unionByName, changes)
 
 
 def _changes(name: str, old: DataFrame, new: DataFrame) -> list[DataFrame]:
-    """Rows inserted into a gold table, and versions closed in it."""
+    """Rows inserted into a gold table, and versions closed in it. Of a fact, ``new`` has the inserted rows alone."""
     if name in SCD2:
         key, sk = SCD2[name].key, SCD2[name].sk
     elif name in gold.LOOKUPS:
@@ -216,7 +219,7 @@ def _changes(name: str, old: DataFrame, new: DataFrame) -> list[DataFrame]:
         number = F.lit(None) if sk is None else F.col(sk)
         return df.select(F.lit(name).alias("table_name"), F.col(key).alias("natural_key"), number.cast("bigint").alias("surrogate_key"), F.lit(change).alias("change"))
 
-    found = [rows(new_rows_only(new, old, key) if sk is None else new.where(F.col(sk) > max_key(old, sk)), "inserted")]
+    found = [rows(new if name in FACTS else new.where(F.col(sk) > max_key(old, sk)), "inserted")]
     if name in SCD2:
         found.append(rows(new.where("NOT is_current").join(old.where("is_current").select(sk), sk, "left_semi"), "closed"))
     return found

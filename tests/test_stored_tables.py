@@ -1,6 +1,7 @@
 """Queries that write a table: a second run on the same warehouse changes nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import helpers
 from carestar.plans import gold, history, ingest
@@ -45,3 +46,12 @@ def test_upsert_writes_only_the_slices_it_changes(spark, tmp_path):
     ingest.upsert_stored(wh, "n", "t", spark.createDataFrame([("7", -7), ("8", 8)], "k string, v long"), "k", slices=8)
     assert len({f.parent.name for f in files() - first}) == 1
     assert {r.k: r.v for r in wh.read("n", "t").collect()} == {str(i): i for i in range(500)} | {"7": -7}
+
+
+def test_rows_since_known_parts(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.replace(spark.range(3), "gold", "t", F.col("id") % 2)
+    seen = wh.parts("gold", "t")
+    assert wh.read_since("gold", "t", seen).count() == 0
+    wh.append(spark.range(3, 5), "gold", "t", F.col("id") % 2)
+    assert sorted(r.id for r in wh.read_since("gold", "t", seen).collect()) == [3, 4]
