@@ -198,6 +198,28 @@ def test_point_in_time_shuffle_path_salts_hot_keys(spark):
     assert "ShuffledHashJoin" in plan  # the wide fact rows are not sorted
 
 
+def _counted_keys(spark, df):
+    """``df`` whose column ``k`` counts how often it is computed."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(k):
+        calls.add(1)
+        return k
+
+    return df.withColumn("k", F.udf(seen, "string").asNondeterministic()("k")), calls
+
+
+def test_facts_are_computed_once_for_a_large_dimension(spark):
+    dim = spark.createDataFrame([(7, "A", dt.datetime(2024, 1, 1), None)], "sk bigint, k string, effective_from timestamp_ntz, effective_to timestamp_ntz")
+    facts, calls = _counted_keys(spark, spark.createDataFrame([(k, dt.date(2024, 6, 1)) for k in ("A", "A", "B", None)], "k string, d date"))
+    spark.conf.set("carestar.broadcast.maxRows", "0")
+    try:
+        got = [r.fk for r in point_in_time_join(facts, dim, "k", "d", "sk", "fk").collect()]
+    finally:
+        spark.conf.unset("carestar.broadcast.maxRows")
+    assert sorted(got, key=str) == [7, 7, None, None] and calls.value == 4
+
+
 @pytest.mark.parametrize("group_hashes", [0, 512])
 def test_only_rows_of_repeated_keys_are_compared(spark, monkeypatch, group_hashes):
     monkeypatch.setattr(dedup, "GROUP_HASHES", group_hashes)
