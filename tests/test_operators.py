@@ -220,6 +220,18 @@ def test_facts_are_computed_once_for_a_large_dimension(spark):
     assert sorted(got, key=str) == [7, 7, None, None] and calls.value == 4
 
 
+@pytest.mark.parametrize("bound", ["0", "100"])
+def test_a_load_is_computed_once_to_find_its_new_rows(spark, bound):
+    target = spark.createDataFrame([("A",), (None,)], "k string")
+    rows, calls = _counted_keys(spark, spark.createDataFrame([("A",), ("B",), ("B",), (None,)], "k string"))
+    spark.conf.set("carestar.broadcast.maxRows", bound)
+    try:
+        got = [r.k for r in facts.new_rows_only(rows, target, "k").collect()]
+    finally:
+        spark.conf.unset("carestar.broadcast.maxRows")
+    assert got == ["B", "B"] and calls.value == 4
+
+
 @pytest.mark.parametrize("group_hashes", [0, 512])
 def test_only_rows_of_repeated_keys_are_compared(spark, monkeypatch, group_hashes):
     monkeypatch.setattr(dedup, "GROUP_HASHES", group_hashes)
