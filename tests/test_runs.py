@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
-from carestar.plans import gold, history, runs
+from carestar.plans import gold, history, reports, runs
 
 
 @pytest.fixture(scope="module")
@@ -169,6 +169,11 @@ def test_the_daily_job_loads_landed_files_into_every_layer(spark, feeds, tmp_pat
     assert {r.file_name for r in wh.read("landing", "manifest").collect()} == {"a.csv", "empty.csv"} and wh.read("silver", "silver_treatments").count() == 3
 
 
+def test_follow_ups_reduce_the_visits_once(spark, feeds):
+    plan = reports.follow_up_adherence(spark, feeds[0])._jdf.queryExecution().executedPlan().toString()
+    assert "appointment_feed" not in plan
+
+
 def test_a_month_is_read_alone(spark, feeds, tmp_path):
     root = str(tmp_path)
     rows = gold.fact_backfill_range(spark, feeds[1], "2025-03-01", "2025-04-01", warehouse_root=root)
