@@ -184,7 +184,9 @@ def landing_to_gold_run(spark: SparkSession, source_dir: str, landing_root: str,
     """
     wh = Warehouse(spark, warehouse_root or scratch_path(spark, "warehouse"))
     if not wh.exists("gold", "fact_treatments"):
-        medallion_run(spark, source_dir, wh.root, first_run_as_of)
+        # Bronze and silver are rebuilt below, with the new files, so gold alone is built here.
+        first_ts = _dt.datetime.combine(config.to_date(first_run_as_of), _dt.time())
+        _apply_gold(gold.GoldBuild(spark, source_dir, first_run_as_of), wh, first_ts)
     if not wh.exists("landing", "ledger"):
         wh.replace(read_table(spark, source_dir, "load_ledger").select(*ingest.LEDGER_COLUMNS), "landing", "ledger")
     files = landing.feed_files(landing.list_landing(spark, landing_root))

@@ -167,6 +167,8 @@ def test_the_daily_job_loads_landed_files_into_every_layer(spark, feeds, tmp_pat
     assert run(20250307000) == []
     wh = runs.Warehouse(spark, str(tmp_path / "warehouse"))
     assert {r.file_name for r in wh.read("landing", "manifest").collect()} == {"a.csv", "empty.csv"} and wh.read("silver", "silver_treatments").count() == 3
+    # Each of the two runs writes bronze and silver once.
+    assert len(wh.parts("bronze", "bronze_treatments")) == len(wh.parts("silver", "silver_treatments")) == 2
 
 
 def test_follow_ups_reduce_the_visits_once(spark, feeds):
