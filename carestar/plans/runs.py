@@ -146,12 +146,12 @@ def _apply_gold(g: gold.GoldBuild, wh: Warehouse, run_ts) -> list[tuple[str, int
     for name, key in FACTS.items():
         feed = name.removeprefix("fact_")
         if not wh.exists("gold", name):
-            rows, month = gold.by_month(getattr(g, name), name)
+            rows, month = gold.by_month(getattr(g, name), name, g.silver(feed))
             wh.replace(rows, "gold", name, month, newest[feed])
-        elif (rows := later_rows(feed, name)) is not None:
+        elif (later := later_rows(feed, name)) is not None:
             loaded = wh.read("gold", name)
-            new = new_rows_only(latest_per_key(rows, [key]), loaded, key)
-            rows, month = gold.by_month(g.fact_rows(name, new, loaded), name)
+            new = new_rows_only(latest_per_key(later, [key]), loaded, key)
+            rows, month = gold.by_month(g.fact_rows(name, new, loaded), name, later)
             wh.append(rows, "gold", name, month, newest[feed])
         g.__dict__[name] = wh.read("gold", name)
         counts.append((name, g.__dict__[name].count()))
@@ -261,7 +261,7 @@ def gold_history_rebuild(spark: SparkSession, source_dir: str, warehouse_root: s
     parts = []
     for name, key in FACTS.items():
         feed = name.removeprefix("fact_")
-        rows, month = gold.by_month(getattr(g, name), name)
+        rows, month = gold.by_month(getattr(g, name), name, g.silver(feed))
         wh.replace(rows, "gold", name, month, newest[feed])
         g.__dict__[name] = wh.read("gold", name)
         links = g.__dict__[name].withColumn("fact_id", F.col(key))

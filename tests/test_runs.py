@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carestar import schemas
+from carestar.operators.joins import point_in_time_join
 from carestar.plans import gold, history, reports, runs
 
 
@@ -184,6 +185,31 @@ def test_a_month_is_read_alone(spark, feeds, tmp_path):
     assert re.search(r"PartitionFilters: \[[^\]]*slice[^\]]*202503", plan)
 
 
+def test_large_facts_are_not_shuffled_by_month(spark, monkeypatch):
+    visits = spark.range(3).selectExpr("id", "date'2025-03-03' AS appointment_date")
+
+    def dealt():
+        rows, month = gold.by_month(visits, "fact_appointments", visits)
+        assert [r[0] for r in rows.select(month).collect()] == [202503] * 3
+        return "Rebalance" in rows._jdf.queryExecution().analyzed().toString()
+
+    assert dealt()
+    monkeypatch.setattr(gold, "DEALT_ROWS", 2)
+    assert not dealt()
+
+
+def test_patients_are_joined_to_what_a_fact_keeps(spark, feeds, monkeypatch):
+    joined = {}
+
+    def join(fact, dim, key, *args):
+        joined[key] = fact.columns
+        return point_in_time_join(fact, dim, key, *args)
+
+    monkeypatch.setattr(gold, "point_in_time_join", join)
+    gold.fact_appointments(spark, feeds[1])
+    assert {*joined["patient_id"]} == {*gold.FACT_APPOINTMENT_COLUMNS, "patient_id"} - {"patient_fk"}
+
+
 def test_slices_are_replaced_one_by_one(spark, tmp_path):
     wh = runs.Warehouse(spark, str(tmp_path))
     rows = spark.range(8).withColumn("v", F.lit("old"))
